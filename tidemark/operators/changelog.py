@@ -103,7 +103,8 @@ def change_messages(changelog: DataFrame, key: str, image: Sequence[str]) -> Dat
     messages keep their order in a partitioned topic."""
     msg_type = F.when(F.col("kind").isin(INSERT, UPDATE_AFTER), F.lit("INSERT")).otherwise(F.lit("DELETE"))
     staged = changelog.withColumn("type", msg_type)
-    value = F.to_json(F.struct(F.array(F.struct(*image)).alias("data"), F.col("type")))
+    value = F.to_json(F.struct(F.array(F.struct(*image)).alias("data"), F.col("type")),
+                      {"ignoreNullFields": "false"})
     return staged.select("seq", "msg_no", F.col(key).cast("string").alias("msg_key"), value.alias("value"),
                          "type", *image)
 

@@ -37,13 +37,16 @@ def range_width(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_ROW
     return max(1, -(-span // ranges))
 
 
-def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: str,
+def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: str | Sequence[str],
                      out_col: str, keys: Sequence[str] = (), inclusive: bool = False,
                      width: int | None = None) -> DataFrame:
     """Add ``out_col`` = aggregate ``how`` (max, min or sum) of ``value`` over the rows of
     the same ``keys`` that come before this row in ``order_col`` (and the row itself when
-    ``inclusive``). ``order_col`` must be unique within a key. Null when nothing precedes.
+    ``inclusive``). The order (one column or several) must be unique within a key; ranges
+    are cut on its first column. Null when nothing precedes.
     """
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    order_col = order[0]
     agg_fn, combine = _COMBINE[how]
     value = F.col(value) if isinstance(value, str) else value
     if width is None:
@@ -52,7 +55,7 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
     part = keys + ["_range"]
     staged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(width))).withColumn("_v", value)
     frame_end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = staged.withColumn("_local", agg_fn("_v").over(local_w))
     totals = staged.groupBy(*part).agg(agg_fn("_v").alias("_total"))
     carry_w = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
