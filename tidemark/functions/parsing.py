@@ -54,24 +54,30 @@ def access_log_line(line: Column | str) -> Column:
     between the first and the last double quote, the url cut before its first ``?``;
     elapsed_ms is the line's last space-separated token as an INT. A line missing any
     part, or with an impossible date, is not valid.
+
+    Fields are cut by character positions (``instr``, ``substring_index``), which stay
+    linear in the line length even for very long URLs.
     """
     line = F.col(line) if isinstance(line, str) else line
-    has_space = F.instr(line, " ") > 0
-    ip = F.regexp_extract(line, r"^([^ ]*) ", 1)
-    time_text = F.regexp_extract(line, r"^[^\[]*\[([^\]]*)\]", 1)
-    has_time = line.rlike(r"^[^\[]*\[[^\]]*\]")
-    quoted = F.regexp_extract(line, r'(?s)^[^"]*"(.*)"', 1)
-    tokens = F.split(quoted, " ", -1)
-    method = F.get(tokens, 0)
-    raw_url = F.get(tokens, 1)
+    first_space = F.instr(line, " ")
+    ip = F.substring_index(line, " ", 1)
+    open_bracket = F.instr(line, "[")
+    after_bracket = F.substring(line, open_bracket + 1, F.length(line))
+    has_time = (open_bracket > 0) & (F.instr(after_bracket, "]") > 0)
+    time_text = F.substring_index(after_bracket, "]", 1)
+    first_quote = F.instr(line, '"')
+    last_quote = F.length(line) - F.instr(F.reverse(line), '"') + 1
+    has_quotes = (first_quote > 0) & (last_quote > first_quote)
+    quoted = F.substring(line, first_quote + 1, last_quote - first_quote - 1)
+    method = F.substring_index(quoted, " ", 1)
+    has_url = F.instr(quoted, " ") > 0
+    raw_url = F.substring_index(F.substring(quoted, F.length(method) + 2, F.length(quoted)), " ", 1)
     url = F.substring_index(raw_url, "?", 1)
-    last_token = F.regexp_extract(line, r"([^ ]*)$", 1)
+    last_token = F.substring_index(line, " ", -1)
     elapsed = _whole_number(last_token, "int")
     ts = F.try_to_timestamp(time_text, F.lit(ACCESS_LOG_TIME_FORMAT))
-    has_quotes = line.rlike(r'(?s)".*"')
-    valid = (has_space & (ip != "") & has_time & ts.isNotNull()
-             & has_quotes & (F.coalesce(method, F.lit("")) != "")
-             & raw_url.isNotNull() & (raw_url != "") & elapsed.isNotNull())
+    valid = ((first_space > 0) & (ip != "") & has_time & ts.isNotNull()
+             & has_quotes & (method != "") & has_url & (raw_url != "") & elapsed.isNotNull())
     return F.struct(ip.alias("ip"), ts.alias("ts"), method.alias("method"), url.alias("url"),
                     elapsed.alias("elapsed_ms"), F.coalesce(valid, F.lit(False)).alias("valid"))
 
