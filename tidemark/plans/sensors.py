@@ -300,3 +300,41 @@ FROM r WHERE rn <= 2 GROUP BY id, we
 """)
 
 CSV_SINK_SQL = _with_readings("SELECT id, temperature FROM readings WHERE id = 'sensor_1'")
+
+
+# --- sinks ---------------------------------------------------------------------------
+
+HASH_NAME = "sersor_temp"  # the hash's name, spelled as the consumers expect it
+
+
+def kv_hash_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's latest temperature as text in one hash (folder-backed here; use
+    ``kv.RedisHash`` to send it to a Redis server); returns the hash's contents."""
+    from tidemark.sinks import kv
+    fields = kv.hash_fields(readings(spark, root), HASH_NAME, F.col("id"),
+                            changelog.as_text(F.col("temperature")), "seq")
+    store = kv.FolderHash(f"{new_work_dir(spark, 'hash')}/hash")
+    kv.write_hash(fields, store)
+    return kv.read_hash(spark, store)
+
+
+def topic_record_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Forward each valid reading's original line, as UTF-8 bytes and with no key, to a
+    topic (folder-backed here; ``topics.KafkaTopic`` for a broker); returns the records
+    the topic holds."""
+    from tidemark.sinks import topics
+    from tidemark.sources import topics as topic_source
+    parsed = parse_sensor_lines(read_table(spark, root, "sensor_lines"), keep=("seq", "line"))
+    topic = topics.FolderTopic(f"{new_work_dir(spark, 'records')}/topic")
+    topics.publish(topics.as_records(parsed.rows, F.col("line")), topic)
+    recs = topic_source.read_topic(spark, topic, stream=False)
+    return recs.select(F.col("key").alias("msg_key"), F.col("value").alias("value"))
+
+
+KV_HASH_SINK_SQL = _with_readings(
+    "SELECT 'sersor_temp' AS hash, id AS field, CAST(arg_max(temperature, seq) AS VARCHAR) AS value "
+    "FROM readings GROUP BY id")
+
+TOPIC_RECORD_SINK_SQL = _with_readings(
+    "SELECT CAST(NULL AS BLOB) AS msg_key, encode(s.line) AS value "
+    "FROM readings JOIN sensor_lines s USING (seq)")
