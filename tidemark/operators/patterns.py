@@ -1,18 +1,19 @@
 """Ordered per-key patterns: login failure bursts and pairs, value jumps, expiring totals
 and out-of-order events.
 
-Each rule is restated as window expressions over rows sorted per key, so the whole job
-stays in Spark's generated code; none buffers a key's rows in Python.
+Each rule is restated as prefix scans over rows ordered per key (previous row, running
+counts and sums, see ``tidemark.operators.scan``), split into ranges of the order so a
+hot user or sensor is spread over many tasks; none buffers a key's rows in Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.time import duration_ms
-from tidemark.operators.scan import prefix_aggregate
+from tidemark.operators.scan import bounded_lookback, prefix_aggregate, previous_row, range_width, row_index
 
 
 def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time", order: str = "seq",
@@ -32,8 +33,7 @@ def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time",
     if within_s is None:
         flushed = fails.withColumn("_flush", F.lit(0))
     else:
-        frame = Window.partitionBy(user).orderBy(t).rangeBetween(-within_s, 0)
-        flushed = fails.withColumn("_flush", F.min(t).over(frame))
+        flushed = bounded_lookback(fails, [user], t, within_s, F.min, "_flush")
     first = F.min(F.struct(F.col(t), F.col(order), *[F.col(c) for c in carry])).alias("_first")
     groups = flushed.groupBy(user, "_flush").agg(F.count(F.lit(1)).alias("fail_count"), first)
     return groups.where(F.col("fail_count") >= min_count).select(
@@ -48,30 +48,28 @@ def login_fail_pairs(logins: DataFrame, keys: Sequence[str] = ("user_id",), t: s
     their predecessor, the 1st, 3rd, 5th ... close a pair. User and result come from the
     second row; ``keys=[]`` pairs rows across users."""
     is_fail = F.col("result") == "fail" if is_fail is None else is_fail
-    w = Window.partitionBy(*keys).orderBy(t, order)
-    staged = logins.select("*", is_fail.alias("_fail"),
-                           F.lag(is_fail).over(w).alias("_prev_fail"),
-                           F.lag(t).over(w).alias("_prev_t"), F.lag(order).over(w).alias("start_seq"),
-                           F.lag("ip").over(w).alias("start_ip"), F.row_number().over(w).alias("_i"))
-    closes = (F.coalesce(F.col("_fail"), F.lit(False)) & F.coalesce(F.col("_prev_fail"), F.lit(False))
-              & ((F.col(t) - F.col("_prev_t")) < within_s))
-    staged = staged.withColumn("_closes", closes)
-    # index of the last row that does not close a pair, at or before this row
-    breaks = F.max(F.when(~F.col("_closes"), F.col("_i"))).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = staged.withColumn("_run_pos", F.col("_i") - breaks)
+    width = range_width(logins, t)
+    staged = logins.withColumn("_fail", F.coalesce(is_fail, F.lit(False)))
+    staged = previous_row(staged, ["_fail", t, order, "ip"], [t, order], "_prev", keys=keys, width=width)
+    staged = row_index(staged, [t, order], "_i", keys=keys, width=width)
+    closes = (F.col("_fail") & F.coalesce(F.col("_prev._fail"), F.lit(False))
+              & ((F.col(t) - F.col(f"_prev.{t}")) < within_s))
+    staged = staged.withColumn("_closes", closes).withColumn("_break", F.when(~F.col("_closes"), F.col("_i")))
+    # position in the run of closing rows: distance to the last row that does not close
+    runs = prefix_aggregate(staged, "_break", "max", [t, order], "_last_break", keys=keys, inclusive=True,
+                            width=width)
+    runs = runs.withColumn("_run_pos", F.col("_i") - F.col("_last_break"))
     return (runs.where(F.col("_closes") & (F.col("_run_pos") % 2 == 1))
-            .select("start_seq", F.col(order).alias("next_seq"), *keys, "start_ip",
-                    F.col("ip").alias("next_ip"), "result"))
+            .select(F.col(f"_prev.{order}").alias("start_seq"), F.col(order).alias("next_seq"), *keys,
+                    F.col("_prev.ip").alias("start_ip"), F.col("ip").alias("next_ip"), "result"))
 
 
 def value_jumps(rows: DataFrame, keys: Sequence[str], value: str, order: str, threshold: float) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous row (in ``order``) by
     strictly more than ``threshold``: ``previous`` and ``current``."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    staged = rows.withColumn("previous", F.lag(value).over(w))
+    staged = previous_row(rows, [value], order, "_prev", keys=keys).withColumn("previous", F.col(f"_prev.{value}"))
     return (staged.where(F.abs(F.col(value) - F.col("previous")) > F.lit(threshold))
-            .withColumn("current", F.col(value)))
+            .withColumn("current", F.col(value)).drop("_prev"))
 
 
 def expiring_totals(rows: DataFrame, keys: Sequence[str], value: str, clock: str, order: str,
@@ -82,14 +80,18 @@ def expiring_totals(rows: DataFrame, keys: Sequence[str], value: str, clock: str
     ``value`` over the segment so far, nulls adding nothing (0 when the segment has no
     value yet)."""
     ttl_units = duration_ms(ttl) // clock_unit_ms
-    w = Window.partitionBy(*keys).orderBy(order)
-    prev = F.lag(clock).over(w)
-    staged = rows.withColumn("_start", F.when(prev.isNull() | ((F.col(clock) - prev) >= ttl_units), 1).otherwise(0))
-    staged = staged.withColumn("_segment", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    seg_w = Window.partitionBy(*keys, "_segment").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    width = range_width(rows, order)
     zero = F.lit(0).cast(rows.schema[value].dataType)
-    return (staged.withColumn(out_col, F.coalesce(F.sum(value).over(seg_w), zero))
-            .drop("_start", "_segment"))
+    staged = previous_row(rows, [clock], order, "_prev", keys=keys, width=width)
+    starts = F.col("_prev").isNull() | ((F.col(clock) - F.col(f"_prev.{clock}")) >= ttl_units)
+    staged = staged.withColumn("_v", F.coalesce(F.col(value), zero))
+    staged = prefix_aggregate(staged, "_v", "sum", order, "_sum_before", keys=keys, inclusive=False, width=width)
+    staged = staged.withColumn("_sum_before", F.coalesce(F.col("_sum_before"), zero))
+    # the running sum just before the current segment's first row: the latest start's
+    staged = staged.withColumn("_start", F.when(starts, F.struct(F.col(order).alias("o"), F.col("_sum_before").alias("s"))))
+    staged = prefix_aggregate(staged, "_start", "max", order, "_base", keys=keys, inclusive=True, width=width)
+    total = F.col("_sum_before") + F.col("_v") - F.col("_base.s")
+    return staged.withColumn(out_col, total).drop("_prev", "_v", "_sum_before", "_start", "_base")
 
 
 def out_of_order(rows: DataFrame, t: Column | str, order: str, out_col: str = "out_of_order") -> DataFrame:

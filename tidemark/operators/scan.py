@@ -52,18 +52,59 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
     if width is None:
         width = range_width(df, order_col)
     keys = list(keys)
-    part = keys + ["_range"]
-    staged = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(width))).withColumn("_v", value)
+    part = keys + ["__range"]
+    staged = df.withColumn("__range", F.floor(F.col(order_col) / F.lit(width))).withColumn("__value", value)
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = staged.withColumn("_local", agg_fn("_v").over(local_w))
-    totals = staged.groupBy(*part).agg(agg_fn("_v").alias("_total"))
-    carry_w = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.withColumn("_carry", agg_fn("_total").over(carry_w)).drop("_total")
+    local = staged.withColumn("__local", agg_fn("__value").over(local_w))
+    totals = staged.groupBy(*part).agg(agg_fn("__value").alias("__total"))
+    carry_w = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carries = totals.withColumn("__carry", agg_fn("__total").over(carry_w)).drop("__total")
     joined = local.join(carries, on=part, how="left")
     if how == "sum":
-        result = F.when(F.col("_carry").isNull() & F.col("_local").isNull(), F.lit(None)) \
-                  .otherwise(combine(F.col("_carry"), F.col("_local")))
+        result = F.when(F.col("__carry").isNull() & F.col("__local").isNull(), F.lit(None)) \
+                  .otherwise(combine(F.col("__carry"), F.col("__local")))
     else:
-        result = combine(F.col("_carry"), F.col("_local"))
-    return joined.withColumn(out_col, result).drop("_range", "_v", "_local", "_carry")
+        result = combine(F.col("__carry"), F.col("__local"))
+    return joined.withColumn(out_col, result).drop("__range", "__value", "__local", "__carry")
+
+
+def previous_row(df: DataFrame, payload: Sequence[str], order: str | Sequence[str], out_col: str,
+                 keys: Sequence[str] = (), width: int | None = None) -> DataFrame:
+    """Add ``out_col``: a struct of ``payload`` from the key's previous row in ``order``
+    (null for the first). The previous row is the one with the largest order among
+    earlier rows, i.e. the maximum of ``struct(order, payload)`` over them."""
+    order_cols = [order] if isinstance(order, str) else list(order)
+    tagged = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                      *[F.col(c) for c in payload])
+    out = prefix_aggregate(df, tagged, "max", order_cols, "_prev_row", keys=keys, inclusive=False, width=width)
+    return out.withColumn(out_col, F.when(F.col("_prev_row").isNotNull(),
+                                          F.struct(*[F.col(f"_prev_row.{c}").alias(c) for c in payload]))) \
+              .drop("_prev_row")
+
+
+def row_index(df: DataFrame, order: str | Sequence[str], out_col: str, keys: Sequence[str] = (),
+              width: int | None = None) -> DataFrame:
+    """Add ``out_col``: the row's 1-based position within its key in ``order``."""
+    staged = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return prefix_aggregate(staged, "_one", "sum", order, out_col, keys=keys, inclusive=True,
+                            width=width).drop("_one")
+
+
+def bounded_lookback(df: DataFrame, keys: Sequence[str], t: str, lookback: int, fn, out_col: str,
+                     bucket: int | None = None) -> DataFrame:
+    """Add ``out_col`` = ``fn`` (a window aggregate such as ``F.min``) of ``t`` over the
+    key's rows with time in [t - lookback, t].
+
+    Time is cut into buckets; each row is also copied into the next bucket when it lies
+    within ``lookback`` of that bucket's start, so every frame is complete inside one
+    (key, bucket) partition and a key's rows spread over many tasks."""
+    if bucket is None:
+        bucket = max(lookback * 1024, range_width(df, t))
+    if bucket <= lookback:
+        raise ValueError("bucket must be longer than the lookback")
+    b = F.floor(F.col(t) / F.lit(bucket))
+    halo = F.when(F.col(t) - b * bucket >= bucket - lookback, F.array(b, b + 1)).otherwise(F.array(b))
+    staged = df.withColumn("_bucket", F.explode(halo)).withColumn("_home", F.col("_bucket") == b)
+    frame = Window.partitionBy(*keys, "_bucket").orderBy(t).rangeBetween(-lookback, 0)
+    return staged.withColumn(out_col, fn(t).over(frame)).where("_home").drop("_bucket", "_home")

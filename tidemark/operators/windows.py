@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.time import duration_ms, ms_to_timestamp, window_start_ms
-from tidemark.operators.scan import prefix_aggregate
+from tidemark.operators.scan import prefix_aggregate, row_index
 
 
 def assign_windows(rows: DataFrame, t_ms: Column | str, size: int | str, slide: int | str | None = None,
@@ -78,8 +78,8 @@ def session_windows(rows: DataFrame, keys: Sequence[str], ts: str, gap: str, agg
 def count_windows(rows: DataFrame, keys: Sequence[str], order: str, n: int, aggs: Sequence[Column]) -> DataFrame:
     """One result per ``n`` consecutive rows of a key in ``order``; an incomplete tail
     gives nothing."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    numbered = rows.withColumn("window_index", F.floor((F.row_number().over(w) - 1) / n).cast("bigint"))
+    numbered = row_index(rows, order, "_i", keys=keys)
+    numbered = numbered.withColumn("window_index", F.floor((F.col("_i") - 1) / n).cast("bigint")).drop("_i")
     out = numbered.groupBy(*keys, "window_index").agg(F.count(F.lit(1)).alias("_n"), *aggs)
     return out.where(F.col("_n") == n).drop("_n")
 
