@@ -84,6 +84,20 @@ SELECT seq, value ->> '$.app_id' AS app_id,
 FROM app_messages WHERE value IS NOT NULL AND json_valid(value)
 """
 
+JSON_ENVELOPE_ETL_SQL = """
+SELECT seq, value ->> '$.app_id' AS app_id,
+  CASE WHEN regexp_full_match(value ->> '$.send_time', '-?[0-9]+') THEN TRY_CAST(value ->> '$.send_time' AS BIGINT) END
+    AS send_time,
+  value ->> '$.serial_number' AS serial_number,
+  CASE WHEN json_type(value, '$.data') = 'OBJECT' THEN {
+    'user_guid': value ->> '$.data.user_guid', 'user_type': value ->> '$.data.user_type',
+    'user_company_id': value ->> '$.data.user_company_id', 'user_org_id': value ->> '$.data.user_org_id',
+    'user_school_id': value ->> '$.data.user_school_id', 'upload_time': value ->> '$.data.upload_time',
+    'question_id': value ->> '$.data.question_id', 'question_period_id': value ->> '$.data.question_period_id',
+    'question_subject_id': value ->> '$.data.question_subject_id'} END AS data
+FROM app_messages WHERE value IS NOT NULL AND json_valid(value)
+"""
+
 TOP_N_PER_KEY_SQL = f"""
 WITH e AS ({ENVELOPES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY send_time DESC, seq DESC) AS rank
