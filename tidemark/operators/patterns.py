@@ -18,7 +18,7 @@ from tidemark.operators.scan import bounded_lookback, prefix_aggregate, previous
 
 def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time", order: str = "seq",
                      is_fail: Column | None = None, within_s: int | None = 2, min_count: int = 2,
-                     carry: Sequence[str] = ("ip",)) -> DataFrame:
+                     carry: Sequence[str] = ("ip",), bucket: int | None = None) -> DataFrame:
     """Alerts by the timer rule: each failure at time t sets a timer at t + within, and
     each timer, firing in time order, flushes the user's buffered failures with time at
     most the timer's; a flush of ``min_count`` or more emits one alert describing the
@@ -33,7 +33,7 @@ def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time",
     if within_s is None:
         flushed = fails.withColumn("_flush", F.lit(0))
     else:
-        flushed = bounded_lookback(fails, [user], t, within_s, F.min, "_flush")
+        flushed = bounded_lookback(fails, [user], t, within_s, F.min, "_flush", bucket=bucket)
     first = F.min(F.struct(F.col(t), F.col(order), *[F.col(c) for c in carry])).alias("_first")
     groups = flushed.groupBy(user, "_flush").agg(F.count(F.lit(1)).alias("fail_count"), first)
     return groups.where(F.col("fail_count") >= min_count).select(
@@ -42,13 +42,14 @@ def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time",
 
 
 def login_fail_pairs(logins: DataFrame, keys: Sequence[str] = ("user_id",), t: str = "time",
-                     order: str = "seq", is_fail: Column | None = None, within_s: int = 2) -> DataFrame:
+                     order: str = "seq", is_fail: Column | None = None, within_s: int = 2,
+                     width: int | None = None) -> DataFrame:
     """A failure immediately followed (in time, then ``order``) by another failure less
     than ``within_s`` later. Matches do not overlap: in a run of rows that each pair with
     their predecessor, the 1st, 3rd, 5th ... close a pair. User and result come from the
     second row; ``keys=[]`` pairs rows across users."""
     is_fail = F.col("result") == "fail" if is_fail is None else is_fail
-    width = range_width(logins, t)
+    width = range_width(logins, t) if width is None else width
     staged = logins.withColumn("_fail", F.coalesce(is_fail, F.lit(False)))
     staged = previous_row(staged, ["_fail", t, order, "ip"], [t, order], "_prev", keys=keys, width=width)
     staged = row_index(staged, [t, order], "_i", keys=keys, width=width)

@@ -80,10 +80,13 @@ def dedup_rows(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Data
 
 def first_per_key(rows: DataFrame, key: str, order: str = "seq", keep_null_keys: bool = True) -> DataFrame:
     """Keep only the first row (smallest ``order``) of each non-null ``key``; rows with a
-    null key are kept as they are."""
+    null key are kept as they are. One aggregate of ``min(struct(order, ...))``: partial
+    per task, no join back to the table."""
+    others = [c for c in rows.columns if c not in (key, order)]
     keyed = rows.where(F.col(key).isNotNull())
-    firsts = keyed.groupBy(key).agg(F.min(order).alias(order))
-    kept = keyed.join(firsts, on=[key, order], how="left_semi")
+    firsts = keyed.groupBy(key).agg(F.min(F.struct(F.col(order), *_cols(others))).alias("_first"))
+    kept = firsts.select(key, F.col(f"_first.{order}").alias(order),
+                         *[F.col(f"_first.{c}").alias(c) for c in others]).select(*rows.columns)
     if keep_null_keys:
         kept = kept.unionByName(rows.where(F.col(key).isNull()))
     return kept

@@ -24,16 +24,18 @@ _COMBINE = {
 DEFAULT_ROWS_PER_RANGE = 1 << 20
 
 
-def range_width(df: DataFrame, order_col: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> int:
-    """Width of order-column ranges holding about ``rows_per_range`` rows each.
+def range_width(df: DataFrame, order_col: str, rows_per_range: int | None = None) -> int:
+    """Width of order-column ranges holding about ``rows_per_range`` rows each, or 0
+    when the whole input fits in one range (then no split is needed).
 
-    Reads three numbers (min, max, count), which Parquet answers from its statistics."""
+    Reads three numbers (min, max, count) in one small aggregate."""
+    rows_per_range = DEFAULT_ROWS_PER_RANGE if rows_per_range is None else rows_per_range
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 1
+    if row is None or row["n"] <= rows_per_range or row["lo"] is None:
+        return 0
     span = int(row["hi"]) - int(row["lo"]) + 1
-    ranges = max(1, -(-int(row["n"]) // rows_per_range))
+    ranges = -(-int(row["n"]) // rows_per_range)
     return max(1, -(-span // ranges))
 
 
@@ -43,7 +45,8 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
     """Add ``out_col`` = aggregate ``how`` (max, min or sum) of ``value`` over the rows of
     the same ``keys`` that come before this row in ``order_col`` (and the row itself when
     ``inclusive``). The order (one column or several) must be unique within a key; ranges
-    are cut on its first column. Null when nothing precedes.
+    are cut on its first column. Null when nothing precedes. ``width=0`` means a single
+    range (a plain window per key); None measures the input first.
     """
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     order_col = order[0]
@@ -52,9 +55,13 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
     if width is None:
         width = range_width(df, order_col)
     keys = list(keys)
+    frame_end = Window.currentRow if inclusive else -1
+    if width == 0:
+        # everything fits one range: a plain running window per key
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.withColumn(out_col, agg_fn(value).over(w))
     part = keys + ["__range"]
     staged = df.withColumn("__range", F.floor(F.col(order_col) / F.lit(width))).withColumn("__value", value)
-    frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = staged.withColumn("__local", agg_fn("__value").over(local_w))
     totals = staged.groupBy(*part).agg(agg_fn("__value").alias("__total"))
@@ -94,13 +101,17 @@ def row_index(df: DataFrame, order: str | Sequence[str], out_col: str, keys: Seq
 def bounded_lookback(df: DataFrame, keys: Sequence[str], t: str, lookback: int, fn, out_col: str,
                      bucket: int | None = None) -> DataFrame:
     """Add ``out_col`` = ``fn`` (a window aggregate such as ``F.min``) of ``t`` over the
-    key's rows with time in [t - lookback, t].
+    key's rows with time in [t - lookback, t]. ``bucket=0`` uses one window per key.
 
     Time is cut into buckets; each row is also copied into the next bucket when it lies
     within ``lookback`` of that bucket's start, so every frame is complete inside one
     (key, bucket) partition and a key's rows spread over many tasks."""
     if bucket is None:
-        bucket = max(lookback * 1024, range_width(df, t))
+        width = range_width(df, t)
+        bucket = 0 if width == 0 else max(lookback * 1024, width)
+    if bucket == 0:
+        frame = Window.partitionBy(*keys).orderBy(t).rangeBetween(-lookback, 0)
+        return df.withColumn(out_col, fn(t).over(frame))
     if bucket <= lookback:
         raise ValueError("bucket must be longer than the lookback")
     b = F.floor(F.col(t) / F.lit(bucket))

@@ -17,6 +17,7 @@ from tidemark.operators import aggregates, changelog, patterns, relational, wind
 from tidemark.operators.etl import parse_sensor_lines
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
+from tidemark.sources.files import csv_table_scan
 from tidemark.sources.tables import read_table
 
 HIGH_THRESHOLD = 30.0
@@ -159,7 +160,7 @@ def csv_sink(spark: SparkSession, root: str, sensor: str = "sensor_1") -> DataFr
     rows = readings(spark, root).where(F.col("id") == sensor).select("id", "temperature")
     path = f"{new_work_dir(spark, 'csv_sink')}/out"
     files.csv_sink(rows, path)
-    return files.read_csv("id STRING, temperature DOUBLE", path, spark)
+    return csv_table_scan(spark, path, "id STRING, temperature DOUBLE")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------

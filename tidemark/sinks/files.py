@@ -24,11 +24,6 @@ def csv_sink(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("header", "false").csv(path)
 
 
-def read_csv(rows_schema: str, path: str, spark) -> DataFrame:
-    """Read headerless CSV files with a declared schema (never inferred)."""
-    return spark.read.schema(rows_schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)
-
-
 def text_form(template: str, *cols: Column | str) -> Column:
     """A row's text form from a ``printf``-style template, e.g. ``'%s,%d,%.1f'``."""
     return F.format_string(template, *[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -88,25 +88,36 @@ def longest_call_stream(calls: DataFrame, out: str, checkpoint: str, disorder: s
     run_to_end(best.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
+# Stored running totals; ``hour`` is the partition column of the totals table.
+TOTALS_SCHEMA = "member_id BIGINT, product_id BIGINT, total DECIMAL(28,2), batch BIGINT, hour STRING"
+
+
 def shop_ranking_stream(orders: DataFrame, totals_out: str, ranking_out: str, checkpoint: str) -> None:
     """Keep each shop's hourly product ranking current. Totals per (hour, shop,
     product) are running state (no watermark: late orders update their own hour);
-    each batch re-ranks only the (hour, shop) groups it changed, reading their other
-    products' totals from the totals table."""
+    each batch appends its changed totals to a table partitioned by hour, then re-ranks
+    only the (hour, shop) groups it changed, reading just those hours' partitions."""
     hour = F.date_format(F.timestamp_millis("finish_time"), "yyyyMMdd HH")
     totals = (orders.where(F.col("sale").isNotNull()).withColumn("hour", hour)
               .groupBy("hour", "member_id", "product_id").agg(F.sum("sale").cast("decimal(28,2)").alias("total")))
-    schema = "hour STRING, member_id BIGINT, product_id BIGINT, total DECIMAL(28,2)"
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        from tidemark.streaming.runner import read_upserts
-        write_batch(changed, totals_out, batch_id)
-        spark = changed.sparkSession
-        current = read_upserts(spark, totals_out, schema, ["hour", "member_id", "product_id"])
-        groups = changed.select("hour", "member_id").distinct()
-        affected = current.join(groups, on=["hour", "member_id"], how="left_semi")
-        ranked = aggregates.sorted_ranking(affected, ["hour", "member_id"], "product_id", "total")
-        write_batch(ranked.select("hour", "member_id", "rank", "product_id", "total"), ranking_out, batch_id)
+        changed = changed.persist()
+        # a retried batch appends identical rows again, which the latest-per-key read ignores
+        changed.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append") \
+               .partitionBy("hour").parquet(totals_out)
+        hours = [r[0] for r in changed.select("hour").distinct().collect()]
+        if hours:
+            spark = changed.sparkSession
+            stored = spark.read.schema(TOTALS_SCHEMA).parquet(totals_out).where(F.col("hour").isin(hours))
+            last = stored.groupBy("hour", "member_id", "product_id").agg(
+                F.max(F.struct("batch", "total")).alias("_l"))
+            current = last.select("hour", "member_id", "product_id", F.col("_l.total").alias("total"))
+            groups = changed.select("hour", "member_id").distinct()
+            affected = current.join(groups, on=["hour", "member_id"], how="left_semi")
+            ranked = aggregates.sorted_ranking(affected, ["hour", "member_id"], "product_id", "total")
+            write_batch(ranked.select("hour", "member_id", "rank", "product_id", "total"), ranking_out, batch_id)
+        changed.unpersist()
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
@@ -206,11 +217,12 @@ def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s:
     def sink(closed: DataFrame, batch_id: int) -> None:
         rows = closed.select("user_id", "session_start", F.inline("rows"))
         bursts = patterns.login_fail_burst(rows.withColumnRenamed("user_id", "uid").withColumn(
-            "user_key", F.struct("uid", "session_start")), user="user_key", within_s=within_s)
+            "user_key", F.struct("uid", "session_start")), user="user_key", within_s=within_s, bucket=0)
         bursts = bursts.select(F.lit("burst").alias("kind"), F.col("user_key.uid").alias("user_id"),
                                F.col("seq").alias("first_seq"), F.lit(None).cast("bigint").alias("second_seq"),
                                "ip", "time", "fail_count")
-        pairs = patterns.login_fail_pairs(rows, keys=["user_id", "session_start"], within_s=within_s)
+        # a session is short, so one plain window per session suffices
+        pairs = patterns.login_fail_pairs(rows, keys=["user_id", "session_start"], within_s=within_s, width=0)
         pairs = pairs.select(F.lit("pair").alias("kind"), "user_id", F.col("start_seq").alias("first_seq"),
                              F.col("next_seq").alias("second_seq"), F.col("start_ip").alias("ip"),
                              F.lit(None).cast("bigint").alias("time"), F.lit(2).cast("bigint").alias("fail_count"))
