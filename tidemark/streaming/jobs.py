@@ -229,3 +229,68 @@ def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s:
         write_batch(bursts.unionByName(pairs), out, batch_id)
 
     run_to_end(sessions.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+
+
+# --- keyed value state ---------------------------------------------------------------
+
+JUMP_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
+RETRACT_SCHEMA = "seq BIGINT, is_add BOOLEAN, id STRING, sum_temperature DOUBLE"
+
+
+def _value_jumps(threshold: float):
+    import pandas as pd
+
+    def step(key, batches, state):
+        rows = pd.concat(list(batches)).sort_values("seq")
+        last = state.get[0] if state.exists else None
+        previous = rows["temperature"].shift(1)
+        if last is not None:
+            previous.iloc[0] = last
+        alerts = rows[(rows["temperature"] - previous).abs() > threshold]
+        state.update((float(rows["temperature"].iloc[-1]),))
+        yield pd.DataFrame({"seq": alerts["seq"], "id": key[0], "previous": previous[alerts.index],
+                            "current": alerts["temperature"]})
+
+    return step
+
+
+def value_jump_stream(lines: DataFrame, out: str, checkpoint: str, threshold: float = 10.0) -> None:
+    """Alert when a sensor's reading differs from its previous one (arrival order) by
+    more than ``threshold``; each sensor's last temperature is kept in keyed state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    readings = parse_sensor_lines(lines).rows
+    alerts = readings.groupBy("id").applyInPandasWithState(
+        _value_jumps(threshold), JUMP_SCHEMA, "last DOUBLE", "append", GroupStateTimeout.NoTimeout)
+    run_to_end(alerts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+def _retractions(key, batches, state):
+    import numpy as np
+    import pandas as pd
+    rows = pd.concat(list(batches)).sort_values("seq")
+    temps = rows["temperature"].to_numpy(dtype="float64")
+    if state.exists:
+        base = state.get[0]
+        # sums accumulate left to right from the stored sum, as one long sequence would
+        sums = np.cumsum(np.concatenate([[base], temps]))[1:]
+        previous = np.concatenate([[base], sums[:-1]])
+        has_prev = np.ones(len(rows), dtype=bool)
+    else:
+        sums = np.cumsum(temps)
+        previous = np.concatenate([[np.nan], sums[:-1]])
+        has_prev = np.arange(len(rows)) > 0
+    adds = pd.DataFrame({"seq": rows["seq"].to_numpy(), "is_add": True, "id": key[0], "sum_temperature": sums})
+    retracts = pd.DataFrame({"seq": rows["seq"].to_numpy()[has_prev], "is_add": False, "id": key[0],
+                             "sum_temperature": previous[has_prev]})
+    state.update((float(sums[-1]),))
+    yield pd.concat([retracts, adds])
+
+
+def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """The per-sensor running sum as a change stream (retract the old sum, add the new
+    one); each sensor's sum so far is kept in keyed state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    readings = parse_sensor_lines(lines).rows
+    changes = readings.groupBy("id").applyInPandasWithState(
+        _retractions, RETRACT_SCHEMA, "total DOUBLE", "append", GroupStateTimeout.NoTimeout)
+    run_to_end(changes.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
