@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.time import duration_ms, ms_to_timestamp, window_start_ms
-from tidemark.operators.scan import prefix_aggregate, row_index
+from tidemark.operators.scan import prefix_aggregate, previous_row, range_width, row_index
 
 
 def assign_windows(rows: DataFrame, t_ms: Column | str, size: int | str, slide: int | str | None = None,
@@ -67,12 +67,27 @@ def longest_per_window(rows: DataFrame, keys: Sequence[str], t_ms: Column | str,
                       F.col(f"_best.{value}").alias(value))
 
 
-def session_windows(rows: DataFrame, keys: Sequence[str], ts: str, gap: str, aggs: Sequence[Column]) -> DataFrame:
-    """Sessions per key: maximal runs where each row is at most ``gap`` after the last.
-    ``session_end`` is the last row's time plus the gap."""
-    out = rows.groupBy(*keys, F.session_window(ts, gap).alias("_s")).agg(*aggs)
-    return out.select(*keys, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"),
-                      *[c for c in out.columns if c not in (*keys, "_s")])
+def session_windows(rows: DataFrame, keys: Sequence[str], ts: str, gap: int, aggs: Sequence[Column],
+                    order: str = "seq", width: int | None = None) -> DataFrame:
+    """Sessions per key: maximal runs of rows, in ``ts`` order, where each row is at most
+    ``gap`` (in ``ts`` units) after the previous one; equal times share a session.
+    ``session_start`` is the first time and ``session_end`` the last time plus the gap,
+    both as given in ``ts``.
+
+    A row starts a session when its previous row is more than ``gap`` earlier; a row's
+    session is the latest start at or before it. Both are prefix scans split into time
+    ranges, so a very active key does not gather in one task; the sessions themselves
+    are then a partial aggregate."""
+    if width is None:
+        width = range_width(rows, ts)
+    staged = previous_row(rows, [ts], [ts, order], "_prev", keys=keys, width=width)
+    starts = F.col("_prev").isNull() | ((F.col(ts) - F.col(f"_prev.{ts}")) > F.lit(gap))
+    staged = staged.withColumn("_start", F.when(starts, F.col(ts)))
+    staged = prefix_aggregate(staged, "_start", "max", [ts, order], "session_start", keys=keys, inclusive=True,
+                              width=width)
+    out = staged.groupBy(*keys, "session_start").agg(
+        (F.max(ts) + F.lit(gap)).alias("session_end"), *aggs)
+    return out
 
 
 def count_windows(rows: DataFrame, keys: Sequence[str], order: str, n: int, aggs: Sequence[Column]) -> DataFrame:

@@ -25,7 +25,7 @@ JUMP_THRESHOLD = 10.0
 WINDOW = "10 seconds"
 DISORDER = "3 seconds"
 LATENESS = "10 seconds"
-SESSION_GAP = "10 seconds"
+SESSION_GAP_SECONDS = 10
 COUNT_WINDOW_ROWS = 10
 
 
@@ -129,9 +129,11 @@ def allowed_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_window(spark: SparkSession, root: str) -> DataFrame:
-    rows = readings(spark, root).withColumn("event_time", F.timestamp_seconds("ts"))
-    return windows.session_windows(rows, ["id"], "event_time", SESSION_GAP,
-                                   [F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temperature")])
+    """Per sensor, sessions of readings closed by a gap of more than 10 s."""
+    out = windows.session_windows(readings(spark, root), ["id"], "ts", SESSION_GAP_SECONDS,
+                                  [F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temperature")])
+    return out.select("id", F.timestamp_seconds("session_start").alias("session_start"),
+                      F.timestamp_seconds("session_end").alias("session_end"), "readings", "max_temperature")
 
 
 def count_window(spark: SparkSession, root: str) -> DataFrame:
