@@ -1,8 +1,8 @@
 """File sinks: Parquet tables, headerless CSV and one-text-line-per-row files.
 
-Batch writes use overwrite of a folder the job owns, so a retried job leaves the same
-files as one clean run. Stream writes go through a checkpointed file sink, which
-commits each micro-batch once.
+Batch writes go to a new folder and refuse to replace anything already there (a job
+never deletes what it did not write). Stream writes go through a checkpointed file
+sink, which commits each micro-batch once.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 
 def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``rows`` as a Parquet table at ``path`` and return the table read back."""
-    writer = rows.write.mode("overwrite")
+    """Write ``rows`` as a Parquet table at a new ``path`` and return the table read back."""
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -20,8 +20,8 @@ def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
-    """Write rows as headerless comma-separated files into folder ``path``."""
-    rows.write.mode("overwrite").option("header", "false").csv(path)
+    """Write rows as headerless comma-separated files into a new folder ``path``."""
+    rows.write.mode("errorifexists").option("header", "false").csv(path)
 
 
 def text_form(template: str, *cols: Column | str) -> Column:
@@ -30,5 +30,5 @@ def text_form(template: str, *cols: Column | str) -> Column:
 
 
 def text_row_sink(rows: DataFrame, text: Column, path: str) -> None:
-    """Write each row's text form as one line of text files in folder ``path``."""
-    rows.select(text.alias("value")).write.mode("overwrite").text(path)
+    """Write each row's text form as one line of text files in a new folder ``path``."""
+    rows.select(text.alias("value")).write.mode("errorifexists").text(path)

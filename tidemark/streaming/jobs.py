@@ -283,7 +283,9 @@ def _retractions(key, batches, state):
     retracts = pd.DataFrame({"seq": rows["seq"].to_numpy()[has_prev], "is_add": False, "id": key[0],
                              "sum_temperature": previous[has_prev]})
     state.update((float(sums[-1]),))
-    yield pd.concat([retracts, adds])
+    if len(retracts):
+        yield retracts
+    yield adds
 
 
 def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -294,3 +296,53 @@ def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str) -> Non
     changes = readings.groupBy("id").applyInPandasWithState(
         _retractions, RETRACT_SCHEMA, "total DOUBLE", "append", GroupStateTimeout.NoTimeout)
     run_to_end(changes.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+TOP_ENTRY_SCHEMA = "seq BIGINT, app_id STRING, send_time BIGINT, serial_number STRING"
+
+
+def _top_entries(n: int):
+    import pandas as pd
+
+    def step(key, batches, state):
+        rows = pd.concat(list(batches)).sort_values("seq")
+        best = sorted(state.get[0], reverse=True) if state.exists else []
+        keep = []
+        for send_time in rows["send_time"]:
+            # enters when fewer than n earlier messages have a send time at least as large
+            enters = sum(1 for b in best if b >= send_time) < n
+            keep.append(enters)
+            if enters:
+                best = sorted(best + [int(send_time)], reverse=True)[:n]
+        state.update((best,))
+        out = rows[keep]
+        yield pd.DataFrame({"seq": out["seq"], "app_id": key[0], "send_time": out["send_time"],
+                            "serial_number": out["serial_number"]})
+
+    return step
+
+
+def top_n_updates_stream(messages: DataFrame, out: str, checkpoint: str, n: int = 2) -> None:
+    """Each message as it enters its app's top ``n`` by send time; the app's current
+    top ``n`` send times (n numbers) are its keyed state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    rows = (parse_json_envelopes(messages.select("seq", "value"), with_payload=False).rows
+            .where(F.col("send_time").isNotNull() & F.col("app_id").isNotNull()))
+    entries = rows.groupBy("app_id").applyInPandasWithState(
+        _top_entries(n), TOP_ENTRY_SCHEMA, "best ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout)
+    run_to_end(entries.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+
+
+def allowed_lateness_stream(lines: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds",
+                            lateness: str = "10 seconds") -> None:
+    """Ten-second minimum per sensor that keeps accepting readings for ``lateness``
+    after a window closes: the watermark trails by disorder plus lateness, and every
+    batch's changed minima are upserted, so late readings correct earlier results."""
+    from tidemark.functions.time import duration_ms
+    delay = f"{(duration_ms(disorder) + duration_ms(lateness)) // 1000} seconds"
+    mins = (readings_stream(lines).withWatermark("event_time", delay)
+            .groupBy("id", F.window("event_time", "10 seconds").alias("w"))
+            .agg(F.min("temperature").alias("min_temperature"))
+            .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "min_temperature"))
+    run_to_end(mins.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), checkpoint)
