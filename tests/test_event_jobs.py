@@ -12,6 +12,8 @@ CASES = [
     ("access_log_etl", access.access_log_etl, access.ACCESS_LOG_ETL_SQL),
     ("hot_urls", access.hot_urls, access.HOT_URLS_SQL),
     ("url_latency_by_window", access.url_latency_by_window, access.URL_LATENCY_BY_WINDOW_SQL),
+    ("hot_urls_sliding", access.hot_urls_sliding, access.HOT_URLS_SLIDING_SQL),
+    ("daily_url_requests", access.daily_url_requests, access.DAILY_URL_REQUESTS_SQL),
     ("login_fail_burst", logins.login_fail_burst, logins.LOGIN_FAIL_BURST_SQL),
     ("login_fail_pairs", logins.login_fail_pairs, logins.LOGIN_FAIL_PAIRS_SQL),
     ("daily_key_count", logins.daily_key_count, logins.DAILY_KEY_COUNT_SQL),

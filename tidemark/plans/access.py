@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import duration_ms
 from tidemark.operators import udx, windows
 from tidemark.operators.etl import parse_access_log
 from tidemark.operators.rankings import window_top_n
@@ -43,6 +44,23 @@ def hot_urls(spark: SparkSession, root: str) -> DataFrame:
                              f"{new_work_dir(spark, 'hot_urls')}/ranking")
 
 
+def hot_urls_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most requested URLs per one-minute window sliding every 5 seconds (each
+    request counts in the twelve windows that hold it)."""
+    ranked = window_top_n(requests(spark, root).select("url", "t_ms"), "url", "t_ms", "1 minute", "5 seconds",
+                          TOP_N, count_col="requests")
+    return ranked.select("window_end", "rank", "url", "requests")
+
+
+def daily_url_requests(spark: SparkSession, root: str, utc_offset: str = "8 hours") -> DataFrame:
+    """Requests per URL and local day, for days that start at midnight ``utc_offset``
+    ahead of UTC (a one-day tumbling window shifted back by the offset)."""
+    out = windows.window_aggregate(requests(spark, root), ["url"], "t_ms", "1 day",
+                                   [F.count(F.lit(1)).alias("requests")], offset=-duration_ms(utc_offset))
+    return out.select("url", F.to_date(F.col("window_start") + F.expr(f"INTERVAL {utc_offset}")).alias("day"),
+                      "requests")
+
+
 def url_latency_by_window(spark: SparkSession, root: str) -> DataFrame:
     """Per URL and window: request count, mean and largest elapsed time, through the
     caller-defined incremental window aggregate."""
@@ -94,3 +112,20 @@ SELECT url, make_timestamp(((epoch(ts)::BIGINT - 5) // 300 * 300 + 5) * 1000000)
        count(*) AS requests, avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
 FROM r GROUP BY 1, 2, 3
 """
+
+HOT_URLS_SLIDING_SQL = f"""
+WITH r AS ({REQUESTS_SQL}),
+w AS (
+  SELECT url, (epoch_ms(ts) // 5000 - k) * 5000 + 60000 AS we
+  FROM r, range(0, 12) t(k)
+),
+c AS (SELECT we, url, count(*) AS requests FROM w GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY we ORDER BY requests DESC, url) AS rank FROM c)
+SELECT make_timestamp(we * 1000) AS window_end, CAST(rank AS INTEGER) AS rank, url, requests FROM k WHERE rank <= 10
+"""
+
+DAILY_URL_REQUESTS_SQL = f"""
+WITH r AS ({REQUESTS_SQL})
+SELECT url, CAST(make_timestamp(epoch_ms(ts) * 1000 + CAST(28800000000 AS BIGINT)) AS DATE) AS day, count(*) AS requests
+FROM r GROUP BY 1, 2
+"""
