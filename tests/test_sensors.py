@@ -21,6 +21,7 @@ CASES = [
     ("session_window", sensors.session_window, sensors.SESSION_WINDOW_SQL),
     ("count_window", sensors.count_window, sensors.COUNT_WINDOW_SQL),
     ("window_keep_last", sensors.window_keep_last, sensors.WINDOW_KEEP_LAST_SQL),
+    ("early_window_results", sensors.early_window_results, sensors.EARLY_WINDOW_RESULTS_SQL),
     ("csv_sink", sensors.csv_sink, sensors.CSV_SINK_SQL),
 ]
 

@@ -152,8 +152,10 @@ def window_keep_last(spark: SparkSession, root: str) -> DataFrame:
 def early_window_results(spark: SparkSession, root: str) -> DataFrame:
     """Provisional per-sensor results of each one-minute window as of every 10 s of
     event time, ending with the window's final result."""
-    return windows.early_window_results(_t_ms(readings(spark, root)), ["id"], "t_ms", "1 minute",
-                                        WINDOW, "temperature")
+    out = windows.early_window_results(_t_ms(readings(spark, root)), ["id"], "t_ms", "1 minute",
+                                       WINDOW, "temperature")
+    return out.select("id", "window_start", "window_end", "as_of", "count", "min_temperature", "max_temperature",
+                      "is_final")
 
 
 def csv_sink(spark: SparkSession, root: str, sensor: str = "sensor_1") -> DataFrame:
@@ -302,6 +304,19 @@ SELECT id, make_timestamp(we * 1000000) AS window_end, CAST(count(*) AS INTEGER)
 FROM r WHERE rn <= 2 GROUP BY id, we
 """)
 
+EARLY_WINDOW_RESULTS_SQL = _with_readings("""
+, s AS (
+  SELECT id, ts - ts % 60 AS ws, least(ts - ts % 60 + ((ts % 60) // 10 + 1) * 10, ts - ts % 60 + 60) AS step,
+         temperature
+  FROM readings
+), steps AS (SELECT DISTINCT id, ws, step FROM s)
+SELECT p.id, make_timestamp(p.ws * 1000000) AS window_start, make_timestamp((p.ws + 60) * 1000000) AS window_end,
+       make_timestamp(p.step * 1000000) AS as_of, count(*) AS count, min(s.temperature) AS min_temperature,
+       max(s.temperature) AS max_temperature, p.step = p.ws + 60 AS is_final
+FROM steps p JOIN s ON s.id = p.id AND s.ws = p.ws AND s.step <= p.step
+GROUP BY p.id, p.ws, p.step
+""")
+
 CSV_SINK_SQL = _with_readings("SELECT id, temperature FROM readings WHERE id = 'sensor_1'")
 
 
