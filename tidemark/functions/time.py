@@ -47,3 +47,17 @@ def ms_to_timestamp(col: Column | str) -> Column:
 def window_start_ms(t_ms: Column, size_ms: int, offset_ms: int = 0) -> Column:
     """Start of the tumbling window of ``size_ms`` shifted by ``offset_ms`` holding ``t_ms``."""
     return t_ms - F.pmod(t_ms - F.lit(offset_ms), F.lit(size_ms))
+
+
+def utc_date(t_ms: Column | str) -> Column:
+    """The UTC calendar date of an epoch-ms time, whatever the session time zone."""
+    t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
+    return F.date_from_unix_date(F.floor(t / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour_text(t_ms: Column | str) -> Column:
+    """The UTC hour of an epoch-ms time as text ``yyyyMMdd HH``, whatever the session
+    time zone."""
+    t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
+    hour = F.pmod(F.floor(t / F.lit(3_600_000)), F.lit(24))
+    return F.concat(F.date_format(utc_date(t), "yyyyMMdd"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.functions.time import duration_ms
+from tidemark.functions.time import duration_ms, utc_date
 from tidemark.operators import udx, windows
 from tidemark.operators.etl import parse_access_log
 from tidemark.operators.rankings import window_top_n
@@ -54,11 +54,11 @@ def hot_urls_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_url_requests(spark: SparkSession, root: str, utc_offset: str = "8 hours") -> DataFrame:
     """Requests per URL and local day, for days that start at midnight ``utc_offset``
-    ahead of UTC (a one-day tumbling window shifted back by the offset)."""
-    out = windows.window_aggregate(requests(spark, root), ["url"], "t_ms", "1 day",
-                                   [F.count(F.lit(1)).alias("requests")], offset=-duration_ms(utc_offset))
-    return out.select("url", F.to_date(F.col("window_start") + F.expr(f"INTERVAL {utc_offset}")).alias("day"),
-                      "requests")
+    ahead of UTC (one-day tumbling windows shifted back by the offset, named by the
+    local date)."""
+    shift = duration_ms(utc_offset)
+    local = requests(spark, root).select("url", utc_date(F.col("t_ms") + F.lit(shift)).alias("day"))
+    return local.groupBy("url", "day").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def url_latency_by_window(spark: SparkSession, root: str) -> DataFrame:

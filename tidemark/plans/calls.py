@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import utc_date
 from tidemark.operators import windows
 from tidemark.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def longest_call(spark: SparkSession, root: str) -> DataFrame:
 def station_daily_calls(spark: SparkSession, root: str) -> DataFrame:
     """Calls, answered calls, talk time and longest call per station and UTC day."""
     rows = calls(spark, root).select(
-        "station_id", F.to_date(F.timestamp_millis("call_time")).alias("day"),
+        "station_id", utc_date("call_time").alias("day"),
         F.when(F.col("duration") > 0, F.col("duration")).alias("_answered"))
     return rows.groupBy("station_id", "day").agg(
         F.count(F.lit(1)).alias("calls"), F.count("_answered").alias("answered"),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import epoch_ms, utc_date
 from tidemark.operators import patterns
 from tidemark.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def login_fail_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_key_count(spark: SparkSession, root: str) -> DataFrame:
     """Login attempts per user and UTC day."""
-    rows = logins(spark, root).select("user_id", F.to_date(F.timestamp_seconds("time")).alias("day"))
+    rows = logins(spark, root).select("user_id", utc_date(epoch_ms("time", "s")).alias("day"))
     return rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("attempts"))
 
 

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import utc_hour_text
 from tidemark.operators import aggregates, patterns
 from tidemark.sources.tables import read_table
 
-HOUR_FORMAT = "yyyyMMdd HH"
 TTL = "1 hour"
 
 
@@ -24,7 +24,7 @@ def shop_running_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_totals(rows: DataFrame) -> DataFrame:
-    hour = F.date_format(F.timestamp_millis("finish_time"), HOUR_FORMAT)
+    hour = utc_hour_text("finish_time")
     return (rows.where(F.col("sale").isNotNull()).withColumn("hour", hour)
             .groupBy("hour", "member_id", "product_id").agg(F.sum("sale").cast("decimal(28,2)").alias("total")))
 

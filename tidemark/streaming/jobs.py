@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.parsing import sensor_line
+from tidemark.functions.time import utc_hour_text
 from tidemark.operators import aggregates, patterns
 from tidemark.operators.changelog import table_changelog
 from tidemark.operators.etl import parse_access_log, parse_json_envelopes, parse_sensor_lines
@@ -97,7 +98,7 @@ def shop_ranking_stream(orders: DataFrame, totals_out: str, ranking_out: str, ch
     product) are running state (no watermark: late orders update their own hour);
     each batch appends its changed totals to a table partitioned by hour, then re-ranks
     only the (hour, shop) groups it changed, reading just those hours' partitions."""
-    hour = F.date_format(F.timestamp_millis("finish_time"), "yyyyMMdd HH")
+    hour = utc_hour_text("finish_time")
     totals = (orders.where(F.col("sale").isNotNull()).withColumn("hour", hour)
               .groupBy("hour", "member_id", "product_id").agg(F.sum("sale").cast("decimal(28,2)").alias("total")))
 
