@@ -4,7 +4,8 @@ A running maximum over a whole table ("the largest time seen before this row") i
 window without a partition key, which Spark runs in a single task. Here the order
 column is cut into ranges: each range computes its own running value in parallel,
 the ranges' totals are combined in a small table, and each row adds the carry of all
-earlier ranges. The same split also spreads one very hot key over many tasks.
+earlier ranges. The same split also spreads one very hot key over many tasks. Inputs
+that fit one range skip the split and use a plain window per key.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemark.session import checkpoint_root
+
 _COMBINE = {
     "max": (F.max, lambda a, b: F.greatest(a, b)),
     "min": (F.min, lambda a, b: F.least(a, b)),
@@ -62,9 +65,14 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
         return df.withColumn(out_col, agg_fn(value).over(w))
     part = keys + ["__range"]
     staged = df.withColumn("__range", F.floor(F.col(order_col) / F.lit(width))).withColumn("__value", value)
-    local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    local = staged.withColumn("__local", agg_fn("__value").over(local_w))
-    totals = staged.groupBy(*part).agg(agg_fn("__value").alias("__total"))
+    local_w = Window.partitionBy(*part).orderBy(*order)
+    local = (staged.withColumn("__local", agg_fn("__value").over(
+                 local_w.rowsBetween(Window.unboundedPreceding, frame_end)))
+             .withColumn("__upto", agg_fn("__value").over(
+                 local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    # each range's total is its last running value: read from the window's own output,
+    # which is already partitioned by (keys, range), so no second pass over the input
+    totals = local.groupBy(*part).agg(F.max_by("__upto", F.struct(*order)).alias("__total"))
     carry_w = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.withColumn("__carry", agg_fn("__total").over(carry_w)).drop("__total")
     joined = local.join(carries, on=part, how="left")
@@ -73,7 +81,12 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
                   .otherwise(combine(F.col("__carry"), F.col("__local")))
     else:
         result = combine(F.col("__carry"), F.col("__local"))
-    return joined.withColumn(out_col, result).drop("__range", "__value", "__local", "__carry")
+    out = joined.withColumn(out_col, result).drop("__range", "__value", "__local", "__upto", "__carry")
+    # The input feeds two branches (rows and range totals). Writing the result to the
+    # shared checkpoint folder means a following scan reads it back instead of
+    # recomputing this one twice, and a lost executor never re-runs the chain.
+    checkpoint_root(df.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 def previous_row(df: DataFrame, payload: Sequence[str], order: str | Sequence[str], out_col: str,
