@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tidemark.operators import changelog, patterns
 
 
-def _logins(seed, users=3, n=120):
+def _logins(seed, users=3, n=120, start=1000):
     rng = random.Random(seed)
-    rows, t = [], 1000
+    rows, t = [], start
     for seq in range(n):
         t += rng.choice([0, 0, 1, 1, 2, 3, 5])
         result = rng.choice(["fail", "fail", "fail", "success", "FAIL", None])
@@ -85,6 +85,19 @@ def test_login_fail_pairs_matches_greedy_scan(spark, seed):
     assert sorted(tuple(r) for r in got.collect()) == pairs_loop(rows)
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_split_scans_match_the_loops(spark, seed, monkeypatch):
+    # ranges of ten rows: every user is split, runs and bursts cross range edges, and the
+    # times cross a look-back bucket edge (at 2048 s)
+    from tidemark.operators import scan
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_RANGE", 10)
+    rows = _logins(seed, users=2, n=150, start=1950)
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(tuple(r) for r in patterns.login_fail_pairs(df).collect()) == pairs_loop(rows)
+    bursts = patterns.login_fail_burst(df).select("user_id", "seq", "ip", "time", "fail_count")
+    assert sorted(tuple(r) for r in bursts.collect()) == burst_loop(rows)
+
+
 def test_four_close_failures_give_two_pairs(spark):
     rows = [(1, 1, "a", "fail", 10), (2, 1, "b", "fail", 10), (3, 1, "c", "fail", 11), (4, 1, "d", "fail", 11)]
     got = patterns.login_fail_pairs(spark.createDataFrame(rows, SCHEMA)).collect()

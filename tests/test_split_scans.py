@@ -30,9 +30,9 @@ CASES = [
 ]
 
 
-@pytest.fixture()
-def small_ranges(monkeypatch):
-    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_RANGE", 300)
+@pytest.fixture(params=[120, 700], ids=["many_hot_keys", "few_hot_keys"])
+def small_ranges(request, monkeypatch):
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_RANGE", request.param)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])

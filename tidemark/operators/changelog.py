@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.scan import prefix_aggregate, previous_row, range_width
+from tidemark.operators.scan import prefix_aggregate, previous_row, range_plan
 
 # Change-event envelope: row images are kept as JSON text and typed per table later.
 CHANGE_EVENT_SCHEMA = (
@@ -26,9 +26,9 @@ def retract_changelog(rows: DataFrame, keys: Sequence[str], value: str, order: s
                       out_col: str) -> DataFrame:
     """A running sum per key as a change stream: a key's first row adds its sum; every
     later row retracts the previous sum, then adds the new one (``is_add``)."""
-    width = range_width(rows, order)
-    summed = prefix_aggregate(rows, value, "sum", order, out_col, keys=keys, inclusive=True, width=width)
-    staged = previous_row(summed, [out_col], order, "_prev", keys=keys, width=width)
+    ranges = range_plan(rows, keys, order)
+    summed = prefix_aggregate(rows, value, "sum", order, out_col, keys=keys, inclusive=True, ranges=ranges)
+    staged = previous_row(summed, [out_col], order, "_prev", keys=keys, ranges=ranges)
     add = F.struct(F.lit(True).alias("is_add"), F.col(out_col).alias("v"))
     retract = F.struct(F.lit(False).alias("is_add"), F.col(f"_prev.{out_col}").alias("v"))
     changes = F.when(F.col("_prev").isNull(), F.array(add)).otherwise(F.array(retract, add))
@@ -45,7 +45,7 @@ def top_n_entries(rows: DataFrame, keys: Sequence[str], score: str, order: str,
     prefix is the running maximum of min(score, (k-1)-th largest before that row), so
     n chained prefix maxima give it without holding any key's rows together."""
     staged = rows.withColumn("_s0", F.col(score))
-    width = range_width(rows, order)
+    ranges = range_plan(rows, keys, order)
     previous = None
     for k in range(1, n + 1):
         # _before_k: k-th largest score among rows strictly before this one
@@ -54,7 +54,7 @@ def top_n_entries(rows: DataFrame, keys: Sequence[str], score: str, order: str,
             staged = staged.withColumn(source, F.when(F.col(previous).isNotNull(),
                                                       F.least(F.col("_s0"), F.col(previous))))
         staged = prefix_aggregate(staged, source, "max", order, f"_before{k}", keys=keys, inclusive=False,
-                                  width=width)
+                                  ranges=ranges)
         previous = f"_before{k}"
     enters = F.col(previous).isNull() | (F.col(score) > F.col(previous))
     helper = [c for c in staged.columns if c.startswith("_before") or c.startswith("_term") or c == "_s0"]

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.time import duration_ms
-from tidemark.operators.scan import bounded_lookback, prefix_aggregate, previous_row, range_width, row_index
+from tidemark.operators.scan import (RangePlan, bounded_lookback, prefix_aggregate, previous_row, range_plan,
+                                     row_index)
 
 
 def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time", order: str = "seq",
@@ -43,22 +44,22 @@ def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time",
 
 def login_fail_pairs(logins: DataFrame, keys: Sequence[str] = ("user_id",), t: str = "time",
                      order: str = "seq", is_fail: Column | None = None, within_s: int = 2,
-                     width: int | None = None) -> DataFrame:
+                     ranges: RangePlan | None = None) -> DataFrame:
     """A failure immediately followed (in time, then ``order``) by another failure less
     than ``within_s`` later. Matches do not overlap: in a run of rows that each pair with
     their predecessor, the 1st, 3rd, 5th ... close a pair. User and result come from the
     second row; ``keys=[]`` pairs rows across users."""
     is_fail = F.col("result") == "fail" if is_fail is None else is_fail
-    width = range_width(logins, t) if width is None else width
+    ranges = range_plan(logins, keys, t) if ranges is None else ranges
     staged = logins.withColumn("_fail", F.coalesce(is_fail, F.lit(False)))
-    staged = previous_row(staged, ["_fail", t, order, "ip"], [t, order], "_prev", keys=keys, width=width)
-    staged = row_index(staged, [t, order], "_i", keys=keys, width=width)
+    staged = previous_row(staged, ["_fail", t, order, "ip"], [t, order], "_prev", keys=keys, ranges=ranges)
+    staged = row_index(staged, [t, order], "_i", keys=keys, ranges=ranges)
     closes = (F.col("_fail") & F.coalesce(F.col("_prev._fail"), F.lit(False))
               & ((F.col(t) - F.col(f"_prev.{t}")) < within_s))
     staged = staged.withColumn("_closes", closes).withColumn("_break", F.when(~F.col("_closes"), F.col("_i")))
     # position in the run of closing rows: distance to the last row that does not close
     runs = prefix_aggregate(staged, "_break", "max", [t, order], "_last_break", keys=keys, inclusive=True,
-                            width=width)
+                            ranges=ranges)
     runs = runs.withColumn("_run_pos", F.col("_i") - F.col("_last_break"))
     return (runs.where(F.col("_closes") & (F.col("_run_pos") % 2 == 1))
             .select(F.col(f"_prev.{order}").alias("start_seq"), F.col(order).alias("next_seq"), *keys,
@@ -81,16 +82,17 @@ def expiring_totals(rows: DataFrame, keys: Sequence[str], value: str, clock: str
     ``value`` over the segment so far, nulls adding nothing (0 when the segment has no
     value yet)."""
     ttl_units = duration_ms(ttl) // clock_unit_ms
-    width = range_width(rows, order)
+    ranges = range_plan(rows, keys, order)
     zero = F.lit(0).cast(rows.schema[value].dataType)
-    staged = previous_row(rows, [clock], order, "_prev", keys=keys, width=width)
+    staged = previous_row(rows, [clock], order, "_prev", keys=keys, ranges=ranges)
     starts = F.col("_prev").isNull() | ((F.col(clock) - F.col(f"_prev.{clock}")) >= ttl_units)
     staged = staged.withColumn("_v", F.coalesce(F.col(value), zero))
-    staged = prefix_aggregate(staged, "_v", "sum", order, "_sum_before", keys=keys, inclusive=False, width=width)
+    staged = prefix_aggregate(staged, "_v", "sum", order, "_sum_before", keys=keys, inclusive=False,
+                              ranges=ranges)
     staged = staged.withColumn("_sum_before", F.coalesce(F.col("_sum_before"), zero))
     # the running sum just before the current segment's first row: the latest start's
     staged = staged.withColumn("_start", F.when(starts, F.struct(F.col(order).alias("o"), F.col("_sum_before").alias("s"))))
-    staged = prefix_aggregate(staged, "_start", "max", order, "_base", keys=keys, inclusive=True, width=width)
+    staged = prefix_aggregate(staged, "_start", "max", order, "_base", keys=keys, inclusive=True, ranges=ranges)
     total = F.col("_sum_before") + F.col("_v") - F.col("_base.s")
     return staged.withColumn(out_col, total).drop("_prev", "_v", "_sum_before", "_start", "_base")
 

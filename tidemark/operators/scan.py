@@ -1,16 +1,19 @@
 """Prefix aggregates over an ordered column, split so that no key lands in one task.
 
-A running maximum over a whole table ("the largest time seen before this row") is a
-window without a partition key, which Spark runs in a single task. Here the order
-column is cut into ranges: each range computes its own running value in parallel,
-the ranges' totals are combined in a small table, and each row adds the carry of all
-earlier ranges. The same split also spreads one very hot key over many tasks. Inputs
-that fit one range skip the split and use a plain window per key.
+A running value per key ("the largest time seen before this row", a running sum, the
+previous row) is a window partitioned by the key, which Spark runs in one task per
+key; without a key it runs in a single task for the whole table. Here every key with
+more rows than one task should hold (a hot key; the whole table when there is no key)
+has its order column cut into ranges of its own: each (key, range) computes its running
+value in parallel, the ranges' totals are combined in a small table (one row per range
+of a hot key), and each row adds the carry of its key's earlier ranges. Keys below the
+limit keep one range, and when no key is hot a plain window per key is used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -22,57 +25,101 @@ _COMBINE = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
 }
 
-# Target rows per range: enough to keep tasks busy, few enough that the carry table,
-# one row per key and range, stays a small fraction of the input.
+# Rows one task should scan for a key: keys with more are split into ranges of about
+# this many rows. The table of hot keys has at most (total rows / this) entries.
 DEFAULT_ROWS_PER_RANGE = 1 << 20
+# Hot-key tables up to this many rows are broadcast to the join that tags their rows.
+BROADCAST_HOT_KEYS = 100_000
+
+
+@dataclass(frozen=True)
+class RangePlan:
+    """How an input is cut: ``hot`` holds ``keys, __lo, __width`` for each hot key (None
+    when no key is hot); without keys, ``lo`` and ``width`` cut the whole table."""
+    keys: tuple[str, ...]
+    order_col: str
+    hot: DataFrame | None = None
+    hot_count: int = 0
+    lo: int | None = None
+    width: int | None = None
+
+    @property
+    def split(self) -> bool:
+        return self.hot is not None or self.width is not None
+
+
+def no_split(keys: Sequence[str], order_col: str) -> RangePlan:
+    """A plan that keeps every key in one range (for inputs known to be small)."""
+    return RangePlan(tuple(keys), order_col)
+
+
+def range_plan(df: DataFrame, keys: Sequence[str], order_col: str, rows_per_range: int | None = None) -> RangePlan:
+    """Find the keys of ``df`` with more than ``rows_per_range`` rows and a range width
+    for each (its order span divided by the ranges its row count needs).
+
+    One partial aggregate per key (min, max, count of the order column); the hot keys
+    are written to the checkpoint folder so later joins read them, not the input."""
+    limit = DEFAULT_ROWS_PER_RANGE if rows_per_range is None else rows_per_range
+    keys = tuple(keys)
+    stats = df.groupBy(*keys).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"),
+                                  F.count(F.lit(1)).alias("__n"))
+    ranges = F.ceil(F.col("__n") / F.lit(limit))
+    width = F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / ranges)).cast("bigint")
+    hot = stats.where(F.col("__n") > limit).select(*keys, F.col("__lo").cast("bigint").alias("__lo"),
+                                                    width.alias("__width"))
+    if not keys:
+        row = hot.first()
+        if row is None:
+            return RangePlan(keys, order_col)
+        return RangePlan(keys, order_col, lo=int(row["__lo"]), width=int(row["__width"]))
+    checkpoint_root(df.sparkSession)
+    hot = hot.checkpoint(eager=True)
+    count = hot.count()
+    if count == 0:
+        return RangePlan(keys, order_col)
+    return RangePlan(keys, order_col, hot=hot, hot_count=count)
 
 
-def range_width(df: DataFrame, order_col: str, rows_per_range: int | None = None) -> int:
-    """Width of order-column ranges holding about ``rows_per_range`` rows each, or 0
-    when the whole input fits in one range (then no split is needed).
-
-    Reads three numbers (min, max, count) in one small aggregate."""
-    rows_per_range = DEFAULT_ROWS_PER_RANGE if rows_per_range is None else rows_per_range
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] <= rows_per_range or row["lo"] is None:
-        return 0
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    ranges = -(-int(row["n"]) // rows_per_range)
-    return max(1, -(-span // ranges))
+def _tag_ranges(df: DataFrame, plan: RangePlan) -> DataFrame:
+    """Add ``__range`` (0 for keys that are not split) and ``__hot``."""
+    order = F.col(plan.order_col)
+    if plan.hot is None:
+        r = F.floor((order - F.lit(plan.lo)) / F.lit(plan.width))
+        return df.withColumn("__range", r).withColumn("__hot", F.lit(True))
+    hot = F.broadcast(plan.hot) if plan.hot_count <= BROADCAST_HOT_KEYS else plan.hot
+    tagged = df.join(hot, on=list(plan.keys), how="left")
+    r = F.when(F.col("__width").isNotNull(), F.floor((order - F.col("__lo")) / F.col("__width"))).otherwise(F.lit(0))
+    return tagged.withColumn("__range", r).withColumn("__hot", F.col("__width").isNotNull()).drop("__lo", "__width")
 
 
 def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: str | Sequence[str],
                      out_col: str, keys: Sequence[str] = (), inclusive: bool = False,
-                     width: int | None = None) -> DataFrame:
+                     ranges: RangePlan | None = None) -> DataFrame:
     """Add ``out_col`` = aggregate ``how`` (max, min or sum) of ``value`` over the rows of
     the same ``keys`` that come before this row in ``order_col`` (and the row itself when
     ``inclusive``). The order (one column or several) must be unique within a key; ranges
-    are cut on its first column. Null when nothing precedes. ``width=0`` means a single
-    range (a plain window per key); None measures the input first.
+    are cut on its first column. Null when nothing precedes. ``ranges`` (from
+    ``range_plan`` on the same keys and first order column) is measured when not given.
     """
     order = [order_col] if isinstance(order_col, str) else list(order_col)
-    order_col = order[0]
     agg_fn, combine = _COMBINE[how]
     value = F.col(value) if isinstance(value, str) else value
-    if width is None:
-        width = range_width(df, order_col)
     keys = list(keys)
+    if ranges is None:
+        ranges = range_plan(df, keys, order[0])
     frame_end = Window.currentRow if inclusive else -1
-    if width == 0:
-        # everything fits one range: a plain running window per key
+    if not ranges.split:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumn(out_col, agg_fn(value).over(w))
     part = keys + ["__range"]
-    staged = df.withColumn("__range", F.floor(F.col(order_col) / F.lit(width))).withColumn("__value", value)
+    staged = _tag_ranges(df, ranges).withColumn("__value", value)
     local_w = Window.partitionBy(*part).orderBy(*order)
     local = (staged.withColumn("__local", agg_fn("__value").over(
                  local_w.rowsBetween(Window.unboundedPreceding, frame_end)))
              .withColumn("__upto", agg_fn("__value").over(
                  local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    # each range's total is its last running value: read from the window's own output,
-    # which is already partitioned by (keys, range), so no second pass over the input
-    totals = local.groupBy(*part).agg(F.max_by("__upto", F.struct(*order)).alias("__total"))
+    # each hot range's total is its last running value, read from the window's output
+    totals = local.where("__hot").groupBy(*part).agg(F.max_by("__upto", F.struct(*order)).alias("__total"))
     carry_w = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.withColumn("__carry", agg_fn("__total").over(carry_w)).drop("__total")
     joined = local.join(carries, on=part, how="left")
@@ -81,7 +128,7 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
                   .otherwise(combine(F.col("__carry"), F.col("__local")))
     else:
         result = combine(F.col("__carry"), F.col("__local"))
-    out = joined.withColumn(out_col, result).drop("__range", "__value", "__local", "__upto", "__carry")
+    out = joined.withColumn(out_col, result).drop("__range", "__hot", "__value", "__local", "__upto", "__carry")
     # The input feeds two branches (rows and range totals). Writing the result to the
     # shared checkpoint folder means a following scan reads it back instead of
     # recomputing this one twice, and a lost executor never re-runs the chain.
@@ -90,25 +137,25 @@ def prefix_aggregate(df: DataFrame, value: Column | str, how: str, order_col: st
 
 
 def previous_row(df: DataFrame, payload: Sequence[str], order: str | Sequence[str], out_col: str,
-                 keys: Sequence[str] = (), width: int | None = None) -> DataFrame:
+                 keys: Sequence[str] = (), ranges: RangePlan | None = None) -> DataFrame:
     """Add ``out_col``: a struct of ``payload`` from the key's previous row in ``order``
     (null for the first). The previous row is the one with the largest order among
     earlier rows, i.e. the maximum of ``struct(order, payload)`` over them."""
     order_cols = [order] if isinstance(order, str) else list(order)
     tagged = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                       *[F.col(c) for c in payload])
-    out = prefix_aggregate(df, tagged, "max", order_cols, "_prev_row", keys=keys, inclusive=False, width=width)
+    out = prefix_aggregate(df, tagged, "max", order_cols, "_prev_row", keys=keys, inclusive=False, ranges=ranges)
     return out.withColumn(out_col, F.when(F.col("_prev_row").isNotNull(),
                                           F.struct(*[F.col(f"_prev_row.{c}").alias(c) for c in payload]))) \
               .drop("_prev_row")
 
 
 def row_index(df: DataFrame, order: str | Sequence[str], out_col: str, keys: Sequence[str] = (),
-              width: int | None = None) -> DataFrame:
+              ranges: RangePlan | None = None) -> DataFrame:
     """Add ``out_col``: the row's 1-based position within its key in ``order``."""
     staged = df.withColumn("_one", F.lit(1).cast("bigint"))
     return prefix_aggregate(staged, "_one", "sum", order, out_col, keys=keys, inclusive=True,
-                            width=width).drop("_one")
+                            ranges=ranges).drop("_one")
 
 
 def bounded_lookback(df: DataFrame, keys: Sequence[str], t: str, lookback: int, fn, out_col: str,
@@ -118,10 +165,16 @@ def bounded_lookback(df: DataFrame, keys: Sequence[str], t: str, lookback: int,
 
     Time is cut into buckets; each row is also copied into the next bucket when it lies
     within ``lookback`` of that bucket's start, so every frame is complete inside one
-    (key, bucket) partition and a key's rows spread over many tasks."""
+    (key, bucket) partition and a key's rows spread over many tasks. Buckets are sized
+    for the busiest key, from the same per-key statistics as ``range_plan``."""
     if bucket is None:
-        width = range_width(df, t)
-        bucket = 0 if width == 0 else max(lookback * 1024, width)
+        plan = range_plan(df, keys, t)
+        if not plan.split:
+            bucket = 0
+        elif plan.hot is None:
+            bucket = max(lookback * 1024, plan.width)
+        else:
+            bucket = max(lookback * 1024, int(plan.hot.agg(F.min("__width")).first()[0]))
     if bucket == 0:
         frame = Window.partitionBy(*keys).orderBy(t).rangeBetween(-lookback, 0)
         return df.withColumn(out_col, fn(t).over(frame))

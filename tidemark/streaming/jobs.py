@@ -21,6 +21,7 @@ from tidemark.functions.parsing import sensor_line
 from tidemark.functions.time import utc_hour_text
 from tidemark.operators import aggregates, patterns
 from tidemark.operators.changelog import table_changelog
+from tidemark.operators.scan import no_split
 from tidemark.operators.etl import parse_access_log, parse_json_envelopes, parse_sensor_lines
 from tidemark.sinks import jdbc, wide
 from tidemark.sources.topics import as_strings
@@ -223,7 +224,8 @@ def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s:
                                F.col("seq").alias("first_seq"), F.lit(None).cast("bigint").alias("second_seq"),
                                "ip", "time", "fail_count")
         # a session is short, so one plain window per session suffices
-        pairs = patterns.login_fail_pairs(rows, keys=["user_id", "session_start"], within_s=within_s, width=0)
+        pairs = patterns.login_fail_pairs(rows, keys=["user_id", "session_start"], within_s=within_s,
+                                          ranges=no_split(["user_id", "session_start"], "time"))
         pairs = pairs.select(F.lit("pair").alias("kind"), "user_id", F.col("start_seq").alias("first_seq"),
                              F.col("next_seq").alias("second_seq"), F.col("start_ip").alias("ip"),
                              F.lit(None).cast("bigint").alias("time"), F.lit(2).cast("bigint").alias("fail_count"))
