@@ -349,3 +349,42 @@ def allowed_lateness_stream(lines: DataFrame, out: str, checkpoint: str, disorde
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "min_temperature"))
     run_to_end(mins.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), checkpoint)
+
+
+LATE_SCHEMA = "seq BIGINT, id STRING, ts BIGINT, window_end TIMESTAMP, is_late BOOLEAN"
+
+
+def _tag_late(size_ms: int):
+    import pandas as pd
+
+    def step(key, batches, state):
+        watermark = state.getCurrentWatermarkMs()
+        for rows in batches:
+            end_ms = (rows["ts"] * 1000 // size_ms) * size_ms + size_ms
+            yield pd.DataFrame({"seq": rows["seq"], "id": key[0], "ts": rows["ts"],
+                                "window_end": pd.to_datetime(end_ms, unit="ms", utc=True),
+                                "is_late": end_ms <= watermark})
+
+    return step
+
+
+def late_rows_stream(lines: DataFrame, out: str, late_out: str, checkpoint: str, size: str = "10 seconds",
+                     disorder: str = "3 seconds") -> None:
+    """Tag every reading with whether its window had closed (end at or below the
+    watermark) when it arrived; late readings also go to their own side output.
+
+    Readings pass through a stateless keyed step that reads the current watermark, so
+    late rows reach it instead of being dropped as an aggregate would drop them."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from tidemark.functions.time import duration_ms
+    readings = readings_stream(lines).withWatermark("event_time", disorder)
+    tagged = readings.groupBy("id").applyInPandasWithState(
+        _tag_late(duration_ms(size)), LATE_SCHEMA, "unused INT", "append", GroupStateTimeout.NoTimeout)
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        write_batch(rows, out, batch_id)
+        write_batch(rows.where("is_late"), late_out, batch_id)
+        rows.unpersist()
+
+    run_to_end(tagged.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
