@@ -4,7 +4,6 @@ made-up inputs with ties, equal times, nulls and long runs."""
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, patterns
 

@@ -111,15 +111,6 @@ def change_messages(changelog: DataFrame, key: str, image: Sequence[str]) -> Dat
                          "type", *image)
 
 
-def last_change_per_key(changelog: DataFrame, key: str, image: Sequence[str]) -> DataFrame:
-    """Each key's deciding change: the row with the largest ``(seq, msg_no)``, picked
-    before removing deletes so a later delete always wins. Keeps live keys only."""
-    last = changelog.groupBy(key).agg(
-        F.max(F.struct("seq", "msg_no", "kind", *[c for c in image if c != key])).alias("_last"))
-    live = last.where(F.col("_last.kind").isin(INSERT, UPDATE_AFTER))
-    return live.select(key, *[F.col(f"_last.{c}").alias(c) for c in image if c != key])
-
-
 def as_text(col: Column) -> Column:
     """A value's text form; doubles give the shortest decimal that reads back the same."""
     return col.cast("string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import duration_ms, utc_date
-from tidemark.operators import udx, windows
+from tidemark.operators import udx
 from tidemark.operators.etl import parse_access_log
 from tidemark.operators.rankings import window_top_n
 from tidemark.session import new_work_dir
