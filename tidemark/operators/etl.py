@@ -17,14 +17,28 @@ from tidemark.functions.parsing import (MESSAGE_PAYLOAD_SCHEMA, access_log_line,
 class Parsed(NamedTuple):
     rows: DataFrame
     malformed: DataFrame
+    # one row per record: kept columns, parsed fields, the raw text only where the record
+    # is malformed, and ``valid``; what ``write_parsed`` stores
+    both: DataFrame
 
 
 def _split(df: DataFrame, parsed_col: str, keep: list[str], fields: list[str],
            raw_col: str) -> Parsed:
-    rows = df.where(F.col(f"{parsed_col}.valid")).select(
-        *keep, *[F.col(f"{parsed_col}.{f}").alias(f) for f in fields])
-    malformed = df.where(~F.col(f"{parsed_col}.valid")).select(*keep, F.col(raw_col))
-    return Parsed(rows, malformed)
+    valid = F.col(f"{parsed_col}.valid")
+    rows = df.where(valid).select(*keep, *[F.col(f"{parsed_col}.{f}").alias(f) for f in fields])
+    malformed = df.where(~valid).select(*keep, F.col(raw_col))
+    both = df.select(*keep, *[F.col(f"{parsed_col}.{f}").alias(f) for f in fields],
+                     F.when(~valid, F.col(raw_col)).alias(raw_col), valid.alias("valid"))
+    return Parsed(rows, malformed, both)
+
+
+def write_parsed(parsed: Parsed, path: str) -> Parsed:
+    """Write the parse once, as one table partitioned by ``valid``, and return the good
+    rows and the malformed records read back from their partitions."""
+    parsed.both.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    stored = parsed.both.sparkSession.read.schema(parsed.both.schema).parquet(path)
+    return Parsed(stored.where(F.col("valid")).select(*parsed.rows.columns),
+                  stored.where(~F.col("valid")).select(*parsed.malformed.columns), stored)
 
 
 def parse_sensor_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",),
@@ -54,9 +68,9 @@ def parse_json_envelopes(messages: DataFrame, value_col: str = "value",
     payload = MESSAGE_PAYLOAD_SCHEMA if with_payload else None
     staged = messages.withColumn("_p", json_envelope(F.col(value_col), payload))
     send = "send_time_text" if send_time_as_text else "send_time"
-    rows = staged.where(F.col("_p.valid")).select(
-        *keep, F.col("_p.app_id").alias("app_id"), F.col(f"_p.{send}").alias("send_time"),
-        F.col("_p.serial_number").alias("serial_number"),
-        *([F.col("_p.data").alias("data")] if with_payload else []))
-    malformed = staged.where(~F.col("_p.valid")).select(*keep, F.col(value_col))
-    return Parsed(rows, malformed)
+    fields = ["app_id", send, "serial_number", *(["data"] if with_payload else [])]
+    parsed = _split(staged, "_p", list(keep), fields, value_col)
+    if send_time_as_text:
+        parsed = Parsed(parsed.rows.withColumnRenamed("send_time_text", "send_time"), parsed.malformed,
+                        parsed.both.withColumnRenamed("send_time_text", "send_time"))
+    return parsed

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import duration_ms, utc_date
 from tidemark.operators import udx
-from tidemark.operators.etl import parse_access_log
+from tidemark.operators.etl import parse_access_log, write_parsed
 from tidemark.operators.rankings import window_top_n
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
@@ -29,11 +29,10 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def access_log_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the log lines, set unparsable lines aside and write the request table."""
+    """Parse the log lines once and write them as one table partitioned by validity: the
+    requests, and the unparsable lines set aside with their seq and text."""
     parsed = parse_access_log(read_table(spark, root, "access_lines"))
-    out = new_work_dir(spark, "requests")
-    files.write_table(parsed.malformed, f"{out}/malformed")
-    return files.write_table(parsed.rows, f"{out}/requests")
+    return write_parsed(parsed, f"{new_work_dir(spark, 'requests')}/lines").rows
 
 
 def hot_urls(spark: SparkSession, root: str) -> DataFrame:

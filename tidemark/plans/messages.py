@@ -7,9 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import changelog, relational, windows
-from tidemark.operators.etl import parse_json_envelopes
+from tidemark.operators.etl import parse_json_envelopes, write_parsed
 from tidemark.session import new_work_dir
-from tidemark.sinks import files
 from tidemark.sources.tables import read_table
 
 TOP_N = 2
@@ -25,9 +24,7 @@ def json_envelope_etl(spark: SparkSession, root: str) -> DataFrame:
     """Bind each message's JSON by field name into typed header fields and the nested
     payload; null, truncated and malformed messages are set aside in their own table."""
     parsed = parse_json_envelopes(read_table(spark, root, "app_messages"))
-    out = new_work_dir(spark, "envelopes")
-    files.write_table(parsed.malformed, f"{out}/malformed")
-    return files.write_table(parsed.rows, f"{out}/envelopes")
+    return write_parsed(parsed, f"{new_work_dir(spark, 'envelopes')}/messages").rows
 
 
 def _newest_first():

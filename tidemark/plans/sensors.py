@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import epoch_ms
 from tidemark.operators import aggregates, changelog, patterns, relational, windows
-from tidemark.operators.etl import parse_sensor_lines
+from tidemark.operators.etl import parse_sensor_lines, write_parsed
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
 from tidemark.sources.files import csv_table_scan
@@ -39,12 +39,11 @@ def _t_ms(df: DataFrame) -> DataFrame:
 
 
 def parse_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the lines once, write the readings table and set malformed lines aside
-    (with their seq and text) in a table of their own; return the readings table."""
+    """Parse the lines once and write them as one table partitioned by validity: the
+    readings, and the malformed lines set aside with their seq and text; return the
+    readings read back."""
     parsed = parse_sensor_lines(read_table(spark, root, "sensor_lines"))
-    out = new_work_dir(spark, "sensor_readings")
-    files.write_table(parsed.malformed, f"{out}/malformed")
-    return files.write_table(parsed.rows, f"{out}/readings")
+    return write_parsed(parsed, f"{new_work_dir(spark, 'sensor_readings')}/lines").rows
 
 
 def sensor_csv_scan(spark: SparkSession, root: str) -> DataFrame:
