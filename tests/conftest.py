@@ -6,27 +6,18 @@ import pytest
 from tidemark.session import build_session
 
 
-def data_root(scale: str = "sf0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
-    # a fresh checkpoint folder for the test run, only when the session names none
-    extra = {}
-    if not os.environ.get("SPARK_CONF_DIR") and not os.path.exists(os.path.join(
-            os.environ.get("SPARK_HOME", "/nonexistent"), "conf", "spark-defaults.conf")):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="tidemark-tests-")
-    session = build_session("local[4]", "tidemark-tests", shuffle_partitions=8, extra=extra)
+    session = build_session("local[4]", "tidemark-tests", shuffle_partitions=8)
     if session.conf.get("spark.checkpoint.dir", None) is None:
+        # tests name their own checkpoint folder only when the session names none
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
     yield session
 
 
 @pytest.fixture(scope="session")
 def root():
-    return data_root("sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
