@@ -57,8 +57,9 @@ def range_plan(df: DataFrame, keys: Sequence[str], order_col: str, rows_per_rang
     """Find the keys of ``df`` with more than ``rows_per_range`` rows and a range width
     for each (its order span divided by the ranges its row count needs).
 
-    One partial aggregate per key (min, max, count of the order column); the hot keys
-    are written to the checkpoint folder so later joins read them, not the input."""
+    One partial aggregate per key (min, max, count of the order column); when some key is
+    hot, the hot keys are written to the checkpoint folder so later joins read them, not
+    the input."""
     limit = DEFAULT_ROWS_PER_RANGE if rows_per_range is None else rows_per_range
     keys = tuple(keys)
     stats = df.groupBy(*keys).agg(F.min(order_col).alias("__lo"), F.max(order_col).alias("__hi"),
@@ -72,12 +73,11 @@ def range_plan(df: DataFrame, keys: Sequence[str], order_col: str, rows_per_rang
         if row is None:
             return RangePlan(keys, order_col)
         return RangePlan(keys, order_col, lo=int(row["__lo"]), width=int(row["__width"]))
-    checkpoint_root(df.sparkSession)
-    hot = hot.checkpoint(eager=True)
     count = hot.count()
     if count == 0:
         return RangePlan(keys, order_col)
-    return RangePlan(keys, order_col, hot=hot, hot_count=count)
+    checkpoint_root(df.sparkSession)
+    return RangePlan(keys, order_col, hot=hot.checkpoint(eager=True), hot_count=count)
 
 
 def _tag_ranges(df: DataFrame, plan: RangePlan) -> DataFrame:

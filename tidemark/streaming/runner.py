@@ -15,15 +15,37 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH_PREFIX = "batch-"
 
 
+# Late rows are judged against the watermark in force for the batch they arrive in.
+# (With several stateful operators Spark judges them against the previous batch's
+# watermark; then the idle batch that ends each run moves that line, and a stopped and
+# restarted query would drop different rows than an uninterrupted one. Every job here
+# has one stateful operator.)
+QUERY_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Start a query; ``available_now`` processes what the source holds, then stops."""
+          processing_time: str | None = None, spark: SparkSession | None = None) -> StreamingQuery:
+    """Start a query; ``available_now`` processes what the source holds, then stops.
+
+    ``QUERY_SETTINGS`` apply to this query only: a query keeps the settings it started
+    with, and the session's own values are put back afterwards."""
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = spark or SparkSession.getActiveSession()
+    saved = {k: spark.conf.get(k, None) for k in QUERY_SETTINGS}
+    for k, v in QUERY_SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
