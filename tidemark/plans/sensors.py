@@ -16,7 +16,8 @@ from tidemark.functions.time import epoch_ms
 from tidemark.operators import aggregates, changelog, patterns, relational, windows
 from tidemark.operators.etl import parse_sensor_lines, write_parsed
 from tidemark.session import new_work_dir
-from tidemark.sinks import files
+from tidemark.sinks import files, kv, topics
+from tidemark.sources import topics as topic_source
 from tidemark.sources.files import csv_table_scan
 from tidemark.sources.tables import read_table
 
@@ -327,7 +328,6 @@ HASH_NAME = "sersor_temp"  # the hash's name, spelled as the consumers expect it
 def kv_hash_sink(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's latest temperature as text in one hash (folder-backed here; use
     ``kv.RedisHash`` to send it to a Redis server); returns the hash's contents."""
-    from tidemark.sinks import kv
     fields = kv.hash_fields(readings(spark, root), HASH_NAME, F.col("id"),
                             changelog.as_text(F.col("temperature")), "seq")
     store = kv.FolderHash(f"{new_work_dir(spark, 'hash')}/hash")
@@ -339,8 +339,6 @@ def topic_record_sink(spark: SparkSession, root: str) -> DataFrame:
     """Forward each valid reading's original line, as UTF-8 bytes and with no key, to a
     topic (folder-backed here; ``topics.KafkaTopic`` for a broker); returns the records
     the topic holds."""
-    from tidemark.sinks import topics
-    from tidemark.sources import topics as topic_source
     parsed = parse_sensor_lines(read_table(spark, root, "sensor_lines"), keep=("seq", "line"))
     topic = topics.FolderTopic(f"{new_work_dir(spark, 'records')}/topic")
     topics.publish(topics.as_records(parsed.rows, F.col("line")), topic)

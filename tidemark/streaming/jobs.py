@@ -15,14 +15,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.parsing import sensor_line
-from tidemark.functions.time import utc_hour_text
+from tidemark.functions.time import duration_ms, utc_hour_text
 from tidemark.operators import aggregates, patterns
 from tidemark.operators.changelog import table_changelog
-from tidemark.operators.scan import no_split
 from tidemark.operators.etl import parse_access_log, parse_json_envelopes, parse_sensor_lines
+from tidemark.operators.scan import no_split
+from tidemark.plans.cdc import DB, ROW_SCHEMA, TABLE, mirror_mutations
 from tidemark.sinks import jdbc, wide
 from tidemark.sources.topics import as_strings
 from tidemark.streaming.runner import run_to_end, upsert_sink, write_batch
@@ -197,8 +201,6 @@ def topic_sum_upsert_stream(records: DataFrame, url: str, table: str, checkpoint
 
 def cdc_mirror_stream(events: DataFrame, mirror: str, checkpoint: str) -> None:
     """Apply each batch's last change per key to the wide-column mirror."""
-    from tidemark.plans.cdc import DB, ROW_SCHEMA, TABLE, mirror_mutations
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         wide.write_mutations(mirror_mutations(table_changelog(batch, DB, TABLE, ROW_SCHEMA)), mirror, batch_id)
 
@@ -241,7 +243,6 @@ RETRACT_SCHEMA = "seq BIGINT, is_add BOOLEAN, id STRING, sum_temperature DOUBLE"
 
 
 def _value_jumps(threshold: float):
-    import pandas as pd
 
     def step(key, batches, state):
         rows = pd.concat(list(batches)).sort_values("seq")
@@ -260,7 +261,6 @@ def _value_jumps(threshold: float):
 def value_jump_stream(lines: DataFrame, out: str, checkpoint: str, threshold: float = 10.0) -> None:
     """Alert when a sensor's reading differs from its previous one (arrival order) by
     more than ``threshold``; each sensor's last temperature is kept in keyed state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
     readings = parse_sensor_lines(lines).rows
     alerts = readings.groupBy("id").applyInPandasWithState(
         _value_jumps(threshold), JUMP_SCHEMA, "last DOUBLE", "append", GroupStateTimeout.NoTimeout)
@@ -268,8 +268,6 @@ def value_jump_stream(lines: DataFrame, out: str, checkpoint: str, threshold: fl
 
 
 def _retractions(key, batches, state):
-    import numpy as np
-    import pandas as pd
     rows = pd.concat(list(batches)).sort_values("seq")
     temps = rows["temperature"].to_numpy(dtype="float64")
     if state.exists:
@@ -294,7 +292,6 @@ def _retractions(key, batches, state):
 def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
     """The per-sensor running sum as a change stream (retract the old sum, add the new
     one); each sensor's sum so far is kept in keyed state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
     readings = parse_sensor_lines(lines).rows
     changes = readings.groupBy("id").applyInPandasWithState(
         _retractions, RETRACT_SCHEMA, "total DOUBLE", "append", GroupStateTimeout.NoTimeout)
@@ -305,7 +302,6 @@ TOP_ENTRY_SCHEMA = "seq BIGINT, app_id STRING, send_time BIGINT, serial_number S
 
 
 def _top_entries(n: int):
-    import pandas as pd
 
     def step(key, batches, state):
         rows = pd.concat(list(batches)).sort_values("seq")
@@ -328,7 +324,6 @@ def _top_entries(n: int):
 def top_n_updates_stream(messages: DataFrame, out: str, checkpoint: str, n: int = 2) -> None:
     """Each message as it enters its app's top ``n`` by send time; the app's current
     top ``n`` send times (n numbers) are its keyed state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
     rows = (parse_json_envelopes(messages.select("seq", "value"), with_payload=False).rows
             .where(F.col("send_time").isNotNull() & F.col("app_id").isNotNull()))
     entries = rows.groupBy("app_id").applyInPandasWithState(
@@ -341,7 +336,6 @@ def allowed_lateness_stream(lines: DataFrame, out: str, checkpoint: str, disorde
     """Ten-second minimum per sensor that keeps accepting readings for ``lateness``
     after a window closes: the watermark trails by disorder plus lateness, and every
     batch's changed minima are upserted, so late readings correct earlier results."""
-    from tidemark.functions.time import duration_ms
     delay = f"{(duration_ms(disorder) + duration_ms(lateness)) // 1000} seconds"
     mins = (readings_stream(lines).withWatermark("event_time", delay)
             .groupBy("id", F.window("event_time", "10 seconds").alias("w"))
@@ -355,7 +349,6 @@ LATE_SCHEMA = "seq BIGINT, id STRING, ts BIGINT, window_end TIMESTAMP, is_late B
 
 
 def _tag_late(size_ms: int):
-    import pandas as pd
 
     def step(key, batches, state):
         watermark = state.getCurrentWatermarkMs()
@@ -375,8 +368,6 @@ def late_rows_stream(lines: DataFrame, out: str, late_out: str, checkpoint: str,
 
     Readings pass through a stateless keyed step that reads the current watermark, so
     late rows reach it instead of being dropped as an aggregate would drop them."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    from tidemark.functions.time import duration_ms
     readings = readings_stream(lines).withWatermark("event_time", disorder)
     tagged = readings.groupBy("id").applyInPandasWithState(
         _tag_late(duration_ms(size)), LATE_SCHEMA, "unused INT", "append", GroupStateTimeout.NoTimeout)
