@@ -9,6 +9,7 @@ from tidemark.operators import changelog, patterns
 
 
 def _logins(seed, users=3, n=120, start=1000):
+    """Random login attempts, made up for the test."""
     rng = random.Random(seed)
     rows, t = [], start
     for seq in range(n):
@@ -98,6 +99,7 @@ def test_split_scans_match_the_loops(spark, seed, monkeypatch):
 
 
 def test_four_close_failures_give_two_pairs(spark):
+    # made-up failures of one user, two at each of two seconds
     rows = [(1, 1, "a", "fail", 10), (2, 1, "b", "fail", 10), (3, 1, "c", "fail", 11), (4, 1, "d", "fail", 11)]
     got = patterns.login_fail_pairs(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.start_seq, r.next_seq) for r in got) == [(1, 2), (3, 4)]
@@ -106,6 +108,7 @@ def test_four_close_failures_give_two_pairs(spark):
 @pytest.mark.parametrize("seed", range(3))
 def test_top_n_entries_matches_heap_loop(spark, seed):
     rng = random.Random(seed)
+    # random scores for two keys, made up for the test
     rows = [(i, rng.choice(["a", "b"]), rng.choice([1, 2, 2, 3, 5, 8, 8, 9])) for i in range(200)]
     expect = []
     seen = {}
