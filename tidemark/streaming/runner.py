@@ -7,7 +7,8 @@ their batch id, so a batch re-run after a failure leaves one copy of its output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,22 +22,39 @@ BATCH_PREFIX = "batch-"
 # restarted query would drop different rows than an uninterrupted one. Every job here
 # has one stateful operator.)
 QUERY_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+_extra_settings: dict[str, str] = {}
+
+
+@contextmanager
+def query_settings(settings: Mapping[str, str]) -> Iterator[None]:
+    """Extra settings for the streaming queries started inside the block, such as the
+    number of state partitions a new query is created with (``spark.sql.shuffle.partitions``;
+    a restarted query keeps the number in its checkpoint)."""
+    saved = dict(_extra_settings)
+    _extra_settings.update(settings)
+    try:
+        yield
+    finally:
+        _extra_settings.clear()
+        _extra_settings.update(saved)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None, spark: SparkSession | None = None) -> StreamingQuery:
     """Start a query; ``available_now`` processes what the source holds, then stops.
 
-    ``QUERY_SETTINGS`` apply to this query only: a query keeps the settings it started
-    with, and the session's own values are put back afterwards."""
+    ``QUERY_SETTINGS`` (and those of an enclosing ``query_settings`` block) apply to this
+    query only: a query keeps the settings it started with, and the session's own values
+    are put back afterwards."""
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
     spark = spark or SparkSession.getActiveSession()
-    saved = {k: spark.conf.get(k, None) for k in QUERY_SETTINGS}
-    for k, v in QUERY_SETTINGS.items():
+    settings = {**QUERY_SETTINGS, **_extra_settings}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
         spark.conf.set(k, v)
     try:
         return writer.start()
