@@ -35,3 +35,10 @@ def test_window_report_lists_each_ranking_in_rank_order(spark, root):
     top = ranking.where(F.col("window_end") == one.window_end).orderBy("rank").collect()
     assert len(lines) == 1 + len(top)
     assert all(line.startswith(f"No {r['rank']}: item {r['item_id']},") for line, r in zip(lines[1:], top))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_window_report_matches_sql(spark, scale):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(rows_of(reports.window_report(spark, root)), duck(root, reports.WINDOW_REPORT_SQL))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import access, calls, logins, shop
+from tidemark.plans import access, calls, logins, reports, shop
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -10,6 +10,7 @@ CASES = [
     ("daily_key_count", logins.daily_key_count, logins.DAILY_KEY_COUNT_SQL),
     ("station_daily_calls", calls.station_daily_calls, calls.STATION_DAILY_CALLS_SQL),
     ("daily_url_requests", access.daily_url_requests, access.DAILY_URL_REQUESTS_SQL),
+    ("window_report", reports.window_report, reports.WINDOW_REPORT_SQL),
 ]
 
 

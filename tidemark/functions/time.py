@@ -61,3 +61,15 @@ def utc_hour_text(t_ms: Column | str) -> Column:
     t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
     hour = F.pmod(F.floor(t / F.lit(3_600_000)), F.lit(24))
     return F.concat(F.date_format(utc_date(t), "yyyyMMdd"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"))
+
+
+def utc_time_text(t_ms: Column | str) -> Column:
+    """An epoch-ms time as UTC text ``yyyy-MM-dd HH:mm:ss``, whatever the session time zone."""
+    t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
+    secs = F.pmod(F.floor(t / F.lit(1000)), F.lit(86_400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(utc_date(t), "yyyy-MM-dd"), F.lit(" "), two(F.floor(secs / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(secs, F.lit(60))))
