@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # N-grams found this often at least are ordered by frequency; the most frequent ones, at
 # most this many, are broadcast. Both only shape the orders: any order gives the same result.
-FREQUENT = 32
+FREQUENT = 4
 FREQUENT_MAX = 1_000_000
 _SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1B54A32D192ED03)
 
@@ -49,16 +49,16 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams in many documents, sorted by hash, with a rank from 1 (rarer) to 63. Counts
     are summed over slices of the corpus, leaving out single finds within a slice."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, max_bytes=16 << 20):
+        for _, texts in slices(batches, max_bytes=8 << 20):
             found, times = np.unique(np.concatenate(list(shingle_sets(texts, n))), return_counts=True)
-            often = times > 2
+            often = times > 1
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
                                              names=["shingle", "times"])
     top = (docs.select("text").mapInArrow(count, "shingle bigint, times bigint")
            .groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT)
            .orderBy(F.desc("times"), "shingle").limit(FREQUENT_MAX).toArrow())
     shingle = top.column("shingle").to_numpy().view(np.uint64)
-    rank = np.minimum(63, 1 + 4 * np.log2(top.column("times").to_numpy() / FREQUENT)).astype(np.uint64)
+    rank = np.minimum(63, 1 + 4 * np.log2(top.column("times").to_numpy() / FREQUENT)).astype(np.uint8)
     order = np.argsort(shingle)
     return shingle[order], rank[order]
 
@@ -100,25 +100,28 @@ def _enough(shared: Column, size_a: Column, size_b: Column, percent: int) -> Col
 
 def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar: those that also share a token in the
-    other orders, then compared in whole."""
-    for side in ("a", "b"):
-        pairs = pairs.join(profiles.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
-                                           F.col("second").alias(f"second_{side}"), F.col("third").alias(f"third_{side}")), side)
-    pairs = stored(pairs.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-                   .select("a", "b", "size_a", "size_b"), "candidates")
+    other orders, then compared in whole. Only the pairs' own documents are moved."""
+    def of_both(values: DataFrame, pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(values.toDF(*[side if c == "doc_id" else f"{c}_{side}" for c in values.columns]), side)
+        return pairs
+
+    def documents(pairs: DataFrame) -> DataFrame:
+        return small_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             found = [s.view(np.int64) for s in shingle_sets(texts, n)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))],
                                              names=["doc_id", "shingles"])
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = stored(docs.select("doc_id", "text").join(small_side(stored(wanted, "wanted")), "doc_id")
-                   .mapInArrow(sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]), "sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(found.toDF(side, f"set_{side}"), side)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return stored(pairs.where(_enough(shared, F.col("size_a"), F.col("size_b"), percent)).select("a", "b"), "links")
+    pairs = stored(pairs, "pairs")
+    prefixes = profiles.select("doc_id", "second", "third").join(documents(pairs), "doc_id")
+    pairs = stored(of_both(prefixes, pairs).where(F.arrays_overlap("second_a", "second_b") &
+                                                  F.arrays_overlap("third_a", "third_b")).select("a", "b"), "candidates")
+    found = stored(docs.join(documents(pairs), "doc_id").mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "sets")
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    similar = _enough(shared, F.size("shingles_a"), F.size("shingles_b"), percent)
+    return stored(of_both(found, pairs).where(similar).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -128,8 +131,8 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     Returns one row per row of ``docs`` (``doc_id`` bigint, ``text``): ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, itself
     included. Every link counts, whatever a group's size. Null and blank texts have no
-    shingles and no links. Rows with equal ids are one node; rows without an id have no
-    component. Other columns are not used.
+    shingles and no links. Repeated rows are one document; rows without an id have no links
+    and no component. Other columns are not used.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, n))
@@ -138,13 +141,18 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     profiles = stored(docs.mapInArrow(_prefixes(shared, n, percent), schema), "profiles")
     equal = ["size", "key1", "key2"]
     filled = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    classes = stored(filled.groupBy(*equal).agg(F.min("doc_id").alias("class_id")), "equal-sets")
-    single = filled.join(classes.select(F.col("class_id").alias("doc_id"), *equal), ["doc_id", *equal]) \
-        .dropDuplicates(["doc_id"])
+    classes = stored(filled.groupBy(*equal).agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members")),
+                     "equal-sets")
+    repeated = small_side(classes.where("members > 1").drop("members"))
+    copies = stored(filled.select("doc_id", *equal).join(repeated, equal).where("doc_id <> class_id").select("doc_id"),
+                    "equal-copies")
+    single = filled.join(small_side(copies), "doc_id", "left_anti")
 
     tokens = single.select("doc_id", "size", F.posexplode("first").alias("at", "token"))
-    groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("at", "doc_id", "size")).alias("leader"))
-    tokens = stored(tokens.join(groups.where("n > 1").drop("n"), "token"), "shared-tokens")
+    met = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
+    tokens = stored(tokens.join(met, "token"), "shared-tokens")
+    leaders = tokens.groupBy("token").agg(F.min(F.struct("at", "doc_id", "size")).alias("leader"))
+    tokens = tokens.join(leaders, "token")
 
     def possible(at_a: Column, size_a: Column, at_b: Column, size_b: Column) -> Column:
         # if this is the first token both have, no more than the rest of either can follow
@@ -153,7 +161,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     led = (tokens.where((F.col("doc_id") != leader["doc_id"]) &
                         possible(F.col("at"), F.col("size"), leader["at"], leader["size"]))
            .select(F.col("doc_id").alias("a"), leader["doc_id"].alias("b")).distinct())
-    links = _verified(led, docs, profiles.dropDuplicates(["doc_id"]), n, percent)
+    links = _verified(led, docs, profiles, n, percent)
     joined = stored(components(links), "led-groups")
 
     # what the leaders left apart: in each token's documents, all outside its largest group
@@ -168,11 +176,12 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
                    ((F.col("y.part") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) &
                    possible(F.col("x.at"), F.col("x.size"), F.col("y.at"), F.col("y.size")))
             .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
-    links = links.unionAll(_verified(rest, docs, profiles.dropDuplicates(["doc_id"]), n, percent))
+    links = links.unionAll(_verified(rest, docs, profiles, n, percent))
     of_class = components(links).withColumnRenamed("node", "class_id")
-    members = profiles.select("doc_id", *equal).join(classes, equal, "left").join(small_side(of_class), "class_id", "left")
+    members = (profiles.select("doc_id", *equal).join(repeated, equal, "left")
+               .withColumn("class_id", F.coalesce("class_id", "doc_id")).join(small_side(of_class), "class_id", "left"))
     return members.select("doc_id", F.col("size").alias("n_shingles"),
-                          F.coalesce("component", "class_id", "doc_id").alias("component_id"))
+                          F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class_id")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:

@@ -48,14 +48,14 @@ def near_lines(docs: DataFrame, distinct: DataFrame, min_chars: int) -> DataFram
     that an earlier line resembles within one edit."""
     # the lines' first occurrences, each with its part keys
     lines = text_lines(docs, min_chars).withColumn("id", F.xxhash64("line"))
-    keys = (lines.select("id", F.explode(_without_part(F.col("line"), F.length("line"))).alias("k"))
-            .groupBy("k.rest").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("rest"))
-    shared = small_side(stored(keys, "line-parts"))
-    firsts = distinct.select(F.col("id").alias("_id"), "first")
-    found = (lines.select("id", "doc_id", "at", "line", F.explode(_without_part(F.col("line"), F.length("line"))).alias("k"))
-             .select("id", "doc_id", "at", "line", "k.*").join(shared, "rest"))
-    found = stored(found.join(firsts, (F.col("id") == F.col("_id")) & F.struct("doc_id", "at").eqNullSafe(F.col("first")))
-                   .select("id", "first", "line", "shorter", "part", "rest").distinct(), "line-candidates")
+    parts = stored(lines.select("id", F.explode(_without_part(F.col("line"), F.length("line"))).alias("k"))
+                   .select("id", "k.*"), "line-parts")
+    shared = (parts.groupBy("rest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+              .where("low < high").select("rest"))
+    alike = stored(parts.join(small_side(stored(shared, "shared-parts")), "rest").distinct(), "alike-parts")
+    firsts = stored(distinct.join(alike, "id").select("id", "first", "shorter", "part", "rest"), "alike-lines")
+    found = lines.join(small_side(firsts), "id").where(F.struct("doc_id", "at").eqNullSafe(F.col("first")))
+    found = stored(found.select("id", "first", "line", "shorter", "part", "rest").distinct(), "line-candidates")
     length = F.length("line")
     before, after = _cut(F.col("line"), length - F.col("shorter"), F.col("part"))
     part = F.substr("line", before + 1, length - before - after)

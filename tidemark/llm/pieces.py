@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.words import slices
 
-# Counts remembered per task, for words seen before.
+# Counts remembered per process, for words seen before.
 REMEMBERED_WORDS = 500_000
 
 
@@ -65,6 +66,12 @@ class PieceAutomaton:
                 at = self.link[at]
             self.link[node], self.popped[node] = child, count
 
+    @cached_property
+    def words(self) -> dict[bytes, int]:
+        """Pieces of a word with a blank before it. Counts stay with the automaton, which a
+        process keeps from task to task."""
+        return _Remembered(self)
+
     def count(self, text: bytes) -> int:
         """The number of greedy pieces of ``text``."""
         edges, link, popped = self.edges, self.link, self.popped
@@ -101,7 +108,7 @@ def count_pieces(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(PieceAutomaton(vocabulary))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _Remembered(shared.value)
+        pieces = shared.value.words
         for batch, texts in slices(batches):
             words = [(text or b"").split() for text in texts]
             yield pa.RecordBatch.from_arrays(

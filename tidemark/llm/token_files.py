@@ -14,7 +14,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +31,29 @@ from tidemark.llm.words import slices
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 NULL_ID = -(1 << 63)
+# Words whose ids a process keeps, twice over.
 REMEMBERED_WORDS = 300_000
 FILE_COLUMNS = "part int, file string, n_docs bigint, n_tokens bigint"
 
 
 class _WordIds(dict):
-    """Encoded ids by word, for words that follow ``before``."""
+    """Encoded ids by word, for words that follow ``before``. When full, the words become
+    the older half and those not met again are forgotten with it."""
 
     def __init__(self, tokenizer: Tokenizer, before: str, code: str):
         super().__init__()
         self.tokenizer, self.before, self.code = tokenizer, before, code
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = array(self.code, self.tokenizer.encode(self.before + word, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
+        ids = self.older.get(word)
+        if ids is None:
+            found = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
+            ids = array(self.code, found).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
         return ids
 
 
@@ -72,6 +80,12 @@ class TextEncoder:
         return b"".join([self.first[first], *map(self.later.__getitem__, later), self.end])
 
 
+@lru_cache(maxsize=2)
+def text_encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
+    """This process's encoder, which keeps the words it has met from task to task."""
+    return TextEncoder(tokenizer_json, end_id)
+
+
 def write_file(out, documents: Iterator[tuple[int | None, bytes]]) -> tuple[int, int]:
     """Write documents (id, packed token ids) to the open file; returns how many documents
     and how many bytes of ids."""
@@ -135,7 +149,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
         first = next(rows, None)
         if first is None:
             return
-        encoder = TextEncoder(spec.value, end_id)
+        encoder = text_encoder(spec.value, end_id)
         task = TaskContext.get()
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}.zst"
         files, folder = pyarrow.fs.FileSystem.from_uri(path)

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Texts are hashed in pieces of about this many bytes, which bounds the working memory.
@@ -149,10 +150,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     """The batches cut into runs of rows with about ``max_bytes`` of text each (one row at
     least), together with those rows' texts."""
     for batch in batches:
-        texts = text_bytes(batch.column(batch.schema.get_field_index(column)))
-        start, size = 0, 0
-        for i, text in enumerate(texts):
-            size += len(text or b"")
-            if size >= max_bytes or i == len(texts) - 1:
-                yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-                start, size = i + 1, 0
+        texts = batch.column(batch.schema.get_field_index(column))
+        upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            before = upto[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(upto, before + max_bytes, "right")))
+            yield batch.slice(start, end - start), text_bytes(texts.slice(start, end - start))
+            start = end
