@@ -27,10 +27,10 @@ def test_whole_tables_match_whole_text_encoding(spark, corpus):
 
 def test_texts_cut_at_blanks_encode_alike():
     encoder, whole = TextEncoder(jobs.tokenizer_json(), 2), Tokenizer.from_str(jobs.tokenizer_json())
-    for text in ("", " ", "  ", " a", "a ", "a  b", "a   b c", "a \n b", "a\n b\nc", "x  y", "it's  so's 12 3!! ?",
-                 "<|endoftext|> a <|endoftext|>b", "\t", "é ü  ñ", "a\x1c b", "　 　a b", "a\x85 b \x85c"):
-        ids = np.frombuffer(encoder.encode(text), np.uint16).tolist()
-        assert ids == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
+    texts = ["", " ", "  ", " a", "a ", "a  b", "a   b c", "a \n b", "a\n b\nc", "x\u3000 y", "it's  so's 12 3!! ?", "it's a b a",
+             "<|endoftext|> a <|endoftext|>b", "\t", "é ü  ñ", "é ü ñ", "a\x1c b", "\u3000 \u3000a b", "a\x85 b \x85c", "a \0 b"]
+    for got, text in zip(encoder.encode(texts), texts, strict=True):
+        assert np.frombuffer(got, np.uint16).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
 def test_odd_rows(spark, documents, tmp_path):

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.llm.storage import map_texts
 from tidemark.llm.words import ALPHANUMERIC, hash_words, sequence_hashes, slices
 
 WINDOW_WORDS = 10
@@ -114,7 +115,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
          "items": F.array().cast("array<bigint>"), "n_words": F.lit(0).cast("bigint")})
     blocks = list(passage_blocks(benchmark, window, min_words, block_words)) or [PassageIndex([], window)]
     for index in blocks:
-        rows = rows.mapInArrow(_marker(spark.sparkContext.broadcast(index)), rows.schema)
+        rows = map_texts(rows, _marker(spark.sparkContext.broadcast(index)), rows.schema)
     return rows.select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"), "items")
 
 
@@ -147,7 +148,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             for batch, texts in slices(batches):
                 _, hit = shared.value.search(texts)
                 yield batch.filter(pa.array([i not in hit for i in range(len(texts))], pa.bool_()))
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = map_texts(docs, clean, docs.schema)
     return docs
 
 

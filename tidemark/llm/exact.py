@@ -19,6 +19,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # else every state partition reserves megabytes of disk, however little it holds
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 GROUPS = ("text_sha256 string, keep struct<doc_id: bigint, file_path: string, row_index: bigint>, "
           "group_size bigint")

@@ -13,6 +13,7 @@ different groups are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.storage import small_side, stored
+from tidemark.llm.storage import map_texts, small_side, stored
 from tidemark.llm.words import SPACED, hash_words, mix, sequence_hashes, slices
 
 SHINGLE_WORDS = 5
@@ -29,6 +30,8 @@ SIMILAR_PERCENT = 80
 # most this many, are broadcast. Both only shape the orders: any order gives the same result.
 FREQUENT = 4
 FREQUENT_MAX = 1_000_000
+# N-grams counted together by one task before it passes on those found again.
+SLICE_SHINGLES = 2_000_000
 _SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1B54A32D192ED03)
 
 
@@ -49,12 +52,19 @@ def frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """N-grams in many documents, sorted by hash, with a rank from 1 (rarer) to 63. Counts
     are summed over slices of the corpus, leaving out single finds within a slice."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, max_bytes=8 << 20):
-            found, times = np.unique(np.concatenate(list(shingle_sets(texts, n))), return_counts=True)
-            often = times > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
-                                             names=["shingle", "times"])
-    top = (docs.select("text").mapInArrow(count, "shingle bigint, times bigint")
+        seen: list[np.ndarray] = []
+        for _, texts in chain(slices(batches), [(None, None)]):
+            if texts is not None:
+                seen.append(np.concatenate(list(shingle_sets(texts, n))))
+                if sum(map(len, seen)) < SLICE_SHINGLES:
+                    continue
+            if seen:
+                found, times = np.unique(np.concatenate(seen), return_counts=True)
+                seen = []
+                often = times > 1
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])],
+                                                 names=["shingle", "times"])
+    top = (map_texts(docs.select("text"), count, "shingle bigint, times bigint")
            .groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT)
            .orderBy(F.desc("times"), "shingle").limit(FREQUENT_MAX).toArrow())
     shingle = top.column("shingle").to_numpy().view(np.uint64)
@@ -118,7 +128,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, n: int, pe
     prefixes = profiles.select("doc_id", "second", "third").join(documents(pairs), "doc_id")
     pairs = stored(of_both(prefixes, pairs).where(F.arrays_overlap("second_a", "second_b") &
                                                   F.arrays_overlap("third_a", "third_b")).select("a", "b"), "candidates")
-    found = stored(docs.join(documents(pairs), "doc_id").mapInArrow(sets, "doc_id bigint, shingles array<bigint>"), "sets")
+    found = stored(map_texts(docs.join(documents(pairs), "doc_id"), sets, "doc_id bigint, shingles array<bigint>"), "sets")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     similar = _enough(shared, F.size("shingles_a"), F.size("shingles_b"), percent)
     return stored(of_both(found, pairs).where(similar).select("a", "b"), "links")
@@ -138,7 +148,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, n))
     schema = ("doc_id bigint, size bigint, key1 bigint, key2 bigint, first array<bigint>, second array<int>, "
               "third array<int>")
-    profiles = stored(docs.mapInArrow(_prefixes(shared, n, percent), schema), "profiles")
+    profiles = stored(map_texts(docs, _prefixes(shared, n, percent), schema), "profiles")
     equal = ["size", "key1", "key2"]
     filled = profiles.where("size > 0 AND doc_id IS NOT NULL")
     classes = stored(filled.groupBy(*equal).agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members")),

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.storage import small_side, stored
+from tidemark.llm.storage import map_texts, small_side, stored
 from tidemark.llm.words import slices
 
 # A branch is judged once this many pages of its host have it, and removed below this rating.
@@ -148,8 +148,8 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES,
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else [[]] * 4, (pa.string(), pa.string(), pa.string(), pa.int32()))],
                 names=["host", "branch", "content", "blocks"])
-    found = pages.select(_host().alias("host"), "html").mapInArrow(
-        nodes, "host string, branch string, content string, blocks int")
+    found = map_texts(pages.select(_host().alias("host"), "html"), nodes,
+                      "host string, branch string, content string, blocks int")
     values = found.select("host", "branch", F.explode(F.array(
         F.struct(F.lit("text").alias("of"), F.xxhash64("content").alias("value")),
         F.struct(F.lit("layout").alias("of"), F.col("blocks").cast("bigint").alias("value")))).alias("v")).select("host", "branch", "v.*")
@@ -177,5 +177,5 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float
     removed = small_side(stored(unimportant_branches(pages, min_pages, min_importance), "page-branches"))
     rows = pages.select("page_id", "url", "html", _host().alias("host")).join(removed, "host", "left")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return (rows.select("page_id", "url", "html", "branches")
-            .mapInArrow(text, f"page_id {id_type}, url string, text string").withColumn("n_chars", F.length("text").cast("bigint")))
+    return (map_texts(rows.select("page_id", "url", "html", "branches"), text,
+                      f"page_id {id_type}, url string, text string").withColumn("n_chars", F.length("text").cast("bigint")))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidemark.llm.storage import map_texts
 from tidemark.llm.words import slices
 
 # Counts remembered per process, for words seen before.
@@ -116,4 +117,4 @@ def count_pieces(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
                  pa.array(np.array([sum(map(pieces.__getitem__, w)) for w in words], np.int64))],
                 names=["doc_id", "n_words", "n_pieces"])
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_words bigint, n_pieces bigint")
+    return map_texts(docs.select("doc_id", "text"), count, f"doc_id {id_type}, n_words bigint, n_pieces bigint")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import map_texts, stored
 from tidemark.llm.words import SPACED, hash_words, mix, slices
 
 FEATURE_BITS = 20
@@ -155,7 +155,7 @@ def grade(docs: DataFrame, model: OrdinalModel, select_from: int) -> DataFrame:
                                               pa.array(tails[:, select_from - 1])],
                                              names=["doc_id", "expected_grade", "p_select"])
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, expected_grade double, p_select double")
+    return map_texts(docs.select("doc_id", "text"), score, f"doc_id {id_type}, expected_grade double, p_select double")
 
 
 def select(docs: DataFrame, model: OrdinalModel, select_from: int, min_chance: float = 0.5) -> DataFrame:
@@ -166,4 +166,4 @@ def select(docs: DataFrame, model: OrdinalModel, select_from: int, min_chance: f
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             yield batch.filter(pa.array(shared.value.tails(texts)[:, select_from - 1] >= min_chance))
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,59 +26,65 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import map_texts, stored
 from tidemark.llm.words import slices
 
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 NULL_ID = -(1 << 63)
-# Words whose ids a process keeps, twice over.
-REMEMBERED_WORDS = 300_000
+# With more words than this, a process forgets them all and starts again.
+REMEMBERED_WORDS = 400_000
 FILE_COLUMNS = "part int, file string, n_docs bigint, n_tokens bigint"
 
 
-class _WordIds(dict):
-    """Encoded ids by word, for words that follow ``before``. When full, the words become
-    the older half and those not met again are forgotten with it."""
-
-    def __init__(self, tokenizer: Tokenizer, before: str, code: str):
-        super().__init__()
-        self.tokenizer, self.before, self.code = tokenizer, before, code
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            found = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
-            ids = array(self.code, found).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class TextEncoder:
     """Encodes whole texts with a byte-level tokenizer.
 
-    Its splitting rule always cuts before a single blank between two other characters, so
-    the stretches between such blanks are encoded apart and remembered."""
-    _cut = re.compile(r"(?<=\S) (?=\S)")
-    _run = re.compile(r"\s ")
-    _run_after = re.compile(r" \s")
+    Such a tokenizer cuts every text before a single blank or line break that stands between
+    two other characters, and only the pieces right after such a cut start with that
+    character. So the words between can be encoded apart: words not met before are encoded
+    in one go, and their ids remembered. Texts with wider gaps are encoded as they are."""
+    _gap = re.compile(r"[ \n](?:(?<=\s[ \n])|(?=\s))")
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        code = "H" if self.width == 2 else "I"
-        self.first, self.later = _WordIds(tokenizer, "", code), _WordIds(tokenizer, " ", code)
-        self.end = array(code, [end_id]).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids and the end id, packed."""
-        plain = not (self._run.search(text) or self._run_after.search(text))
-        first, *later = text.split(" ") if plain else self._cut.split(text)
-        return b"".join([self.first[first], *map(self.later.__getitem__, later), self.end])
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        top = max(max(vocabulary.values()), end_id)
+        self.dtype = np.dtype("<u2" if top < 1 << 16 else "<u4")
+        self.starts = {}
+        for character, written in ((" ", "\u0120"), ("\n", "\u010a")):  # as byte-level vocabularies write them
+            self.starts[character] = np.zeros(top + 1, bool)
+            self.starts[character][[i for piece, i in vocabulary.items() if piece.startswith(written)]] = True
+        self.end = np.array([end_id], self.dtype).tobytes()
+        self.known: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str], text: str, first: str) -> None:
+        """Take the ids of ``words`` from those of ``text``, in which each starts with ``first``."""
+        if words:
+            ids = np.frombuffer(self._whole([text])[0], self.dtype)
+            bounds = [*(np.flatnonzero(self.starts[first][ids]) * self.dtype.itemsize).tolist(), ids.nbytes]
+            packed = ids.tobytes()
+            self.known.update(zip(words, map(packed.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text and the end id, packed."""
+        even = [not (t[:1].isspace() or t[-1:].isspace() or self._gap.search(t)) for t in texts]
+        # words after a blank stand without it, words after a line break with it
+        words = [t.replace("\n", " \n").split(" ") if ok else [t] for t, ok in zip(texts, even)]
+        later = [w[1:] for w in words]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        new = set(chain.from_iterable(later)).difference(self.known)
+        lines = [w for w in new if w[0] == "\n"]
+        blanks = list(new.difference(lines))
+        self._learn(lines, "".join(lines), "\n")
+        self._learn(blanks, " " + " ".join(blanks), " ")
+        return [b"".join([first, *map(self.known.__getitem__, rest), self.end])
+                for first, rest in zip(self._whole([w[0] for w in words]), later)]
 
 
 @lru_cache(maxsize=2)
@@ -144,23 +151,25 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((doc_id, (text or b"").decode()) for batch, texts in slices(batches)
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts))
-        first = next(rows, None)
+        parts = slices(batches)
+        first = next(parts, None)
         if first is None:
             return
         encoder = text_encoder(spec.value, end_id)
+        documents = ((doc_id, packed) for batch, texts in chain([first], parts)
+                     for doc_id, packed in zip(batch.column("doc_id").to_pylist(),
+                                               encoder.encode([(text or b"").decode() for text in texts])))
         task = TaskContext.get()
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}.zst"
         files, folder = pyarrow.fs.FileSystem.from_uri(path)
         files.create_dir(folder, recursive=True)
         with files.open_output_stream(f"{folder}/{name}", compression=None) as out:
-            n_docs, size = write_file(out, ((i, encoder.encode(t)) for part in ([first], rows) for i, t in part))
+            n_docs, size = write_file(out, documents)
         yield pa.RecordBatch.from_pydict(
             {"part": pa.array([task.partitionId()], pa.int32()), "file": [name], "n_docs": [n_docs],
-             "n_tokens": [size // encoder.width]})
+             "n_tokens": [size // encoder.dtype.itemsize]})
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return stored(ordered.mapInArrow(write, FILE_COLUMNS), "token-files")
+    return stored(map_texts(ordered, write, FILE_COLUMNS), "token-files")
 
 
 def read_tokens(files: DataFrame, path: str, width: int = 2) -> DataFrame:
