@@ -67,16 +67,25 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
+def _all_features(texts: list[bytes | None], at_once: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """``features`` of many texts, with the working memory of a few."""
+    parts = [features(texts[i:i + at_once]) for i in range(0, len(texts), at_once)]
+    counts = np.concatenate([np.diff(ends, prepend=0) for _, ends in parts])
+    return np.concatenate([found.astype(np.int32) for found, _ in parts]), np.cumsum(counts)
+
+
 def fit(texts: list[bytes | None], grades: np.ndarray, n_grades: int, rounds: int = 300,
         rate: float = 0.1, penalty: float = 3e-5) -> OrdinalModel:
     """Maximum-likelihood weights and thresholds by full-batch Adam with an L1 penalty,
     which keeps words that say nothing about quality at zero."""
-    found, ends = features(texts)
+    found, ends = _all_features(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))
     frequent = np.bincount(found, minlength=1 << FEATURE_BITS) >= MIN_TEXTS
     used = frequent[found]
-    kept, found = np.unique(found[used], return_inverse=True)
-    rows = rows[used]
+    kept, found, rows = np.flatnonzero(frequent), found[used], rows[used]
+    place = np.zeros(1 << FEATURE_BITS, np.int32)
+    place[kept] = np.arange(len(kept))
+    found = place[found]
     # params: one weight per kept feature, the first threshold, then log gaps between thresholds
     params = np.zeros(len(kept) + n_grades - 1)
     above = grades[:, None] >= np.arange(1, n_grades)

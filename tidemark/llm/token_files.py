@@ -33,7 +33,7 @@ IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 NULL_ID = -(1 << 63)
 # With more words than this, a process forgets them all and starts again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 FILE_COLUMNS = "part int, file string, n_docs bigint, n_tokens bigint"
 
 
