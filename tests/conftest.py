@@ -11,7 +11,7 @@ def spark():
     session = build_session("local[4]", "tidemark-tests", shuffle_partitions=8)
     if session.conf.get("spark.checkpoint.dir", None) is None:
         # tests name their own checkpoint folder only when the session names none
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-tests-"))
     yield session
 
 

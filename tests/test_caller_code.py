@@ -66,16 +66,18 @@ def test_partition_map_opens_and_closes_once_per_task(spark, tmp_path):
 
 
 def test_sql_over_views_and_projections(spark):
-    # made-up small orders, as two sets
-    a = spark.createDataFrame([(1, "beer", 3), (1, "diaper", 4), (3, "rubber", 2)], "user BIGINT, product STRING, amount INT")
-    b = spark.createDataFrame([(2, "pen", 3), (2, "rubber", 3), (4, "beer", 1)], "user BIGINT, product STRING, amount INT")
-    out = relational.sql_over_view(spark, {"order_a": a, "order_b": b},
-                                   "SELECT * FROM order_a WHERE amount > 2 UNION ALL SELECT * FROM order_b WHERE amount < 2")
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "beer", 3), (1, "diaper", 4), (4, "beer", 1)]
-    renamed = relational.project_rename(a, {"who": "user", "qty": F.col("amount") * 2})
-    assert renamed.columns == ["who", "qty"]
-    with_null = a.unionByName(spark.createDataFrame([(5, None, 1)], a.schema))
-    assert relational.drop_null_rows(with_null, ["product"]).count() == 3
-    twice = relational.union_all(a, a)
+    # loans of two libraries, invented for the test
+    schema = "reader BIGINT, book STRING, days INT"
+    town = spark.createDataFrame([(61, "atlas", 14), (62, "novel", 7), (63, "novel", 21), (63, "score", 3)], schema)
+    harbour = spark.createDataFrame([(61, "chart", 2), (64, "atlas", 30)], schema)
+    out = relational.sql_over_view(spark, {"town": town, "harbour": harbour},
+                                   "SELECT reader, days FROM town WHERE book = 'novel' UNION ALL "
+                                   "SELECT reader, days FROM harbour WHERE days >= 30")
+    assert sorted(tuple(r) for r in out.collect()) == [(62, 7), (63, 21), (64, 30)]
+    renamed = relational.project_rename(town, {"who": "reader", "weeks": F.col("days") / 7})
+    assert renamed.columns == ["who", "weeks"]
+    with_null = harbour.unionByName(spark.createDataFrame([(65, None, 1)], schema))
+    assert relational.drop_null_rows(with_null, ["book"]).count() == 2
+    twice = relational.union_all(town, town)
     assert relational.dedup_rows(twice.withColumn("seq", F.monotonically_increasing_id()),
-                                 ["user", "product", "amount"]).count() == 3
+                                 ["reader", "book", "days"]).count() == 4

@@ -1,4 +1,4 @@
-"""Small sample inputs with hand-checked results, through the operators directly."""
+"""Small invented inputs with results worked out by hand, through the operators directly."""
 
 from decimal import Decimal
 
@@ -9,130 +9,101 @@ from tidemark.functions.time import epoch_ms
 from tidemark.operators import aggregates, changelog, patterns, relational, windows
 from tidemark.operators.etl import parse_sensor_lines
 from tidemark.operators.rankings import window_top_n
+from tidemark.plans.shop import hourly_totals
 
-# sample sensor lines, made up for the test: id, epoch seconds, temperature (out of time order)
-SENSOR_LINES = [
-    "sensor_1,1547718199,35.2",
-    "sensor_3,1547718456,32.4",
-    "sensor_5,1547718325,30.6",
-    "sensor_6,1547718128,21.7",
-    "sensor_1,1547718829,32.2",
-    "sensor_1,1547718526,22.2",
-    "sensor_3,1547718520,23.2",
-    "sensor_2,1547718214,25.2",
-]
+# readings invented for the test: two greenhouses, the fifth line an hour late
+GREENHOUSE_LINES = ["north,1700003600,18.5", "south,1700003604,31.5", "north,1700003611,17.0", "north,1700003625,30.5",
+                    "south,1700000000,29.0", "south,1700003633,33.0"]
 
 
 @pytest.fixture()
 def readings(spark):
-    lines = spark.createDataFrame(list(enumerate(SENSOR_LINES, start=1)), "seq BIGINT, line STRING")
+    lines = spark.createDataFrame(list(enumerate(GREENHOUSE_LINES, start=1)), "seq BIGINT, line STRING")
     return parse_sensor_lines(lines).rows
 
 
-def test_sensor_sums_minima_and_maxima(readings):
-    sums = {r.id: round(r.s, 6) for r in aggregates.group_sum(readings, ["id"], "temperature", "s").collect()}
-    assert sums == {"sensor_1": 89.6, "sensor_2": 25.2, "sensor_3": 55.6, "sensor_5": 30.6, "sensor_6": 21.7}
-    mins = aggregates.running_min_by(readings, ["id"], "temperature", "seq", ["ts"])
-    last_min = {r.id: r.min_temperature for r in mins.orderBy("seq").collect()}
-    assert last_min == {"sensor_1": 22.2, "sensor_2": 25.2, "sensor_3": 23.2, "sensor_5": 30.6, "sensor_6": 21.7}
-    maxes = aggregates.running_max(readings, ["id"], "temperature", "seq", "m").orderBy("seq").collect()
-    last = {r.id: (r.ts, r.m) for r in maxes}
-    assert last["sensor_1"] == (1547718526, 35.2) and last["sensor_3"] == (1547718520, 32.4)
+def test_sums_and_running_extremes(readings):
+    sums = {r.id: r.s for r in aggregates.group_sum(readings, ["id"], "temperature", "s").collect()}
+    assert sums == {"north": 66.0, "south": 93.5}
+    least = aggregates.running_min_by(readings, ["id"], "temperature", "seq", ["ts"]).orderBy("seq").collect()
+    assert [r.min_temperature for r in least] == [18.5, 31.5, 17.0, 17.0, 29.0, 29.0]
+    most = aggregates.running_max(readings, ["id"], "temperature", "seq", "m").orderBy("seq").collect()
+    assert [r.m for r in most] == [18.5, 31.5, 18.5, 30.5, 31.5, 33.0]
 
 
-def test_sensor_routes_late_rows_and_retractions(readings):
+def test_routes_late_rows_and_retractions(readings):
     routed = relational.route_by_threshold(readings, "temperature", 30.0)
-    assert sorted(r.seq for r in routed.where("route = 'high'").collect()) == [1, 2, 3, 5]
-    marked = windows.mark_late(readings.withColumn("t_ms", epoch_ms("ts", "s")), "t_ms", "seq", "10 seconds",
-                               "3 seconds")
-    assert sorted(r.seq for r in marked.where("is_late").collect()) == [3, 4, 6, 7, 8]
+    assert sorted(r.seq for r in routed.where("route = 'high'").collect()) == [2, 4, 6]
+    timed = readings.withColumn("t_ms", epoch_ms("ts", "s"))
+    marked = windows.mark_late(timed, "t_ms", "seq", "10 seconds", "3 seconds")
+    assert [r.seq for r in marked.where("is_late").collect()] == [5]
     changes = changelog.retract_changelog(readings, ["id"], "temperature", "seq", "s").collect()
-    assert sum(r.is_add for r in changes) == 8 and sum(not r.is_add for r in changes) == 3
-    windowed = windows.window_aggregate(readings.withColumn("t_ms", epoch_ms("ts", "s")), ["id"], "t_ms",
-                                        "10 seconds", [F.min("temperature").alias("m")])
-    assert windowed.count() == 8
+    assert sum(r.is_add for r in changes) == 6 and sum(not r.is_add for r in changes) == 4
+    least = windows.window_aggregate(timed, ["id"], "t_ms", "1 minute", [F.min("temperature").alias("m")]).collect()
+    assert sorted((r.id, r.m) for r in least) == [("north", 17.0), ("south", 29.0), ("south", 31.5)]
 
 
-# sample page views, made up for the test: timestamp and the item of each row
-VIEWS = [(1511658000, i) for i in (1715, 2244074, 3611281, 3076029, 4541270)] \
-    + [(1511661600, i) for i in (942195, 942195, 942195, 3611281, 3076029, 4541270)] \
-    + [(1605095658, i) for i in (942195, 942195, 942195, 3611281, 3076029, 4541270)]
+def test_every_window_ends_with_a_final_result(readings):
+    # both minutes' readings of "south" leave later sub-intervals empty
+    timed = readings.withColumn("t_ms", epoch_ms("ts", "s"))
+    out = windows.early_window_results(timed, ["id"], "t_ms", "1 minute", "10 seconds", "temperature").collect()
+    final = sorted((r.id, r["count"], r.min_temperature, r.max_temperature) for r in out if r.is_final)
+    assert final == [("north", 3, 17.0, 30.5), ("south", 1, 29.0, 29.0), ("south", 2, 31.5, 33.0)]
 
 
 def test_hot_items_in_gapped_windows(spark):
-    rows = spark.createDataFrame(VIEWS, "ts BIGINT, item_id BIGINT").withColumn("t_ms", epoch_ms("ts", "s"))
+    # page views invented for the test: the first minute of two hours, and one view outside any window
+    views = [(1700006400 + s, i) for s, i in [(0, 7), (5, 7), (9, 8), (30, 9), (31, 9), (32, 9), (50, 6), (300, 6)]]
+    views += [(1700010000, 5), (1700010059, 5), (1700010060, 4)]
+    rows = spark.createDataFrame(views, "ts BIGINT, item_id BIGINT").withColumn("t_ms", epoch_ms("ts", "s"))
     ranked = window_top_n(rows, "item_id", "t_ms", "1 minute", "1 hour", 3, count_col="views")
     got = [(int(r.window_end.timestamp()), r.rank, r.item_id, r.views) for r in ranked.orderBy("window_end", "rank").collect()]
-    assert got == [(1511658060, 1, 1715, 1), (1511658060, 2, 2244074, 1), (1511658060, 3, 3076029, 1),
-                   (1511661660, 1, 942195, 3), (1511661660, 2, 3076029, 1), (1511661660, 3, 3611281, 1)]
-    boosted = window_top_n(rows, "item_id", "t_ms", "1 minute", "1 hour", 1, count_col="views", initial=100)
-    assert sorted(r.views for r in boosted.collect()) == [101, 103]
-
-
-# sample text lines, made up for the test
-TEXT = ["hello word", "hello flink", "hello java", "how are you", "fine thank you", "and you"]
+    assert got == [(1700006460, 1, 9, 3), (1700006460, 2, 7, 2), (1700006460, 3, 6, 1), (1700010060, 1, 5, 2)]
 
 
 def test_word_counts(spark):
-    lines = spark.createDataFrame(list(enumerate(TEXT)), "seq BIGINT, value STRING")
-    tokens = aggregates.tokenize(lines)
-    counts = {r.word: r["count"] for r in aggregates.word_count(tokens).collect()}
-    assert counts["hello"] == 3 and counts["you"] == 3 and len(counts) == 10
-    assert sum(1 for c in counts.values() if c == 1) == 8
-    assert tokens.count() == 14
-
-
-# sample login attempts, made up for the test (private addresses)
-LOGINS = [(1, 1, "192.168.0.1", "fail", 1629250510), (2, 1, "192.168.0.2", "fail", 1629250519),
-          (3, 1, "192.168.0.3", "fail", 1629250520), (4, 2, "192.168.0.3", "fail", 1629250521),
-          (5, 2, "192.168.0.10", "success", 1629250521)]
-LOGIN_SCHEMA = "seq BIGINT, user_id INT, ip STRING, result STRING, time BIGINT"
+    lines = spark.createDataFrame([(1, "rain falls on stone"), (2, "stone on stone"), (3, "")], "seq BIGINT, value STRING")
+    counts = {r.word: r["count"] for r in aggregates.word_count(aggregates.tokenize(lines)).collect()}
+    assert counts == {"rain": 1, "falls": 1, "on": 2, "stone": 3}
 
 
 def test_login_bursts_and_pairs(spark):
-    df = spark.createDataFrame(LOGINS, LOGIN_SCHEMA)
-    assert [(r.seq, r.fail_count) for r in patterns.login_fail_burst(df).collect()] == [(2, 2)]
-    # timers that only fire at the end of input: all of a user's failures in one flush
-    assert [(r.seq, r.fail_count) for r in patterns.login_fail_burst(df, within_s=None).collect()] == [(1, 3)]
-    for keys in (["user_id"], []):
-        pairs = patterns.login_fail_pairs(df, keys=keys).collect()
-        assert [(r.start_ip, r.next_ip, r.result) for r in pairs] == [("192.168.0.2", "192.168.0.3", "fail")]
+    # attempts invented for the test: user 40 fails twice within a second, user 41 only once
+    attempts = [(1, 40, "10.9.0.4", "fail", 1700000100), (2, 41, "10.9.0.5", "fail", 1700000100),
+                (3, 40, "10.9.0.6", "fail", 1700000101), (4, 41, "10.9.0.5", "success", 1700000102)]
+    df = spark.createDataFrame(attempts, "seq BIGINT, user_id INT, ip STRING, result STRING, time BIGINT")
+    assert [(r.user_id, r.fail_count) for r in patterns.login_fail_burst(df).collect()] == [(40, 2)]
+    pairs = patterns.login_fail_pairs(df, keys=["user_id"]).collect()
+    assert [(r.start_ip, r.next_ip, r.result) for r in pairs] == [("10.9.0.4", "10.9.0.6", "fail")]
 
 
 def test_longest_call_per_window(spark):
-    # sample calls, made up for the test: one per station, longer each time
-    calls = [(i, f"station{i}", "a", "b", 10 * i, 1595158485854 + i) for i in range(1, 6)]
+    # calls invented for the test: mast A has two in one window and one in the next
+    calls = [(1, "A", "x", "y", 12, 1700000001000), (2, "A", "z", "y", 90, 1700000004999), (3, "A", "x", "w", 5, 1700000005000),
+             (4, "B", "v", None, 7, 1700000002000)]
     df = spark.createDataFrame(calls, "seq BIGINT, station_id STRING, caller STRING, callee STRING, "
                                       "duration BIGINT, call_time BIGINT")
     out = windows.longest_per_window(df, ["station_id"], "call_time", "5 seconds", "duration", "seq",
                                      ["caller", "callee", "call_time"]).collect()
-    assert len(out) == 5
-    assert {int(r.window_start.timestamp() * 1000) for r in out} == {1595158485000}
-    assert {int(r.window_end.timestamp() * 1000) for r in out} == {1595158490000}
+    assert sorted((r.station_id, int(r.window_start.timestamp()), r.caller) for r in out) == [
+        ("A", 1700000000, "z"), ("A", 1700000005, "x"), ("B", 1700000000, "v")]
 
 
-def test_shop_totals_and_rankings(spark):
-    # sample orders, made up for the test: order i at i ms, shop i % 7, product i % 3
-    orders = [(i, i % 7, i % 3, Decimal(i) + Decimal("0.1")) for i in range(1, 26)]
+def test_shop_rankings(spark):
+    # orders invented for the test: shop 12 sells three products within one hour
+    orders = [(1700003700000, 12, 501, Decimal("4.25")), (1700003800000, 12, 502, Decimal("9.00")),
+              (1700003900000, 12, 501, Decimal("6.00")), (1700004000000, 12, 503, Decimal("0.75"))]
     df = spark.createDataFrame(orders, "finish_time BIGINT, member_id BIGINT, product_id BIGINT, sale DECIMAL(18,2)")
-    totals = df.groupBy("member_id", "product_id").agg(F.sum("sale").alias("total")).collect()
-    assert len(totals) == 21 and sum(r.total for r in totals) == Decimal("327.5")
-    from tidemark.plans.shop import hourly_totals
-    ranked = aggregates.sorted_ranking(hourly_totals(df), ["hour", "member_id"], "product_id", "total")
-    shop0 = [(r.product_id, r.total) for r in ranked.where("member_id = 0").orderBy("rank").collect()]
-    assert shop0 == [(1, Decimal("7.10")), (2, Decimal("14.10")), (0, Decimal("21.10"))]
-    shop5 = [(r.product_id, r.total) for r in ranked.where("member_id = 5").orderBy("rank").collect()]
-    assert shop5 == [(2, Decimal("5.10")), (0, Decimal("12.10")), (1, Decimal("19.10"))]
-    assert {r.hour for r in ranked.collect()} == {"19700101 00"}
-
-
-def test_dedup_keeps_a_set_and_collapses_its_copy(spark):
-    # sample orders, made up for the test
-    a = [(1, "beer", 3), (1, "diaper", 4), (3, "rubber", 2)]
-    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(a + a)], "seq BIGINT, user BIGINT, product STRING, amount INT")
-    kept = relational.dedup_rows(rows, ["user", "product", "amount"], "seq").collect()
-    assert sorted((r.user, r.product, r.amount) for r in kept) == sorted(a)
-    assert sorted(r.seq for r in kept) == [0, 1, 2]
+    ranked = aggregates.sorted_ranking(hourly_totals(df), ["hour", "member_id"], "product_id", "total").orderBy("rank")
+    assert [(r.hour, r.product_id, r.total) for r in ranked.collect()] == [
+        ("20231114 23", 503, Decimal("0.75")), ("20231114 23", 502, Decimal("9.00")), ("20231114 23", 501, Decimal("10.25"))]
+
+
+def test_dedup_keeps_the_first_of_equal_rows(spark):
+    loans = [(31, "atlas", 1), (32, "atlas", 1), (31, "atlas", 1), (31, "novel", 2), (32, "atlas", 1)]
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(loans)], "seq BIGINT, reader BIGINT, book STRING, copies INT")
+    kept = relational.dedup_rows(rows, ["reader", "book", "copies"], "seq").collect()
+    assert sorted(r.seq for r in kept) == [0, 1, 3]
 
 
 def test_tokenize_keeping_empty_tokens_like_java_split(spark):

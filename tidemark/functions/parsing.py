@@ -11,8 +11,8 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Whole numbers and decimal numbers as they may appear in text records.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Largest epoch-seconds value a sensor line may carry; longer numbers are milliseconds.
 MAX_EPOCH_SECONDS = 9_999_999_999
 

@@ -142,8 +142,12 @@ def early_window_results(rows: DataFrame, keys: Sequence[str], t_ms: Column | st
         F.col("window_start_ms") + (F.floor((t - F.col("window_start_ms")) / every_ms) + 1) * every_ms,
         F.col("window_end_ms")))
     part = [*keys, "window_start_ms", "window_end_ms"]
-    per_step = staged.groupBy(*part, "_as_of").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+    # a row counts at the end of its sub-interval, and sees to it that the window's end has a result
+    steps = F.array(F.struct(F.col("_as_of"), F.lit(1).alias("_one"), F.col(value).alias("_value")),
+                    F.struct(F.col("window_end_ms").alias("_as_of"), F.lit(0).alias("_one"),
+                             F.lit(None).cast(rows.schema[value].dataType).alias("_value")))
+    per_step = staged.select(*part, F.explode(steps).alias("_s")).groupBy(*part, F.col("_s._as_of").alias("_as_of")).agg(
+        F.sum("_s._one").alias("_n"), F.min("_s._value").alias("_min"), F.max("_s._value").alias("_max"))
     w = Window.partitionBy(*part).orderBy("_as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = per_step.select(*part, ms_to_timestamp("_as_of").alias("as_of"),
                           F.sum("_n").over(w).alias("count"), F.min("_min").over(w).alias("min_" + value),

@@ -48,19 +48,30 @@ def parse_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The sensor lines as a table with declared columns ``id, times, temperature``."""
-    return parse_sensor_lines(read_table(spark, root, "sensor_lines"), times_as_text=True).rows \
+    """The sensor lines as a table with declared columns ``id, times, temperature``; the
+    malformed lines are set aside in the other partition of what is written."""
+    parsed = parse_sensor_lines(read_table(spark, root, "sensor_lines"), times_as_text=True)
+    return write_parsed(parsed, f"{new_work_dir(spark, 'sensor_table')}/lines").rows \
         .select("seq", "id", "times", "temperature")
 
 
+def _delivered(rows: DataFrame, name: str, output: str) -> DataFrame:
+    """Write ``rows`` once with a folder per value of column ``output``, so each output can
+    be read alone, and return them read back."""
+    path = f"{new_work_dir(rows.sparkSession, name)}/outputs"
+    rows.write.partitionBy(output).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def group_sum(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.group_sum(readings(spark, root), ["id"], "temperature", "sum_temperature")
 
 
 def route_by_threshold(spark: SparkSession, root: str) -> DataFrame:
-    """Readings tagged ``high`` (above 30.0) or ``low``; the side outputs are
-    ``relational.split_routes(result, ['high', 'low'])``."""
-    return relational.route_by_threshold(readings(spark, root), "temperature", HIGH_THRESHOLD)
+    """Readings tagged ``high`` (above 30.0) or ``low`` and written to an output each; the
+    main output is both."""
+    return _delivered(relational.route_by_threshold(readings(spark, root), "temperature", HIGH_THRESHOLD),
+                      "routes", "route")
 
 
 def route_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -114,9 +125,10 @@ def tumbling_min(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Readings flagged late: their window had closed (end at or below the watermark
-    of 3 s disorder) when they arrived. The side output is ``is_late = true``."""
+    of 3 s disorder) when they arrived. Late readings are written to an output of their own."""
     marked = windows.mark_late(_t_ms(readings(spark, root)), "t_ms", "seq", WINDOW, DISORDER)
-    return marked.select("seq", "id", "ts", F.timestamp_millis("window_end_ms").alias("window_end"), "is_late")
+    marked = marked.select("seq", "id", "ts", F.timestamp_millis("window_end_ms").alias("window_end"), "is_late")
+    return _delivered(marked, "late_readings", "is_late")
 
 
 def allowed_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +321,7 @@ EARLY_WINDOW_RESULTS_SQL = _with_readings("""
   SELECT id, ts - ts % 60 AS ws, least(ts - ts % 60 + ((ts % 60) // 10 + 1) * 10, ts - ts % 60 + 60) AS step,
          temperature
   FROM readings
-), steps AS (SELECT DISTINCT id, ws, step FROM s)
+), steps AS (SELECT id, ws, step FROM s UNION SELECT id, ws, ws + 60 FROM s)
 SELECT p.id, make_timestamp(p.ws * 1000000) AS window_start, make_timestamp((p.ws + 60) * 1000000) AS window_end,
        make_timestamp(p.step * 1000000) AS as_of, count(*) AS count, min(s.temperature) AS min_temperature,
        max(s.temperature) AS max_temperature, p.step = p.ws + 60 AS is_final

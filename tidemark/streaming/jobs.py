@@ -178,10 +178,16 @@ def topic_csv_stream(records: DataFrame, out: str, checkpoint: str) -> None:
 
 def topic_json_stream(records: DataFrame, out: str, checkpoint: str) -> None:
     """JSON envelopes of a topic as text header fields ``seq, app_id, send_time,
-    serial_number``; null and malformed values give no row."""
+    serial_number``; null and malformed values are set aside in ``<out>_malformed``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        parsed = parse_json_envelopes(batch, with_payload=False, send_time_as_text=True)
+        write_batch(parsed.rows, out, batch_id)
+        write_batch(parsed.malformed, f"{out}_malformed", batch_id)
+        batch.unpersist()
+
     msgs = as_strings(records).select(F.col("offset").alias("seq"), "value")
-    rows = parse_json_envelopes(msgs, with_payload=False, send_time_as_text=True).rows
-    run_to_end(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    run_to_end(msgs.writeStream.foreachBatch(sink), checkpoint)
 
 
 def topic_sum_upsert_stream(records: DataFrame, url: str, table: str, checkpoint: str,
