@@ -14,7 +14,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -48,6 +48,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.model._resize_cache(0)  # its own memory of words; here each comes but once
         vocabulary = self.tokenizer.get_vocab()
         top = max(max(vocabulary.values()), end_id)
         self.dtype = np.dtype("<u2" if top < 1 << 16 else "<u4")
@@ -87,10 +88,16 @@ class TextEncoder:
                 for first, rest in zip(self._whole([w[0] for w in words]), later)]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
-    """This process's encoder, which keeps the words it has met from task to task."""
-    return TextEncoder(tokenizer_json, end_id)
+class SharedEncoder:
+    """What is broadcast: each process builds its own encoder when first asked, and keeps it
+    with the words it has met until the job is over."""
+
+    def __init__(self, tokenizer_json: str, end_id: int):
+        self.tokenizer_json, self.end_id = tokenizer_json, end_id
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self.tokenizer_json, self.end_id)
 
 
 def write_file(out, documents: Iterator[tuple[int | None, bytes]]) -> tuple[int, int]:
@@ -148,14 +155,14 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
     task writes a file with a name of its own, and only files of finished tasks are listed,
     so a repeated task does no harm. Null texts count as empty; documents with equal ids
     are all written, ordered by text."""
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer_json, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = slices(batches)
         first = next(parts, None)
         if first is None:
             return
-        encoder = text_encoder(spec.value, end_id)
+        encoder = shared.value.encoder
         documents = ((doc_id, packed) for batch, texts in chain([first], parts)
                      for doc_id, packed in zip(batch.column("doc_id").to_pylist(),
                                                encoder.encode([(text or b"").decode() for text in texts])))

@@ -70,7 +70,7 @@ class _Powers:
     @classmethod
     def reach(cls, n: int) -> None:
         if len(cls.up) < n:
-            size = max(n, 2 * PIECE_BYTES)
+            size = max(n, PIECE_BYTES * 5 // 4)
             for name, factor in (("up", _FACTOR), ("down", pow(_FACTOR, -1, 1 << 64))):
                 steps = np.full(size, factor, np.uint64)
                 steps[0] = 1
