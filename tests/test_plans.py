@@ -4,8 +4,6 @@ aggregation and partial top-n before shuffles, bounded global top-k."""
 import contextlib
 import io
 
-from pyspark.sql import functions as F
-
 from tidemark.operators import scan
 from tidemark.plans import behavior, messages, sensors
 
@@ -39,14 +37,9 @@ def test_dedup_aggregates_partially_before_the_shuffle(spark, root):
     assert "partial_min" in plan_of(behavior.dedup_rows(spark, root))
 
 
-def test_split_scan_windows_by_key_and_range(spark, root, monkeypatch):
-    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_RANGE", 200)
-    rows = sensors.readings(spark, root)
-    plan = scan.range_plan(rows, ["id"], "seq")
-    assert plan.split and plan.hot_count > 0
-    staged = scan._tag_ranges(rows, plan).withColumn("__value", F.col("temperature"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("id", "__range").orderBy("seq")
-    text = plan_of(staged.withColumn("m", F.max("__value").over(w)))
-    assert "hashpartitioning(id" in text and "__range" in text
+def test_split_scan_windows_by_key_and_range(spark, root):
+    rows, ranges = scan.cut(sensors.readings(spark, root), ["id"], "seq", rows_per_range=200)
+    assert ranges > 1
+    text = plan_of(scan.prefix_aggregate(rows, "temperature", "max", "seq", "m", keys=["id"], ranges=ranges))
+    assert "hashpartitioning(id" in text and scan.RANGE in text
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

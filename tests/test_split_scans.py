@@ -5,8 +5,9 @@ must still equal their reference SQL."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators import scan
+from tidemark.operators import aggregates, patterns, scan
 from tidemark.plans import behavior, logins, messages, sensors, shop, text
 from tests.oracle import assert_same, duck, rows_of
 
@@ -40,3 +41,37 @@ def small_ranges(request, monkeypatch):
 def test_split_form_matches_sql(spark, small_ranges, name, job, sql, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(rows_of(job(spark, root)), duck(root, sql))
+
+
+def test_one_far_off_time_does_not_undo_the_cut(spark):
+    rows = spark.range(3000).select(F.lit("a").alias("id"), F.when(F.col("id") == 7, 10**12).otherwise(F.col("id")).alias("t"))
+    cut, ranges = scan.cut(rows, ["id"], "t", rows_per_range=100)
+    sizes = [r["count"] for r in cut.groupBy(scan.RANGE).count().collect()]
+    assert ranges == 30 and sum(sizes) == 3000 and max(sizes) <= 200
+
+
+def test_sums_are_the_same_cut_or_not(spark, monkeypatch):
+    # tenths, whose binary sums depend on the order of addition, with tiny, huge and missing values between
+    value = F.when(F.col("id") % 97 == 0, None).when(F.col("id") == 50, 1e-20).when(F.col("id") == 1900, 1e30) \
+             .otherwise((F.col("id") * 7919 % 1000) / 10)
+    rows = spark.range(2000).select(F.when(F.col("id") % 5 > 0, "a").alias("k"), F.col("id").alias("seq"), value.alias("v"))
+    whole = aggregates.running_sum(rows, ["k"], "v", "seq", "s").select("seq", "s").collect()
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_RANGE", 90)
+    split = aggregates.running_sum(rows, ["k"], "v", "seq", "s").select("seq", "s").collect()
+    assert dict(whole) == dict(split) and dict(whole)[1] == 91.9
+
+
+def test_a_chain_of_scans_writes_its_input_once(spark, monkeypatch):
+    rows = spark.range(1000).select(F.lit(1).alias("k"), F.col("id").alias("seq"), F.lit(1).alias("v"))
+    written, checkpoint = [], type(rows).checkpoint
+
+    def recorded(self, eager=True):
+        out = checkpoint(self, eager)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(rows), "checkpoint", recorded)
+    monkeypatch.setattr(scan, "DEFAULT_ROWS_PER_RANGE", 100)
+    totals = patterns.expiring_totals(rows, ["k"], "v", "seq", "seq", ttl=10)
+    assert totals.agg(F.max("total")).first()[0] == 1000
+    assert written[0] == 1000 and len(written) > 3 and max(written[1:]) < 10

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.scan import prefix_aggregate, previous_row, range_plan
+from tidemark.operators.scan import RANGE, cut, prefix_aggregate, previous_row
 
 # Change-event envelope: row images are kept as JSON text and typed per table later.
 CHANGE_EVENT_SCHEMA = (
@@ -26,7 +26,7 @@ def retract_changelog(rows: DataFrame, keys: Sequence[str], value: str, order: s
                       out_col: str) -> DataFrame:
     """A running sum per key as a change stream: a key's first row adds its sum; every
     later row retracts the previous sum, then adds the new one (``is_add``)."""
-    ranges = range_plan(rows, keys, order)
+    rows, ranges = cut(rows, keys, order)
     summed = prefix_aggregate(rows, value, "sum", order, out_col, keys=keys, inclusive=True, ranges=ranges)
     staged = previous_row(summed, [out_col], order, "_prev", keys=keys, ranges=ranges)
     add = F.struct(F.lit(True).alias("is_add"), F.col(out_col).alias("v"))
@@ -44,8 +44,8 @@ def top_n_entries(rows: DataFrame, keys: Sequence[str], score: str, order: str,
     iff its score beats the n-th largest score seen before it. The k-th largest of a
     prefix is the running maximum of min(score, (k-1)-th largest before that row), so
     n chained prefix maxima give it without holding any key's rows together."""
+    rows, ranges = cut(rows, keys, order)
     staged = rows.withColumn("_s0", F.col(score))
-    ranges = range_plan(rows, keys, order)
     previous = None
     for k in range(1, n + 1):
         # _before_k: k-th largest score among rows strictly before this one
@@ -58,7 +58,7 @@ def top_n_entries(rows: DataFrame, keys: Sequence[str], score: str, order: str,
         previous = f"_before{k}"
     enters = F.col(previous).isNull() | (F.col(score) > F.col(previous))
     helper = [c for c in staged.columns if c.startswith("_before") or c.startswith("_term") or c == "_s0"]
-    return staged.where(enters).drop(*helper)
+    return staged.where(enters).drop(*helper, RANGE)
 
 
 def parse_change_events(events: DataFrame, value_col: str = "value", keep: Sequence[str] = ("seq",)) -> DataFrame:

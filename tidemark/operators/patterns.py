@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.time import duration_ms
-from tidemark.operators.scan import (RangePlan, bounded_lookback, prefix_aggregate, previous_row, range_plan,
-                                     row_index)
+from tidemark.operators.scan import RANGE, bounded_lookback, cut, prefix_aggregate, previous_row, row_index
 
 
 def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time", order: str = "seq",
                      is_fail: Column | None = None, within_s: int | None = 2, min_count: int = 2,
-                     carry: Sequence[str] = ("ip",), bucket: int | None = None) -> DataFrame:
+                     carry: Sequence[str] = ("ip",)) -> DataFrame:
     """Alerts by the timer rule: each failure at time t sets a timer at t + within, and
     each timer, firing in time order, flushes the user's buffered failures with time at
     most the timer's; a flush of ``min_count`` or more emits one alert describing the
@@ -30,13 +29,14 @@ def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time",
     a range frame of ``within`` seconds. Flushes are then a grouped aggregate. With
     ``within_s=None`` every timer fires at the end of input: one flush per user."""
     is_fail = F.col("result") == "fail" if is_fail is None else is_fail
-    fails = logins.where(is_fail)
+    first = F.min(F.struct(F.col(t), F.col(order), *[F.col(c) for c in carry])).alias("_first")
+    # failures of one user at one time always flush together
+    fails = logins.where(is_fail).groupBy(user, t).agg(F.count(F.lit(1)).alias("_n"), first)
     if within_s is None:
         flushed = fails.withColumn("_flush", F.lit(0))
     else:
-        flushed = bounded_lookback(fails, [user], t, within_s, F.min, "_flush", bucket=bucket)
-    first = F.min(F.struct(F.col(t), F.col(order), *[F.col(c) for c in carry])).alias("_first")
-    groups = flushed.groupBy(user, "_flush").agg(F.count(F.lit(1)).alias("fail_count"), first)
+        flushed = bounded_lookback(fails, [user], t, within_s, F.min, "_flush")
+    groups = flushed.groupBy(user, "_flush").agg(F.sum("_n").alias("fail_count"), F.min("_first").alias("_first"))
     return groups.where(F.col("fail_count") >= min_count).select(
         user, F.col(f"_first.{order}").alias(order), *[F.col(f"_first.{c}").alias(c) for c in carry],
         F.col(f"_first.{t}").alias(t), "fail_count")
@@ -44,13 +44,15 @@ def login_fail_burst(logins: DataFrame, user: str = "user_id", t: str = "time",
 
 def login_fail_pairs(logins: DataFrame, keys: Sequence[str] = ("user_id",), t: str = "time",
                      order: str = "seq", is_fail: Column | None = None, within_s: int = 2,
-                     ranges: RangePlan | None = None) -> DataFrame:
+                     ranges: int | None = None) -> DataFrame:
     """A failure immediately followed (in time, then ``order``) by another failure less
     than ``within_s`` later. Matches do not overlap: in a run of rows that each pair with
     their predecessor, the 1st, 3rd, 5th ... close a pair. User and result come from the
-    second row; ``keys=[]`` pairs rows across users."""
+    second row; ``keys=[]`` pairs rows across users. ``ranges=1`` says that no key is too
+    large for one task, which saves counting."""
     is_fail = F.col("result") == "fail" if is_fail is None else is_fail
-    ranges = range_plan(logins, keys, t) if ranges is None else ranges
+    if ranges is None:
+        logins, ranges = cut(logins, keys, [t, order])
     staged = logins.withColumn("_fail", F.coalesce(is_fail, F.lit(False)))
     staged = previous_row(staged, ["_fail", t, order, "ip"], [t, order], "_prev", keys=keys, ranges=ranges)
     staged = row_index(staged, [t, order], "_i", keys=keys, ranges=ranges)
@@ -82,7 +84,7 @@ def expiring_totals(rows: DataFrame, keys: Sequence[str], value: str, clock: str
     ``value`` over the segment so far, nulls adding nothing (0 when the segment has no
     value yet)."""
     ttl_units = duration_ms(ttl) // clock_unit_ms
-    ranges = range_plan(rows, keys, order)
+    rows, ranges = cut(rows, keys, order)
     zero = F.lit(0).cast(rows.schema[value].dataType)
     staged = previous_row(rows, [clock], order, "_prev", keys=keys, ranges=ranges)
     starts = F.col("_prev").isNull() | ((F.col(clock) - F.col(f"_prev.{clock}")) >= ttl_units)
@@ -94,7 +96,7 @@ def expiring_totals(rows: DataFrame, keys: Sequence[str], value: str, clock: str
     staged = staged.withColumn("_start", F.when(starts, F.struct(F.col(order).alias("o"), F.col("_sum_before").alias("s"))))
     staged = prefix_aggregate(staged, "_start", "max", order, "_base", keys=keys, inclusive=True, ranges=ranges)
     total = F.col("_sum_before") + F.col("_v") - F.col("_base.s")
-    return staged.withColumn(out_col, total).drop("_prev", "_v", "_sum_before", "_start", "_base")
+    return staged.withColumn(out_col, total).drop("_prev", "_v", "_sum_before", "_start", "_base", RANGE)
 
 
 def out_of_order(rows: DataFrame, t: Column | str, order: str, out_col: str = "out_of_order") -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.time import duration_ms, ms_to_timestamp, window_start_ms
-from tidemark.operators.scan import RangePlan, prefix_aggregate, previous_row, range_plan, row_index
+from tidemark.operators.scan import cut, prefix_aggregate, previous_row, row_index
 
 
 def assign_windows(rows: DataFrame, t_ms: Column | str, size: int | str, slide: int | str | None = None,
@@ -68,18 +68,17 @@ def longest_per_window(rows: DataFrame, keys: Sequence[str], t_ms: Column | str,
 
 
 def session_windows(rows: DataFrame, keys: Sequence[str], ts: str, gap: int, aggs: Sequence[Column],
-                    order: str = "seq", ranges: RangePlan | None = None) -> DataFrame:
+                    order: str = "seq") -> DataFrame:
     """Sessions per key: maximal runs of rows, in ``ts`` order, where each row is at most
     ``gap`` (in ``ts`` units) after the previous one; equal times share a session.
     ``session_start`` is the first time and ``session_end`` the last time plus the gap,
     both as given in ``ts``.
 
     A row starts a session when its previous row is more than ``gap`` earlier; a row's
-    session is the latest start at or before it. Both are prefix scans split into time
+    session is the latest start at or before it. Both are prefix scans split into
     ranges, so a very active key does not gather in one task; the sessions themselves
     are then a partial aggregate."""
-    if ranges is None:
-        ranges = range_plan(rows, keys, ts)
+    rows, ranges = cut(rows, keys, [ts, order])
     staged = previous_row(rows, [ts], [ts, order], "_prev", keys=keys, ranges=ranges)
     starts = F.col("_prev").isNull() | ((F.col(ts) - F.col(f"_prev.{ts}")) > F.lit(gap))
     staged = staged.withColumn("_start", F.when(starts, F.col(ts)))

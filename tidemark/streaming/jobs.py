@@ -25,7 +25,6 @@ from tidemark.functions.time import duration_ms, utc_hour_text
 from tidemark.operators import aggregates, patterns
 from tidemark.operators.changelog import table_changelog
 from tidemark.operators.etl import parse_access_log, parse_json_envelopes, parse_sensor_lines
-from tidemark.operators.scan import no_split
 from tidemark.plans.cdc import DB, ROW_SCHEMA, TABLE, mirror_mutations
 from tidemark.sinks import jdbc, wide
 from tidemark.sources.topics import as_strings
@@ -227,13 +226,13 @@ def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s:
     def sink(closed: DataFrame, batch_id: int) -> None:
         rows = closed.select("user_id", "session_start", F.inline("rows"))
         bursts = patterns.login_fail_burst(rows.withColumnRenamed("user_id", "uid").withColumn(
-            "user_key", F.struct("uid", "session_start")), user="user_key", within_s=within_s, bucket=0)
+            "user_key", F.struct("uid", "session_start")), user="user_key", within_s=within_s)
         bursts = bursts.select(F.lit("burst").alias("kind"), F.col("user_key.uid").alias("user_id"),
                                F.col("seq").alias("first_seq"), F.lit(None).cast("bigint").alias("second_seq"),
                                "ip", "time", "fail_count")
         # a session is short, so one plain window per session suffices
         pairs = patterns.login_fail_pairs(rows, keys=["user_id", "session_start"], within_s=within_s,
-                                          ranges=no_split(["user_id", "session_start"], "time"))
+                                          ranges=1)
         pairs = pairs.select(F.lit("pair").alias("kind"), "user_id", F.col("start_seq").alias("first_seq"),
                              F.col("next_seq").alias("second_seq"), F.col("start_ip").alias("ip"),
                              F.lit(None).cast("bigint").alias("time"), F.lit(2).cast("bigint").alias("fail_count"))
