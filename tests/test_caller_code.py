@@ -1,11 +1,15 @@
 """Caller code on Spark: incremental window aggregates (Spark and Python forms), window
 functions over a window's rows, partition maps with set-up and tear-down, SQL over views."""
 
+import hmac
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import relational, udx
-from tidemark.plans import access
+from tidemark.plans import access, caller
+from tidemark.sources.tables import read_table
 from tests.oracle import assert_same, rows_of
 
 
@@ -81,3 +85,33 @@ def test_sql_over_views_and_projections(spark):
     twice = relational.union_all(town, town)
     assert relational.dedup_rows(twice.withColumn("seq", F.monotonically_increasing_id()),
                                  ["reader", "book", "days"]).count() == 4
+
+
+def test_hidden_callers_have_one_token_per_number(spark, odd_root):
+    calls = {r.seq: r for r in read_table(spark, odd_root, "call_logs").collect()}
+    hidden = caller.hidden_callers(spark, odd_root, "another key").collect()
+    assert len(hidden) == read_table(spark, odd_root, "call_logs").count()
+    for row in hidden:
+        call = calls[row.seq]
+        for number, token in [(call.caller, row.caller_token), (call.callee, row.callee_token)]:
+            assert token == (None if number is None else hmac.digest(b"another key", number.encode(), "sha256").hex())
+        assert (row.station_id, row.duration, row.call_time) == (call.station_id, call.duration, call.call_time)
+
+
+def test_rows_are_mapped_between_set_up_and_tear_down(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    def note(text):
+        with open(log, "a") as out:
+            out.write(text + "\n")
+
+    def invert(_, row):
+        return {"inverse": 1 / row["id"]}
+
+    rows = spark.range(-2, 3, numPartitions=1)
+    out = udx.map_rows(rows, lambda: note("open"), invert, lambda _: note("close"), "inverse DOUBLE")
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        out.collect()
+    assert open(log).read().split() == ["open", "close"]
+    assert [r.inverse for r in udx.map_rows(rows.where("id > 0"), lambda: None, invert, lambda _: None,
+                                            "inverse DOUBLE").collect()] == [1.0, 0.5]

@@ -9,6 +9,7 @@ CASES = [
     ("word_count", text.word_count, text.WORD_COUNT_SQL),
     ("running_word_count", text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
     ("cdc_table_changelog", cdc.cdc_table_changelog, cdc.CDC_TABLE_CHANGELOG_SQL),
+    ("cdc_row_history", cdc.cdc_row_history, cdc.CDC_ROW_HISTORY_SQL),
     ("cdc_database_feed", cdc.cdc_database_feed, cdc.CDC_DATABASE_FEED_SQL),
     ("change_json_sink", cdc.change_json_sink, cdc.CHANGE_JSON_SINK_SQL),
     ("wide_column_upsert", cdc.wide_column_upsert, cdc.WIDE_COLUMN_UPSERT_SQL),

@@ -1,6 +1,6 @@
 import pytest
 
-from tidemark.plans import access, behavior, calls, logins, messages, shop
+from tidemark.plans import access, behavior, caller, calls, logins, messages, shop
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -23,6 +23,11 @@ CASES = [
     ("shop_running_sales", shop.shop_running_sales, shop.SHOP_RUNNING_SALES_SQL),
     ("hourly_shop_ranking", shop.hourly_shop_ranking, shop.HOURLY_SHOP_RANKING_SQL),
     ("expiring_totals", shop.expiring_totals, shop.EXPIRING_TOTALS_SQL),
+    ("item_funnel", behavior.item_funnel, behavior.ITEM_FUNNEL_SQL),
+    ("station_peak_load", calls.station_peak_load, calls.STATION_PEAK_LOAD_SQL),
+    ("url_status_report", access.url_status_report, access.URL_STATUS_REPORT_SQL),
+    ("item_interest", caller.item_interest, caller.ITEM_INTEREST_SQL),
+    ("unusual_readings", caller.unusual_readings, caller.UNUSUAL_READINGS_SQL),
     ("top_n_per_key", messages.top_n_per_key, messages.TOP_N_PER_KEY_SQL),
     ("global_top_k", messages.global_top_k, messages.GLOBAL_TOP_K_SQL),
     ("order_by", messages.order_by, messages.ORDER_BY_SQL),

@@ -82,6 +82,14 @@ def access_log_line(line: Column | str) -> Column:
                     elapsed.alias("elapsed_ms"), F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
+def response_status(line: Column | str) -> Column:
+    """The response status of an access log line: the first token after the last double
+    quote when it is three digits, else null."""
+    line = F.col(line) if isinstance(line, str) else line
+    digits = F.regexp_extract(F.substring_index(line, '"', -1), r"^ *([0-9]{3})(?: |\z)", 1)
+    return F.nullif(digits, F.lit("")).cast("int")
+
+
 # Payload of an application message: nine text fields.
 MESSAGE_PAYLOAD_FIELDS = (
     "user_guid", "user_type", "user_company_id", "user_org_id", "user_school_id",

@@ -69,7 +69,7 @@ def parse_change_events(events: DataFrame, value_col: str = "value", keep: Seque
     return parsed.where(F.col("_e.op").isNotNull()).select(
         *keep, F.col("_e.source.db").alias("db"), F.col("_e.source.table").alias("table_name"),
         F.col("_e.op").alias("op"), F.col("_e.before").alias("before"), F.col("_e.after").alias("after"),
-        F.col("_e.ts_ms").alias("ts_ms"))
+        F.col("_e.ts_ms").alias("ts_ms"), F.col("_e.source.ts_ms").alias("source_ts_ms"))
 
 
 def database_feed(events: DataFrame, databases: Sequence[str]) -> DataFrame:
@@ -99,6 +99,23 @@ def table_changelog(events: DataFrame, db: str, table: str, row_schema: StructTy
                            F.col("_k.kind").alias("kind"), F.col("_k.img.*"))
 
 
+def row_history(events: DataFrame, db: str, table: str, row_schema: StructType | str, key: str) -> DataFrame:
+    """Every version of one table's rows, with the time span in which it was valid: the
+    after-images of reads, creates and updates, each from its change's time in the
+    database until that of the next change of its ``key`` (null for the current version).
+    Repeated deliveries of an event count once, at the first."""
+    once = events.groupBy("value").agg(F.min("seq").alias("seq"))
+    changes = parse_change_events(once).where((F.col("db") == db) & (F.col("table_name") == table))
+    image = F.from_json(F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")), row_schema)
+    typed = changes.select("seq", "op", "source_ts_ms", image.alias("_image")).select(
+        "seq", "op", "source_ts_ms", "_image.*", (-F.col("seq")).alias("_back"))
+    # the next change is the previous one in backward order
+    followed = previous_row(typed, ["source_ts_ms"], "_back", "_next", keys=[key])
+    return followed.where(F.col("op").isin("r", "c", "u")).select(
+        *[c for c in typed.columns if c not in ("op", "source_ts_ms", "_back")],
+        F.timestamp_millis("source_ts_ms").alias("valid_from"), F.timestamp_millis("_next.source_ts_ms").alias("valid_to"))
+
+
 def change_messages(changelog: DataFrame, key: str, image: Sequence[str]) -> DataFrame:
     """JSON change messages: additions become INSERT and retractions DELETE messages,
     ``{"data": [image], "type": ...}``, keyed by the row's ``key`` so one key's

@@ -16,7 +16,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.operators.windows import assign_windows, window_bounds_as_timestamps
 
@@ -127,3 +130,20 @@ def partition_map(rows: DataFrame, open_fn: Callable[[], Any], fn: Callable[[Any
             close_fn(resource)
 
     return rows.mapInPandas(run, schema)
+
+
+def map_rows(rows: DataFrame, open_fn: Callable[[], Any], row_fn: Callable[[Any, dict[str, Any]], Mapping[str, Any]],
+             close_fn: Callable[[Any], None], schema: str) -> DataFrame:
+    """Map single rows, given and returned as dicts, with a resource opened once per task
+    and always closed. Fields that ``schema`` (a DDL string) does not name are dropped."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        resource = open_fn()
+        try:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([row_fn(resource, row) for row in batch.to_pylist()], arrow_schema)
+        finally:
+            close_fn(resource)
+
+    return rows.mapInArrow(run, schema)

@@ -6,8 +6,9 @@ requests with ts in [300k + 5, 300k + 305) seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tidemark.functions.parsing import response_status
 from tidemark.functions.time import duration_ms, utc_date
 from tidemark.operators import udx
 from tidemark.operators.etl import parse_access_log, write_parsed
@@ -68,6 +69,14 @@ def url_latency_by_window(spark: SparkSession, root: str) -> DataFrame:
     return out.select("url", "window_start", "window_end", "requests", "avg_elapsed_ms", "max_elapsed_ms")
 
 
+def url_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per URL and response status, with their share of the URL's requests."""
+    rows = parse_access_log(read_table(spark, root, "access_lines"), keep=("seq", "line")).rows
+    counts = rows.select("url", response_status("line").alias("status")).groupBy("url", "status").agg(
+        F.count(F.lit(1)).alias("requests"))
+    return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("url")))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 REQUESTS_SQL = r"""
@@ -128,3 +137,14 @@ WITH r AS ({REQUESTS_SQL})
 SELECT url, CAST(make_timestamp(epoch_ms(ts) * 1000 + CAST(28800000000 AS BIGINT)) AS DATE) AS day, count(*) AS requests
 FROM r GROUP BY 1, 2
 """
+
+URL_STATUS_REPORT_SQL = rf"""
+WITH r AS ({REQUESTS_SQL}), s AS (
+  SELECT url, list_filter(string_split(string_split(line, '"')[-1], ' '), lambda x: x <> '')[1] AS token
+  FROM r JOIN access_lines USING (seq)
+), c AS (
+  SELECT url, CASE WHEN regexp_full_match(token, '[0-9][0-9][0-9]') THEN CAST(token AS INTEGER) END AS status,
+         count(*) AS requests
+  FROM s GROUP BY 1, 2)
+SELECT *, requests / sum(requests) OVER (PARTITION BY url) AS share FROM c
+"""

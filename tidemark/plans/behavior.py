@@ -46,6 +46,22 @@ def hot_categories(spark: SparkSession, root: str) -> DataFrame:
     return _rank(views, "category_id").select("window_end", "rank", "category_id", "views")
 
 
+def item_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per item, the users who viewed it, those who later put it in the cart and those who
+    then bought it. Each step keeps its first time per user and item."""
+    pair = ["user_id", "item_id"]
+    steps = read_table(spark, root, "user_behavior").where(F.col("behavior").isin("pv", "cart", "buy")) \
+        .select(*pair, "behavior", "ts").distinct()
+    reached = steps.where(F.col("behavior") == VIEW).groupBy(*pair).agg(F.min("ts").alias("viewed"))
+    for behavior, before, step in [("cart", "viewed", "carted"), ("buy", "carted", "bought")]:
+        times = steps.where(F.col("behavior") == behavior).select(*pair, "ts")
+        first = times.join(reached.select(*pair, before), pair).where(F.col("ts") >= F.col(before)) \
+                     .groupBy(*pair).agg(F.min("ts").alias(step))
+        reached = reached.join(first, pair, "left")
+    return reached.groupBy("item_id").agg(F.count("viewed").alias("viewers"), F.count("carted").alias("carters"),
+                                          F.count("bought").alias("buyers"))
+
+
 def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per group of repeated behaviour records: the first arrival."""
     return relational.dedup_rows(read_table(spark, root, "user_behavior"), EVENT_COLUMNS, "seq")
@@ -100,3 +116,14 @@ SELECT seq, make_timestamp(ts * 1000000) AS event_time, make_timestamp((wm - 1)
 FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
       FROM user_behavior)
 """
+
+ITEM_FUNNEL_SQL = """
+WITH p AS (
+  SELECT user_id, item_id, list(ts) FILTER (behavior = 'pv') AS v, list(ts) FILTER (behavior = 'cart') AS c,
+         list(ts) FILTER (behavior = 'buy') AS b
+  FROM user_behavior GROUP BY 1, 2
+), q AS (SELECT *, list_min(list_filter(c, lambda x: x >= list_min(v))) AS carted FROM p WHERE v IS NOT NULL)
+SELECT item_id, count(*) AS viewers, count(carted) AS carters,
+       count(*) FILTER (list_max(b) >= carted) AS buyers
+FROM q GROUP BY item_id
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.functions.time import utc_date
-from tidemark.operators import windows
+from tidemark.functions.time import ms_to_timestamp, utc_date
+from tidemark.operators import aggregates, windows
 from tidemark.sources.tables import read_table
 
 WINDOW = "5 seconds"
@@ -37,6 +37,28 @@ def station_daily_calls(spark: SparkSession, root: str) -> DataFrame:
         F.max("_answered").alias("longest"))
 
 
+def station_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC day on which a call begins: the largest number of calls in
+    progress at once, and when it was first reached.
+
+    Each call adds one at its start and takes one away at its end; their running sum per
+    station is the load. A day's midnight takes part with no change of its own, so that
+    calls carried over from the day before count."""
+    answered = calls(spark, root).where((F.col("duration") > 0) & F.col("call_time").isNotNull()).drop("seq").distinct()
+    day_ms = F.lit(86_400_000)
+    midnight = F.floor(F.col("call_time") / day_ms) * day_ms
+    changes = F.array(*[F.struct(t.alias("t"), F.lit(change).cast("bigint").alias("change"), F.lit(begins).alias("begins"))
+                        for t, change, begins in [(F.col("call_time"), 1, True), (midnight, 0, False),
+                                                  (F.col("call_time") + F.col("duration") * 1000, -1, False)]])
+    instants = answered.select("station_id", F.inline(changes)).groupBy("station_id", "t").agg(
+        F.sum("change").alias("change"), F.max("begins").alias("begins"))
+    load = aggregates.running_sum(instants, ["station_id"], "change", "t", "calls")
+    peak = F.max(F.struct("calls", (-F.col("t")).alias("earliest")))
+    return (load.groupBy("station_id", utc_date("t").alias("day")).agg(peak.alias("peak"), F.max("begins").alias("begins"))
+            .where("begins").select("station_id", "day", F.col("peak.calls").alias("peak_calls"),
+                                    ms_to_timestamp(-F.col("peak.earliest")).alias("peak_at")))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 LONGEST_CALL_SQL = """
@@ -54,3 +76,20 @@ SELECT station_id, CAST(make_timestamp(call_time * 1000) AS DATE) AS day, count(
   max(duration) FILTER (WHERE duration > 0) AS longest
 FROM call_logs GROUP BY 1, 2
 """
+
+STATION_PEAK_LOAD_SQL = """
+WITH c AS (
+  SELECT DISTINCT station_id, caller, callee, duration, call_time, call_time + duration * 1000 AS until,
+         call_time // 86400000 AS day
+  FROM call_logs WHERE duration > 0 AND call_time IS NOT NULL
+), t AS (
+  SELECT station_id, day, call_time AS instant FROM c UNION SELECT station_id, day, day * 86400000 FROM c
+), n AS (
+  SELECT t.station_id, t.day, t.instant, count(c.call_time) AS calls
+  FROM t LEFT JOIN c ON c.station_id IS NOT DISTINCT FROM t.station_id AND c.call_time <= t.instant AND c.until > t.instant
+  GROUP BY ALL
+)
+SELECT station_id, DATE '1970-01-01' + CAST(day AS INTEGER) AS day, max(calls) AS peak_calls,
+       make_timestamp(arg_min(instant, (-calls, instant)) * 1000) AS peak_at
+FROM n GROUP BY station_id, day
+"""

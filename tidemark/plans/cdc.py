@@ -37,6 +37,11 @@ def cdc_table_changelog(spark: SparkSession, root: str) -> DataFrame:
     return sensor_changelog(events(spark, root)).select("seq", "kind", *IMAGE)
 
 
+def cdc_row_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every row of the sensor table and when it was valid."""
+    return changelog.row_history(events(spark, root), DB, TABLE, ROW_SCHEMA, "id")
+
+
 def cdc_database_feed(spark: SparkSession, root: str) -> DataFrame:
     return changelog.database_feed(events(spark, root), DATABASES)
 
@@ -160,3 +165,16 @@ SELECT 'topic' AS target, count(*) AS records FROM ({_MESSAGES_SQL})
 UNION ALL
 SELECT 'mirror', count(*) FROM ({WIDE_COLUMN_UPSERT_SQL})
 """
+
+CDC_ROW_HISTORY_SQL = """
+WITH e AS (SELECT min(seq) AS seq, value FROM binlog_events WHERE value IS NOT NULL GROUP BY value),
+j AS (SELECT seq, value::JSON AS v FROM e WHERE json_valid(value)),
+c AS (
+  SELECT seq, v->>'$.op' AS op, CAST(v->>'$.source.ts_ms' AS BIGINT) AS changed,
+         CASE WHEN v->>'$.op' = 'd' THEN v->'$.before' ELSE v->'$.after' END AS image
+  FROM j WHERE v->>'$.source.db' = 'plant' AND v->>'$.source.table' = 'sensor_temp'
+), n AS (SELECT *, lead(changed) OVER (PARTITION BY image->>'$.id' ORDER BY seq) AS until FROM c)
+SELECT seq, image->>'$.id' AS id, image->>'$.times' AS times, CAST(image->>'$.temp' AS DOUBLE) AS temp,
+       make_timestamp(changed * 1000) AS valid_from, make_timestamp(until * 1000) AS valid_to
+FROM n WHERE op IN ('r', 'c', 'u')
+"""
