@@ -54,7 +54,9 @@ def parse_sensor_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
 
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> Parsed:
     """Access log lines to requests ``ip, ts, method, url, elapsed_ms``."""
-    staged = lines.withColumn("_p", access_log_line(F.col(line_col)))
+    # Spark copies a column's expression into a filter on it, and so would parse twice,
+    # unless the expression reads the partition id
+    staged = lines.withColumn("_p", F.when(F.spark_partition_id() >= 0, access_log_line(F.col(line_col))))
     return _split(staged, "_p", list(keep), ["ip", "ts", "method", "url", "elapsed_ms"], line_col)
 
 

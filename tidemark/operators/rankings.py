@@ -8,9 +8,11 @@ item that holds a tenth of all rows is collapsed by the partial count long befor
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.functions.time import ms_to_timestamp
+from tidemark.functions.time import duration_ms, ms_to_timestamp, window_start_ms
 from tidemark.operators.windows import assign_windows
 
 
@@ -19,9 +21,17 @@ def window_top_n(rows: DataFrame, key: str, t_ms: Column | str, size: int | str,
                  initial: int = 0) -> DataFrame:
     """Count rows per ``key`` and window and keep the ``n`` keys with most rows per
     window (all when ``n`` is None), ties by the smaller key. Returns
-    ``window_end, rank, key, count_col``; ``initial`` is added to every count."""
+    ``window_end, rank, key, count_col``; ``initial`` is added to every count.
+
+    Overlapping windows are made of panes as long as the slide (or the largest length that
+    divides both); rows are counted per pane, and only the counts are copied to windows."""
+    count = F.count(F.lit(1))
+    if slide is not None and duration_ms(slide) < duration_ms(size):
+        pane = window_start_ms(F.col(t_ms) if isinstance(t_ms, str) else t_ms,
+                               math.gcd(duration_ms(size), duration_ms(slide)), duration_ms(offset))
+        rows, t_ms, count = rows.groupBy(key, pane.alias("_pane")).agg(count.alias("_rows")), "_pane", F.sum("_rows")
     windowed = assign_windows(rows, t_ms, size, slide, offset)
-    counts = windowed.groupBy("window_end_ms", key).agg((F.count(F.lit(1)) + F.lit(initial)).alias(count_col))
+    counts = windowed.groupBy("window_end_ms", key).agg((count + F.lit(initial)).alias(count_col))
     w = Window.partitionBy("window_end_ms").orderBy(F.col(count_col).desc(), F.col(key).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     if n is not None:
