@@ -52,3 +52,21 @@ def test_hash_keeps_last_value_per_field(spark, tmp_path):
     kv.write_hash(fields, store)
     got = {r.field: r.value for r in kv.read_hash(spark, store).collect()}
     assert got == {"a": "-3.0", "b": "27.1"}
+
+
+def test_upsert_statements_suit_the_database():
+    from tidemark.sinks.jdbc import upsert_statement
+    assert upsert_statement("jdbc:mysql://db/plant", "latest", "new", ["id"], ["temp", "at"]) == (
+        "INSERT INTO latest (`id`, `temp`, `at`) SELECT `id`, `temp`, `at` FROM new "
+        "ON DUPLICATE KEY UPDATE `temp` = VALUES(`temp`), `at` = VALUES(`at`)")
+    assert upsert_statement("jdbc:postgresql://db/plant", "latest", "new", ["id"], ["temp"]) == (
+        'MERGE INTO latest t USING new s ON t."id" = s."id" WHEN MATCHED THEN UPDATE SET "temp" = s."temp" '
+        'WHEN NOT MATCHED THEN INSERT ("id", "temp") VALUES (s."id", s."temp")')
+
+
+def test_an_upsert_leaves_no_staging_table(spark, root):
+    from tidemark.sources.jdbc import jdbc_query_scan
+    url = databases.embedded_database_url(f"left_{uuid.uuid4().hex[:8]}")
+    databases.sensor_latest_upsert(spark, root, url)
+    tables = jdbc_query_scan(spark, url, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").collect()
+    assert [t.TABLENAME.lower() for t in tables] == [databases.SENSOR_TEMP_TABLE]

@@ -190,16 +190,18 @@ def topic_json_stream(records: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def topic_sum_upsert_stream(records: DataFrame, url: str, table: str, checkpoint: str,
-                            properties: Mapping[str, str] | None = None) -> None:
+                            properties: Mapping[str, str] | None = None,
+                            column_types: str = "id VARCHAR(512), times VARCHAR(256)") -> None:
     """Sum temperature per (id, times) from a topic of sensor CSV records and keep the
-    sums current in a database table keyed by (id, times)."""
+    sums current in a database table keyed by (id, times), whose text types the caller may
+    give as ``column_types``."""
     lines = as_strings(records).select(F.col("offset").alias("seq"), F.col("value").alias("line"))
     rows = parse_sensor_lines(lines, times_as_text=True).rows
     sums = rows.groupBy("id", "times").agg(F.sum("temperature").alias("temp"))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         jdbc.jdbc_upsert(changed, url, table, ["id", "times"], ["temp"], properties=properties,
-                         column_types="id VARCHAR(256), times VARCHAR(64)")
+                         column_types=column_types, staging=f"{table}_staging")
 
     run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
