@@ -352,6 +352,7 @@ def allowed_lateness_stream(lines: DataFrame, out: str, checkpoint: str, disorde
     run_to_end(mins.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), checkpoint)
 
 
+LATE_GROUPS = 1024
 LATE_SCHEMA = "seq BIGINT, id STRING, ts BIGINT, window_end TIMESTAMP, is_late BOOLEAN"
 
 
@@ -361,7 +362,7 @@ def _tag_late(size_ms: int):
         watermark = state.getCurrentWatermarkMs()
         for rows in batches:
             end_ms = (rows["ts"] * 1000 // size_ms) * size_ms + size_ms
-            yield pd.DataFrame({"seq": rows["seq"], "id": key[0], "ts": rows["ts"],
+            yield pd.DataFrame({"seq": rows["seq"], "id": rows["id"], "ts": rows["ts"],
                                 "window_end": pd.to_datetime(end_ms, unit="ms", utc=True),
                                 "is_late": end_ms <= watermark})
 
@@ -376,7 +377,8 @@ def late_rows_stream(lines: DataFrame, out: str, late_out: str, checkpoint: str,
     Readings pass through a stateless keyed step that reads the current watermark, so
     late rows reach it instead of being dropped as an aggregate would drop them."""
     readings = readings_stream(lines).withWatermark("event_time", disorder)
-    tagged = readings.groupBy("id").applyInPandasWithState(
+    # groups only spread the work, so that a busy sensor's readings go to many tasks
+    tagged = readings.withColumn("group", F.pmod(F.hash("seq"), F.lit(LATE_GROUPS))).groupBy("group").applyInPandasWithState(
         _tag_late(duration_ms(size)), LATE_SCHEMA, "unused INT", "append", GroupStateTimeout.NoTimeout)
 
     def sink(rows: DataFrame, batch_id: int) -> None:
