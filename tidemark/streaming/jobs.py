@@ -1,10 +1,12 @@
 """Stream forms of the jobs.
 
 Each function takes a streaming DataFrame of raw records (a table replayed in arrival
-order, a topic, or a folder of arriving files), output and checkpoint folders, and runs
-the job until the source holds nothing more (``availableNow``); run it again with the
-same checkpoint to resume. Watermarks follow the largest event time seen so far minus
-the allowed disorder; rows for windows the watermark has passed are dropped.
+order, a topic, or a folder of arriving files), output and checkpoint folders. It runs
+until the source holds nothing more or, given an interval ``every`` such as
+``"10 seconds"``, keeps taking in new records until the caller stops the query that it
+returns. A job started again with the same checkpoint resumes where it stopped.
+Watermarks follow the largest event time seen so far minus the allowed disorder; rows
+for windows the watermark has passed are dropped.
 
 Rankings of closed windows are computed per micro-batch in ``foreachBatch``: append
 mode hands over each window's counts exactly once, when it closes, so ranking them
@@ -13,11 +15,12 @@ there needs no state and no gathering of a window's keys into one streaming grou
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions.parsing import sensor_line
@@ -28,7 +31,8 @@ from tidemark.operators.etl import parse_access_log, parse_json_envelopes, parse
 from tidemark.plans.cdc import DB, ROW_SCHEMA, TABLE, mirror_mutations
 from tidemark.sinks import jdbc, wide
 from tidemark.sources.topics import as_strings
-from tidemark.streaming.runner import run_to_end, upsert_sink, write_batch
+from tidemark.streaming.runner import (SNAPSHOT_EVERY, group_replacement_sink, read_upserts, run, upsert_sink,
+                                       write_batch)
 
 
 def _rank_closed_windows(path: str, key: str, count_col: str, n: int):
@@ -39,8 +43,8 @@ def _rank_closed_windows(path: str, key: str, count_col: str, n: int):
     return sink
 
 
-def hot_items_stream(behaviour: DataFrame, out: str, checkpoint: str, disorder: str = "1 second",
-                     n: int = 3) -> None:
+def hot_items_stream(behaviour: DataFrame, out: str, checkpoint: str, disorder: str = "1 second", n: int = 3,
+                     every: str | None = None) -> StreamingQuery:
     """Top ``n`` items per window of 1 minute every hour, emitted when the watermark
     passes a window's end. Every behaviour record advances the watermark; only page
     views in a window's minute are counted."""
@@ -52,19 +56,20 @@ def hot_items_stream(behaviour: DataFrame, out: str, checkpoint: str, disorder:
     counts = (stamped.where(in_window).groupBy(F.window("event_time", "1 minute").alias("w"), "item_id")
               .agg(F.count(F.lit(1)).alias("views"))
               .select(F.col("w.end").alias("window_end"), "item_id", "views"))
-    run_to_end(counts.writeStream.outputMode("append").foreachBatch(_rank_closed_windows(out, "item_id", "views", n)),
-               checkpoint)
+    return run(counts.writeStream.outputMode("append").foreachBatch(_rank_closed_windows(out, "item_id", "views", n)),
+               checkpoint, every)
 
 
-def hot_urls_stream(lines: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds", n: int = 10) -> None:
+def hot_urls_stream(lines: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds", n: int = 10,
+                    every: str | None = None) -> StreamingQuery:
     """Top ``n`` URLs per 5-minute window offset by 5 s, from raw access log lines;
     unparsable lines are dropped."""
     requests = parse_access_log(lines).rows.withWatermark("ts", disorder)
     counts = (requests.groupBy(F.window("ts", "5 minutes", "5 minutes", "5 seconds").alias("w"), "url")
               .agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("w.end").alias("window_end"), "url", "requests"))
-    run_to_end(counts.writeStream.outputMode("append").foreachBatch(_rank_closed_windows(out, "url", "requests", n)),
-               checkpoint)
+    return run(counts.writeStream.outputMode("append").foreachBatch(_rank_closed_windows(out, "url", "requests", n)),
+               checkpoint, every)
 
 
 def readings_stream(lines: DataFrame) -> DataFrame:
@@ -72,16 +77,18 @@ def readings_stream(lines: DataFrame) -> DataFrame:
     return parse_sensor_lines(lines).rows.withColumn("event_time", F.timestamp_seconds("ts"))
 
 
-def tumbling_min_stream(lines: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds") -> None:
+def tumbling_min_stream(lines: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds",
+                        every: str | None = None) -> StreamingQuery:
     mins = (readings_stream(lines).withWatermark("event_time", disorder)
             .groupBy("id", F.window("event_time", "10 seconds").alias("w"))
             .agg(F.min("temperature").alias("min_temperature"))
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "min_temperature"))
-    run_to_end(mins.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return run(mins.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
-def longest_call_stream(calls: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds") -> None:
+def longest_call_stream(calls: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds",
+                        every: str | None = None) -> StreamingQuery:
     """The longest answered call per station and 5-second window, ties by first arrival."""
     stamped = calls.withColumn("event_time", F.timestamp_millis("call_time")).withWatermark("event_time", disorder)
     best = (stamped.where(F.col("duration") > 0)
@@ -90,77 +97,80 @@ def longest_call_stream(calls: DataFrame, out: str, checkpoint: str, disorder: s
                  .alias("b"))
             .select("station_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     (-F.col("b.neg_seq")).alias("seq"), "b.caller", "b.callee", "b.duration", "b.call_time"))
-    run_to_end(best.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return run(best.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
-# Stored running totals; ``hour`` is the partition column of the totals table.
-TOTALS_SCHEMA = "member_id BIGINT, product_id BIGINT, total DECIMAL(28,2), batch BIGINT, hour STRING"
+TOTAL_KEY = ["hour", "member_id", "product_id"]
+RANKING_GROUP = ["hour", "member_id"]
 
 
-def shop_ranking_stream(orders: DataFrame, totals_out: str, ranking_out: str, checkpoint: str) -> None:
+def shop_ranking_stream(orders: DataFrame, totals_out: str, ranking_out: str, checkpoint: str,
+                        every: str | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep each shop's hourly product ranking current. Totals per (hour, shop,
     product) are running state (no watermark: late orders update their own hour);
-    each batch appends its changed totals to a table partitioned by hour, then re-ranks
-    only the (hour, shop) groups it changed, reading just those hours' partitions."""
-    hour = utc_hour_text("finish_time")
-    totals = (orders.where(F.col("sale").isNotNull()).withColumn("hour", hour)
-              .groupBy("hour", "member_id", "product_id").agg(F.sum("sale").cast("decimal(28,2)").alias("total")))
+    each batch upserts its changed totals, then re-ranks only the (hour, shop) groups it
+    changed. Both tables are written anew every ``snapshot_every`` batches."""
+    totals = (orders.where(F.col("sale").isNotNull()).withColumn("hour", utc_hour_text("finish_time"))
+              .groupBy(*TOTAL_KEY).agg(F.sum("sale").cast("decimal(28,2)").alias("total")))
+    keep_totals = upsert_sink(totals_out, TOTAL_KEY, snapshot_every)
+    keep_ranking = group_replacement_sink(ranking_out, RANKING_GROUP, snapshot_every)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
-        # a retried batch appends identical rows again, which the latest-per-key read ignores
-        changed.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append") \
-               .partitionBy("hour").parquet(totals_out)
-        hours = [r[0] for r in changed.select("hour").distinct().collect()]
-        if hours:
-            spark = changed.sparkSession
-            stored = spark.read.schema(TOTALS_SCHEMA).parquet(totals_out).where(F.col("hour").isin(hours))
-            last = stored.groupBy("hour", "member_id", "product_id").agg(
-                F.max(F.struct("batch", "total")).alias("_l"))
-            current = last.select("hour", "member_id", "product_id", F.col("_l.total").alias("total"))
-            groups = changed.select("hour", "member_id").distinct()
-            affected = current.join(groups, on=["hour", "member_id"], how="left_semi")
-            ranked = aggregates.sorted_ranking(affected, ["hour", "member_id"], "product_id", "total")
-            write_batch(ranked.select("hour", "member_id", "rank", "product_id", "total"), ranking_out, batch_id)
+        keep_totals(changed, batch_id)
+        # the range of changed hours lets the scan skip the others' files
+        first, last = changed.agg(F.min("hour"), F.max("hour")).first()
+        if first is not None:
+            current = read_upserts(changed.sparkSession, totals_out, changed.schema, TOTAL_KEY)
+            affected = (current.where(F.col("hour").between(first, last))
+                        .join(changed.select(*RANKING_GROUP).distinct(), RANKING_GROUP, "left_semi"))
+            ranked = aggregates.sorted_ranking(affected, RANKING_GROUP, "product_id", "total")
+            keep_ranking(ranked.select("hour", "member_id", "rank", "product_id", "total"), batch_id)
         changed.unpersist()
 
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
-def behavior_dedup_stream(behaviour: DataFrame, out: str, checkpoint: str, horizon: str = "1 hour") -> None:
+BEHAVIOUR_KEY = ["user_id", "item_id", "category_id", "behavior", "ts"]
+
+
+def behavior_dedup_stream(behaviour: DataFrame, out: str, checkpoint: str, horizon: str = "1 hour",
+                          every: str | None = None) -> StreamingQuery:
     """Drop repeated behaviour records, remembering each record until the watermark
-    (largest ts minus ``horizon``) passes its time."""
-    cols = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    (largest ts minus ``horizon``) passes its time. Of repeats the smallest ``seq`` stays,
+    whichever task reads it first; the output is a table keyed by ``BEHAVIOUR_KEY``."""
     stamped = behaviour.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", horizon)
-    kept = stamped.dropDuplicates([*cols, "event_time"]).select("seq", *cols)
-    run_to_end(kept.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    firsts = stamped.groupBy(*BEHAVIOUR_KEY, "event_time").agg(F.min("seq").alias("seq")).select("seq", *BEHAVIOUR_KEY)
+    return run(firsts.writeStream.outputMode("update").foreachBatch(upsert_sink(out, BEHAVIOUR_KEY)), checkpoint, every)
 
 
-def word_count_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+def word_count_stream(lines: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep each word's count current in a keyed table (changed counts per batch)."""
     counts = aggregates.word_count(aggregates.tokenize(lines))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), checkpoint)
+    return run(counts.writeStream.outputMode("update").foreachBatch(upsert_sink(out, ["word"])), checkpoint, every)
 
 
-def line_ingest_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+def line_ingest_stream(lines: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append every arriving line to a line table."""
-    run_to_end(lines.select("value").writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    rows = lines.select("value")
+    return run(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
-def text_row_stream(lines: DataFrame, out: str, checkpoint: str, template: str = "%s,%d,%s") -> None:
+def text_row_stream(lines: DataFrame, out: str, checkpoint: str, template: str = "%s,%d,%s",
+                    every: str | None = None) -> StreamingQuery:
     """Write each reading's text form (``id,ts,temperature``) as lines of text files."""
     text = F.format_string(template, F.col("id"), F.col("ts"), F.col("temperature").cast("string"))
     rows = parse_sensor_lines(lines).rows.select(text.alias("value"))
-    run_to_end(rows.writeStream.outputMode("append").format("text").option("path", out), checkpoint)
+    return run(rows.writeStream.outputMode("append").format("text").option("path", out), checkpoint, every)
 
 
-def topic_strings_stream(records: DataFrame, out: str, checkpoint: str) -> None:
+def topic_strings_stream(records: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """A topic's records as text ``seq, msg_key, value``."""
     rows = as_strings(records).select(F.col("offset").alias("seq"), "msg_key", "value")
-    run_to_end(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return run(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
-def topic_csv_stream(records: DataFrame, out: str, checkpoint: str) -> None:
+def topic_csv_stream(records: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Sensor CSV records of a topic as ``seq, id, times, temperature``; malformed
     records are set aside in ``<out>_malformed``."""
     lines = as_strings(records).select(F.col("offset").alias("seq"), F.col("value").alias("line"))
@@ -172,10 +182,10 @@ def topic_csv_stream(records: DataFrame, out: str, checkpoint: str) -> None:
         write_batch(batch.where("NOT _p.valid").select("seq", "line"), f"{out}_malformed", batch_id)
         batch.unpersist()
 
-    run_to_end(staged.writeStream.foreachBatch(sink), checkpoint)
+    return run(staged.writeStream.foreachBatch(sink), checkpoint, every)
 
 
-def topic_json_stream(records: DataFrame, out: str, checkpoint: str) -> None:
+def topic_json_stream(records: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """JSON envelopes of a topic as text header fields ``seq, app_id, send_time,
     serial_number``; null and malformed values are set aside in ``<out>_malformed``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -186,12 +196,13 @@ def topic_json_stream(records: DataFrame, out: str, checkpoint: str) -> None:
         batch.unpersist()
 
     msgs = as_strings(records).select(F.col("offset").alias("seq"), "value")
-    run_to_end(msgs.writeStream.foreachBatch(sink), checkpoint)
+    return run(msgs.writeStream.foreachBatch(sink), checkpoint, every)
 
 
 def topic_sum_upsert_stream(records: DataFrame, url: str, table: str, checkpoint: str,
                             properties: Mapping[str, str] | None = None,
-                            column_types: str = "id VARCHAR(512), times VARCHAR(256)") -> None:
+                            column_types: str = "id VARCHAR(512), times VARCHAR(256)",
+                            every: str | None = None) -> StreamingQuery:
     """Sum temperature per (id, times) from a topic of sensor CSV records and keep the
     sums current in a database table keyed by (id, times), whose text types the caller may
     give as ``column_types``."""
@@ -203,19 +214,19 @@ def topic_sum_upsert_stream(records: DataFrame, url: str, table: str, checkpoint
         jdbc.jdbc_upsert(changed, url, table, ["id", "times"], ["temp"], properties=properties,
                          column_types=column_types, staging=f"{table}_staging")
 
-    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return run(sums.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
-def cdc_mirror_stream(events: DataFrame, mirror: str, checkpoint: str) -> None:
+def cdc_mirror_stream(events: DataFrame, mirror: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Apply each batch's last change per key to the wide-column mirror."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         wide.write_mutations(mirror_mutations(table_changelog(batch, DB, TABLE, ROW_SCHEMA)), mirror, batch_id)
 
-    run_to_end(events.writeStream.foreachBatch(sink), checkpoint)
+    return run(events.writeStream.foreachBatch(sink), checkpoint, every)
 
 
-def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s: int = 2,
-                        horizon: str = "1 hour") -> None:
+def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s: int = 2, horizon: str = "1 hour",
+                        every: str | None = None) -> StreamingQuery:
     """Failure bursts (timer rule) and failure pairs, continuously. Attempts are grouped
     per user into sessions closed by a gap of more than ``within_s``; every burst and
     every pair lies inside one session, so each closed session is checked on its own
@@ -240,7 +251,7 @@ def login_alerts_stream(logins: DataFrame, out: str, checkpoint: str, within_s:
                              F.lit(None).cast("bigint").alias("time"), F.lit(2).cast("bigint").alias("fail_count"))
         write_batch(bursts.unionByName(pairs), out, batch_id)
 
-    run_to_end(sessions.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    return run(sessions.writeStream.outputMode("append").foreachBatch(sink), checkpoint, every)
 
 
 # --- keyed value state ---------------------------------------------------------------
@@ -249,10 +260,16 @@ JUMP_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
 RETRACT_SCHEMA = "seq BIGINT, is_add BOOLEAN, id STRING, sum_temperature DOUBLE"
 
 
+def in_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's new rows in arrival order. They are those of one micro-batch, which the
+    source's limits (such as ``maxFilesPerTrigger``) keep small."""
+    return pd.concat(list(batches)).sort_values("seq", kind="stable")
+
+
 def _value_jumps(threshold: float):
 
     def step(key, batches, state):
-        rows = pd.concat(list(batches)).sort_values("seq")
+        rows = in_order(batches)
         last = state.get[0] if state.exists else None
         previous = rows["temperature"].shift(1)
         if last is not None:
@@ -265,17 +282,18 @@ def _value_jumps(threshold: float):
     return step
 
 
-def value_jump_stream(lines: DataFrame, out: str, checkpoint: str, threshold: float = 10.0) -> None:
+def value_jump_stream(lines: DataFrame, out: str, checkpoint: str, threshold: float = 10.0,
+                      every: str | None = None) -> StreamingQuery:
     """Alert when a sensor's reading differs from its previous one (arrival order) by
     more than ``threshold``; each sensor's last temperature is kept in keyed state."""
-    readings = parse_sensor_lines(lines).rows
+    readings = parse_sensor_lines(lines).rows.select("seq", "id", "temperature")
     alerts = readings.groupBy("id").applyInPandasWithState(
         _value_jumps(threshold), JUMP_SCHEMA, "last DOUBLE", "append", GroupStateTimeout.NoTimeout)
-    run_to_end(alerts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return run(alerts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
 def _retractions(key, batches, state):
-    rows = pd.concat(list(batches)).sort_values("seq")
+    rows = in_order(batches)
     temps = rows["temperature"].to_numpy(dtype="float64")
     if state.exists:
         base = state.get[0]
@@ -296,13 +314,13 @@ def _retractions(key, batches, state):
     yield adds
 
 
-def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
+def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """The per-sensor running sum as a change stream (retract the old sum, add the new
     one); each sensor's sum so far is kept in keyed state."""
-    readings = parse_sensor_lines(lines).rows
+    readings = parse_sensor_lines(lines).rows.select("seq", "id", "temperature")
     changes = readings.groupBy("id").applyInPandasWithState(
         _retractions, RETRACT_SCHEMA, "total DOUBLE", "append", GroupStateTimeout.NoTimeout)
-    run_to_end(changes.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return run(changes.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
 TOP_ENTRY_SCHEMA = "seq BIGINT, app_id STRING, send_time BIGINT, serial_number STRING"
@@ -311,7 +329,7 @@ TOP_ENTRY_SCHEMA = "seq BIGINT, app_id STRING, send_time BIGINT, serial_number S
 def _top_entries(n: int):
 
     def step(key, batches, state):
-        rows = pd.concat(list(batches)).sort_values("seq")
+        rows = in_order(batches)
         best = sorted(state.get[0], reverse=True) if state.exists else []
         keep = []
         for send_time in rows["send_time"]:
@@ -328,18 +346,19 @@ def _top_entries(n: int):
     return step
 
 
-def top_n_updates_stream(messages: DataFrame, out: str, checkpoint: str, n: int = 2) -> None:
+def top_n_updates_stream(messages: DataFrame, out: str, checkpoint: str, n: int = 2,
+                         every: str | None = None) -> StreamingQuery:
     """Each message as it enters its app's top ``n`` by send time; the app's current
     top ``n`` send times (n numbers) are its keyed state."""
     rows = (parse_json_envelopes(messages.select("seq", "value"), with_payload=False).rows
             .where(F.col("send_time").isNotNull() & F.col("app_id").isNotNull()))
     entries = rows.groupBy("app_id").applyInPandasWithState(
         _top_entries(n), TOP_ENTRY_SCHEMA, "best ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout)
-    run_to_end(entries.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    return run(entries.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
 def allowed_lateness_stream(lines: DataFrame, out: str, checkpoint: str, disorder: str = "3 seconds",
-                            lateness: str = "10 seconds") -> None:
+                            lateness: str = "10 seconds", every: str | None = None) -> StreamingQuery:
     """Ten-second minimum per sensor that keeps accepting readings for ``lateness``
     after a window closes: the watermark trails by disorder plus lateness, and every
     batch's changed minima are upserted, so late readings correct earlier results."""
@@ -349,7 +368,8 @@ def allowed_lateness_stream(lines: DataFrame, out: str, checkpoint: str, disorde
             .agg(F.min("temperature").alias("min_temperature"))
             .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "min_temperature"))
-    run_to_end(mins.writeStream.outputMode("update").foreachBatch(upsert_sink(out)), checkpoint)
+    keep = upsert_sink(out, ["id", "window_start"])
+    return run(mins.writeStream.outputMode("update").foreachBatch(keep), checkpoint, every)
 
 
 LATE_GROUPS = 1024
@@ -370,7 +390,7 @@ def _tag_late(size_ms: int):
 
 
 def late_rows_stream(lines: DataFrame, out: str, late_out: str, checkpoint: str, size: str = "10 seconds",
-                     disorder: str = "3 seconds") -> None:
+                     disorder: str = "3 seconds", every: str | None = None) -> StreamingQuery:
     """Tag every reading with whether its window had closed (end at or below the
     watermark) when it arrived; late readings also go to their own side output.
 
@@ -378,7 +398,8 @@ def late_rows_stream(lines: DataFrame, out: str, late_out: str, checkpoint: str,
     late rows reach it instead of being dropped as an aggregate would drop them."""
     readings = readings_stream(lines).withWatermark("event_time", disorder)
     # groups only spread the work, so that a busy sensor's readings go to many tasks
-    tagged = readings.withColumn("group", F.pmod(F.hash("seq"), F.lit(LATE_GROUPS))).groupBy("group").applyInPandasWithState(
+    spread = readings.withColumn("group", F.pmod(F.hash("seq"), F.lit(LATE_GROUPS)))
+    tagged = spread.groupBy("group").applyInPandasWithState(
         _tag_late(duration_ms(size)), LATE_SCHEMA, "unused INT", "append", GroupStateTimeout.NoTimeout)
 
     def sink(rows: DataFrame, batch_id: int) -> None:
@@ -387,4 +408,4 @@ def late_rows_stream(lines: DataFrame, out: str, late_out: str, checkpoint: str,
         write_batch(rows.where("is_late"), late_out, batch_id)
         rows.unpersist()
 
-    run_to_end(tagged.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    return run(tagged.writeStream.outputMode("append").foreachBatch(sink), checkpoint, every)

@@ -12,8 +12,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 BATCH_PREFIX = "batch-"
+SNAPSHOT_PREFIX = "snapshot-"
+SNAPSHOT_EVERY = 100
 
 
 # Late rows are judged against the watermark in force for the batch they arrive in.
@@ -68,10 +71,16 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything the source holds now, then stop."""
-    query = start(writer, checkpoint, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    run(writer, checkpoint)
+
+
+def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Process everything the source holds now and stop, or, with an interval ``every``, keep
+    running: the query then takes in new input that often until the caller stops it."""
+    query = start(writer, checkpoint, processing_time=every)
+    if every is None:
+        query.awaitTermination()
+    return query
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -89,24 +98,77 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .withColumn("batch", F.regexp_extract(F.input_file_name(), rf"{BATCH_PREFIX}(\d+)", 1).cast("bigint")))
 
 
-def read_upserts(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def _since_snapshot(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Rows of the newest finished snapshot (older than batch ``before``, if given) and of all
+    batches after it, with the ``batch`` that each row came from."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(f.getPath().getName() for f in files.listStatus(folder))
+
+    def number(name: str) -> int:
+        return int(name.rpartition("-")[2])
+    finished = [n for n in names if n.startswith(SNAPSHOT_PREFIX) and (before is None or number(n) < before)
+                and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    through = number(finished[-1]) if finished else -1
+    parts = finished[-1:] + [n for n in names if n.startswith(BATCH_PREFIX) and number(n) > through]
+    # a snapshot's rows carry their batch, those of a batch have it in their folder's name
+    with_batch = StructType([*schema.fields]).add("batch", LongType())
+    rows = spark.read.schema(with_batch).parquet(*[f"{path}/{n}" for n in parts])
+    named = F.regexp_extract("_metadata.file_path", rf"{BATCH_PREFIX}(\d+)", 1).try_cast("bigint")
+    return rows.withColumn("batch", F.coalesce("batch", named))
+
+
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    last = rows.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_l"))
+    return last.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in (*values, "batch")])
+
+
+def _latest_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    latest = rows.withColumn("_latest", F.max("batch").over(Window.partitionBy(*groups)))
+    return latest.where(F.col("batch") == F.col("_latest")).drop("_latest")
+
+
+def read_upserts(spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]) -> DataFrame:
     """A keyed table kept as per-batch upserts: each key's row from its latest batch."""
-    rows = read_batches(spark, path, schema)
-    value_cols = [c for c in rows.columns if c not in (*keys, "batch")]
-    last = rows.groupBy(*keys).agg(F.max(F.struct("batch", *value_cols)).alias("_l"))
-    return last.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _latest_rows(_since_snapshot(spark, path, schema), keys).drop("batch")
 
 
-def read_group_replacements(spark: SparkSession, path: str, schema: str, groups: Sequence[str]) -> DataFrame:
+def read_group_replacements(spark: SparkSession, path: str, schema: str | StructType,
+                            groups: Sequence[str]) -> DataFrame:
     """A table kept as per-batch replacements of whole groups: the rows each group had
     in the latest batch that wrote it."""
-    rows = read_batches(spark, path, schema)
-    latest = rows.withColumn("_latest", F.max("batch").over(Window.partitionBy(*groups)))
-    return latest.where(F.col("batch") == F.col("_latest")).drop("batch", "_latest")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _latest_groups(_since_snapshot(spark, path, schema), groups).drop("batch")
+
+
+def _write_snapshot(spark: SparkSession, path: str, schema: StructType, batch_id: int, keys: Sequence[str],
+                    latest: Callable[[DataFrame, Sequence[str]], DataFrame]) -> None:
+    """Write the table as of ``batch_id`` sorted by ``keys``, so that readers of few keys skip
+    most of it. Readers then no longer open the batches before it, which may be deleted."""
+    rows = latest(_since_snapshot(spark, path, schema, before=batch_id), keys)
+    (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_PREFIX}{batch_id:012d}"))
+
+
+def upsert_sink(path: str, keys: Sequence[str] | None = None,
+                snapshot_every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each batch's changed rows as upserts. With ``keys``,
+    every ``snapshot_every``-th batch also writes the table as a whole, so that reading it
+    does not take longer the more batches there have been."""
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, path, batch_id)
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            _write_snapshot(rows.sparkSession, path, rows.schema, batch_id, keys, _latest_rows)
+    return sink
 
 
-def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch's changed rows as upserts."""
+def group_replacement_sink(path: str, groups: Sequence[str],
+                           snapshot_every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
+    """Like ``upsert_sink`` for batches that hold all rows of the groups they change."""
     def sink(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, path, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            _write_snapshot(rows.sparkSession, path, rows.schema, batch_id, groups, _latest_groups)
     return sink
