@@ -37,6 +37,21 @@ def test_branches_that_repeat_across_a_site_are_removed(spark):
     assert extract(pages.where("false")).count() == 0
 
 
+def test_copies_and_fixed_headings_stay(spark):
+    def story(i, tag):
+        return (f"<div class='top'><p>Welcome</p></div><{tag}><h1>Soup {i}</h1><h2>Ingredients</h2><ul><li>Leek {i}</ul>"
+                f"<p class='note'>Serve hot</p></{tag}>")
+    rows = [(i, "https://copies.example/", "<div><h1>One page</h1><p>Many times</p></div>") for i in range(40)]
+    rows += [(100 + i, "https://article.example/", story(max(0, i - 180), "article")) for i in range(200)]
+    rows += [(300 + i, "https://div.example/", story(max(0, i - 180), "div")) for i in range(200)]
+    got = {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert {got[i] for i in range(40)} == {"One page\n\nMany times"}
+    for i in range(200):
+        n = max(0, i - 180)
+        assert got[100 + i] == f"Soup {n}\n\nIngredients\n\nLeek {n}\n\nServe hot"
+        assert got[300 + i] == f"Soup {n}\n\nIngredients\n\nLeek {n}"
+
+
 def test_whole_table(spark, corpus):
     got = jobs.page_texts(spark, corpus).collect()
     html = {r["page_id"]: r["html"] for r in jobs.table(spark, corpus, "pages").collect()}

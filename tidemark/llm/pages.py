@@ -4,13 +4,15 @@ Pages of one host share templates. Their element trees are merged into one tree
 and each branch is rated by how much its content and its layout vary from page to page (as
 entropy). Menus, notices and slogans repeat and rate low; articles differ and rate high.
 Low branches are removed from each page, besides elements whose tag, role or name says that
-they are no article text.
+they are no article text. Copies of a page count once, article elements stay whole, and
+elsewhere a heading stays with the text below it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -46,6 +48,9 @@ NO_ARTICLE_NAMES = {
     "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th"}
+# Elements that divide a page into parts; a heading outside one is none of its text.
+PARTS = {"div", "section", "article", "main"}
 
 
 class Block(NamedTuple):
@@ -119,10 +124,32 @@ def page_blocks(html: str) -> list[Block]:
             pieces.clear()
 
 
+def _tag(style: str) -> str:
+    return style.partition(".")[0]
+
+
+def _without(blocks: list[Block], removed: set[str]) -> list[Block]:
+    """The blocks that stay: those in articles, those outside the removed branches, and
+    headings of such text in the same part of the page."""
+    kept: list[Block] = []
+    below = ""
+    for block in reversed(blocks):
+        above, _, style = block.branch.rpartition("/")
+        stays = block.in_article or block.branch not in removed
+        if _tag(style) in HEADINGS:
+            stays = stays or below.startswith(above + "/") and not any(
+                _tag(s) in PARTS for s in below[len(above) + 1:].split("/"))
+        else:
+            below = block.branch if stays else ""
+        if stays:
+            kept.append(block)
+    return kept[::-1]
+
+
 def main_text(html: str, removed: set[str]) -> str:
-    """The blocks outside the removed branches, joined by blank lines: those inside an
+    """The page's text without the removed branches, joined by blank lines: that inside an
     article or main element if the page has any, else all."""
-    blocks = [b for b in page_blocks(html) if b.branch not in removed]
+    blocks = _without(page_blocks(html), removed)
     return "\n\n".join(b.text for b in blocks if b.in_article) or "\n\n".join(b.text for b in blocks)
 
 
@@ -136,22 +163,27 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES,
 
     A branch's importance is the larger of two entropies over the host's pages, each as a
     share of its largest possible value: that of its texts, and that of its layout (how
-    many blocks it holds)."""
+    many blocks it holds). Pages with equal texts are one page. Branches inside articles
+    are never removed, so they are not rated."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "html"):
             rows = []
             for host, html in zip(batch.column("host").to_pylist(), texts):
                 content: dict[str, list[str]] = {}
+                page = blake2b(digest_size=16)
                 for block in page_blocks((html or b"").decode()):
-                    content.setdefault(block.branch, []).append(block.text)
-                rows += [(host, branch, "\n".join(found), len(found)) for branch, found in content.items()]
+                    page.update(block.text.encode() + b"\n")
+                    if not block.in_article:
+                        content.setdefault(block.branch, []).append(block.text)
+                rows += [(host, branch, page.digest(), "\n".join(found), len(found)) for branch, found in content.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else [[]] * 4, (pa.string(), pa.string(), pa.string(), pa.int32()))],
-                names=["host", "branch", "content", "blocks"])
+                zip(*rows) if rows else [[]] * 5, (pa.string(), pa.string(), pa.binary(), pa.string(), pa.int32()))],
+                names=["host", "branch", "page", "content", "blocks"])
     found = map_texts(pages.select(_host().alias("host"), "html"), nodes,
-                      "host string, branch string, content string, blocks int")
+                      "host string, branch string, page binary, content string, blocks int")
+    found = found.select("host", "branch", "page", F.xxhash64("content").alias("content"), "blocks").distinct()
     values = found.select("host", "branch", F.explode(F.array(
-        F.struct(F.lit("text").alias("of"), F.xxhash64("content").alias("value")),
+        F.struct(F.lit("text").alias("of"), F.col("content").alias("value")),
         F.struct(F.lit("layout").alias("of"), F.col("blocks").cast("bigint").alias("value")))).alias("v")).select("host", "branch", "v.*")
     times = F.col("times")
     n = F.sum(times)
