@@ -13,6 +13,22 @@ def test_article_is_extracted():
     assert main_text(PAGE, set()) == "The & title\n\nFirst bold text more\n\nSecond é\n\na\n\nb"
 
 
+def test_names_count_as_a_whole():
+    story = "<h1>Title</h1><p>A story of some length</p>"
+    for page in (f"<body class='has-sidebar'>{story}", f"<div class='content no-comments'>{story}</div>",
+                 f"<body class=sidebar>{story}", f"<article class='widget'>{story}</article>", f"<form>{story}</form>",
+                 f"<div class='widget'>{story}</div><div class='left-sidebar'>Other</div>",
+                 f"{story}<div class='comments'><p>{'Nice! ' * 500}</div><form>Search</form><div class='cookie-notice'>Hm</div>"):
+        assert main_text(page, set()) == "Title\n\nA story of some length"
+    assert main_text("<h1>Title</h1><div class='widget'>A story</div>", set()) == "Title\n\nA story"
+
+
+def test_teasers_do_not_replace_the_story():
+    teasers = "".join(f"<article>Teaser {i}</article>" for i in range(9))
+    assert main_text(f"<div>The whole story</div>{teasers}", set()).startswith("The whole story\n\nTeaser 0")
+    assert main_text("<div>Welcome</div><article>The whole story</article>", set()) == "The whole story"
+
+
 def test_broken_markup():
     assert main_text("", set()) == ""
     assert main_text("plain &lt; text", set()) == "plain < text"

@@ -11,6 +11,7 @@ elsewhere a heading stays with the text below it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -38,48 +39,101 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements that an opening tag of the same kind closes.
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-NO_ARTICLE = {"nav", "footer", "aside", "form", "head", "noscript", "template", "svg", "math", "canvas", "object", "audio",
+NO_ARTICLE = {"nav", "footer", "aside", "head", "noscript", "template", "svg", "math", "canvas", "object", "audio",
               "video", "button", "select", "dialog", "menu", "applet", *RAW}
-# Words in class, id and role attributes that mark other parts than the article.
+# Names in class, id and role attributes that mark other parts than the article, alone or
+# joined with each other and with places (cookie-notice, left-sidebar).
 NO_ARTICLE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer",
     "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Of these, names of parts that never hold the main text, however long they are.
+NEVER_MAIN = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "comment", "comments", "consent", "cookie",
+              "cookies", "disqus", "gdpr", "replies", "respond", "sponsor", "sponsored"}
+PLACES = {"area", "block", "bottom", "box", "left", "list", "main", "page", "primary", "right", "secondary", "section",
+          "site", "top"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th"}
 # Elements that divide a page into parts; a heading outside one is none of its text.
 PARTS = {"div", "section", "article", "main"}
+HEADERS = {"header", "page-header", "site-header"}
+# Elements that no class name rules out.
+NEVER_NAMED = {"html", "body", *ARTICLE}
+# Without a headline to tell, an element with this share of a page's text holds the main text.
+MAIN_SHARE = 0.9
 
 
 class Block(NamedTuple):
     branch: str
     text: str
-    in_article: bool
+    # the outermost article or main element around it, counted from 1; 0 outside of any
+    article: int
 
 
 class _Open(NamedTuple):
     tag: str
     branch: str
     skipped: bool
-    in_article: bool
+    article: int
+    # the innermost element around it that its name rules out, or a form; 0 for none
+    doubtful: int
+
+
+def _ruling_names(names: list[str]) -> set[str]:
+    """Words of those names of an element that say that it is no article text. Names count
+    as a whole: has-sidebar and no-comments are no sidebar and no comments."""
+    found: set[str] = set()
+    for name in names:
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if not NO_ARTICLE_NAMES.isdisjoint(words) and all(w in NO_ARTICLE_NAMES or w in PLACES for w in words):
+            found.update(words)
+    return found
+
+
+def _left_out(found: list[tuple[Block, int]], above: list[int]) -> list[bool]:
+    """For each doubtful element whether its text is left out. ``found`` has each block with
+    the doubtful element around it, ``above`` the one around each such element.
+
+    One that holds the main text stays: most of the page's text with its headline, or
+    nearly all text of a page without one in it."""
+    sizes, titled = [0] * len(above), [False] * len(above)
+    for block, doubtful in found:
+        if _tag(block.branch.rpartition("/")[2]) == "h1":
+            titled[doubtful] = True
+        else:
+            sizes[doubtful] += len(block.text)
+    for i in range(len(above) - 1, 0, -1):
+        sizes[above[i]] += sizes[i]
+        titled[above[i]] |= titled[i]
+    out = [False]
+    for i in range(1, len(above)):
+        out.append(out[above[i]] or sizes[i] <= sizes[0] * (0.5 if titled[i] else MAIN_SHARE))
+    return out
+
+
+def _tag(style: str) -> str:
+    return style.partition(".")[0]
 
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, with the branch of elements each hangs on. Parts
     that their tag or name rules out are left out; broken markup is read as browsers do in
     the common cases (missing end tags, tags cut off at the end)."""
-    blocks: list[Block] = []
-    open_tags = [_Open("", "", False, False)]
+    found: list[tuple[Block, int]] = []
+    above_doubtful = [0]
+    articles = 0
+    open_tags = [_Open("", "", False, 0, 0)]
     pieces: list[str] = []
 
     def end_block() -> None:
         if pieces:
             text = " ".join("".join(pieces).split())
             pieces.clear()
-            if text and not open_tags[-1].skipped:
-                blocks.append(Block(open_tags[-1].branch, text, open_tags[-1].in_article))
+            inner = open_tags[-1]
+            if text and not inner.skipped:
+                found.append((Block(inner.branch, text, inner.article), inner.doubtful))
 
     at = 0
     while True:
@@ -87,7 +141,8 @@ def page_blocks(html: str) -> list[Block]:
         pieces.append(unescape(html[at:tag.start() if tag else len(html)]))
         if tag is None:
             end_block()
-            return blocks
+            out = _left_out(found, above_doubtful)
+            return [block for block, doubtful in found if not out[doubtful]]
         at = tag.end()
         if tag[2] is None:
             continue
@@ -106,28 +161,32 @@ def page_blocks(html: str) -> list[Block]:
                 while open_tags.pop().tag != name:
                     pass
             continue
-        marks = {word for m in _NAMES.finditer(tag[3]) for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if name in INLINE and not marks & NO_ARTICLE_NAMES:
+        names = [n for m in _NAMES.finditer(tag[3]) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+        named_out = set() if name in NEVER_NAMED else _ruling_names(names)
+        if name in INLINE and not named_out:
             continue
         end_block()
         if name in SIBLINGS and open_tags[-1].tag == name:
             open_tags.pop()
         above = open_tags[-1]
-        inside = above.in_article or name in ARTICLE or "main" in marks
-        skipped = above.skipped or name in NO_ARTICLE or bool(marks & NO_ARTICLE_NAMES) \
-            or not above.in_article and (name == "header" or "header" in marks)
-        style = ".".join([name, *sorted(marks - {""})])
-        open_tags.append(_Open(name, f"{above.branch}/{style}", skipped, inside))
+        article = above.article
+        if not article and (name in ARTICLE or "main" in names and name not in NEVER_NAMED):
+            articles += 1
+            article = articles
+        skipped = above.skipped or name in NO_ARTICLE or bool(named_out & NEVER_MAIN) or not above.article and name not in NEVER_NAMED and (
+            name == "header" or not HEADERS.isdisjoint(names))
+        doubtful = above.doubtful
+        if not skipped and (named_out or name == "form"):
+            above_doubtful.append(doubtful)
+            doubtful = len(above_doubtful) - 1
+        style = ".".join([name, *sorted({w for n in names for w in re.split(r"[^a-z]+", n)} - {""})])
+        open_tags.append(_Open(name, f"{above.branch}/{style}", skipped, article, doubtful))
         if name in RAW:
             end = re.compile(rf"</{name}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
             pieces.clear()
 
 
-def _tag(style: str) -> str:
-    return style.partition(".")[0]
-
-
 def _without(blocks: list[Block], removed: set[str]) -> list[Block]:
     """The blocks that stay: those in articles, those outside the removed branches, and
     headings of such text in the same part of the page."""
@@ -135,7 +194,7 @@ def _without(blocks: list[Block], removed: set[str]) -> list[Block]:
     below = ""
     for block in reversed(blocks):
         above, _, style = block.branch.rpartition("/")
-        stays = block.in_article or block.branch not in removed
+        stays = block.article > 0 or block.branch not in removed
         if _tag(style) in HEADINGS:
             stays = stays or below.startswith(above + "/") and not any(
                 _tag(s) in PARTS for s in below[len(above) + 1:].split("/"))
@@ -147,10 +206,15 @@ def _without(blocks: list[Block], removed: set[str]) -> list[Block]:
 
 
 def main_text(html: str, removed: set[str]) -> str:
-    """The page's text without the removed branches, joined by blank lines: that inside an
-    article or main element if the page has any, else all."""
+    """The page's text without the removed branches, joined by blank lines: that inside
+    article and main elements if one of them holds more than all text outside (teasers may
+    be articles too), else all."""
     blocks = _without(page_blocks(html), removed)
-    return "\n\n".join(b.text for b in blocks if b.in_article) or "\n\n".join(b.text for b in blocks)
+    sizes = Counter({0: 0})
+    for block in blocks:
+        sizes[block.article] += len(block.text)
+    only_articles = max(sizes.values()) > sizes[0]
+    return "\n\n".join(b.text for b in blocks if b.article or not only_articles)
 
 
 def _host() -> F.Column:
@@ -173,7 +237,7 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES,
                 page = blake2b(digest_size=16)
                 for block in page_blocks((html or b"").decode()):
                     page.update(block.text.encode() + b"\n")
-                    if not block.in_article:
+                    if not block.article:
                         content.setdefault(block.branch, []).append(block.text)
                 rows += [(host, branch, page.digest(), "\n".join(found), len(found)) for branch, found in content.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
