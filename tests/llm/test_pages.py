@@ -68,6 +68,14 @@ def test_copies_and_fixed_headings_stay(spark):
         assert got[300 + i] == f"Soup {n}\n\nIngredients\n\nLeek {n}"
 
 
+def test_menus_and_notices_are_rated_too(spark):
+    rows = [(i, "https://a.example/", f"<nav><a>Home</a></nav><form><p>Please log in to read all of our many stories</p></form>"
+             f"<div class='widget'>Story {i}</div>") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert sorted(unimportant_branches(pages).first()["branches"]) == ["/form/p", "/nav"]
+    assert {r["text"] for r in extract(pages).collect()} == {f"Story {i}" for i in range(30)}
+
+
 def test_whole_table(spark, corpus):
     got = jobs.page_texts(spark, corpus).collect()
     html = {r["page_id"]: r["html"] for r in jobs.table(spark, corpus, "pages").collect()}

@@ -3,9 +3,9 @@
 Pages of one host share templates. Their element trees are merged into one tree per host,
 and each branch is rated by how much its content and its layout vary from page to page (as
 entropy). Menus, notices and slogans repeat and rate low; articles differ and rate high.
-Low branches are removed from each page, besides elements whose tag, role or name says that
-they are no article text. Copies of a page count once, article elements stay whole, and
-elsewhere a heading stays with the text below it.
+Low branches are removed from each page. Of the rest, elements whose tag, role or name says
+that they are no article text are left out. Copies of a page count once, article elements
+stay whole, and elsewhere a heading stays with the text below it.
 """
 
 from __future__ import annotations
@@ -39,8 +39,9 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements that an opening tag of the same kind closes.
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-NO_ARTICLE = {"nav", "footer", "aside", "head", "noscript", "template", "svg", "math", "canvas", "object", "audio",
-              "video", "button", "select", "dialog", "menu", "applet", *RAW}
+# Elements that show no text of the page.
+HIDDEN = {"head", "noscript", "template", "svg", "math", "canvas", "object", "audio", "video", "applet", *RAW}
+NO_ARTICLE = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
 # Names in class, id and role attributes that mark other parts than the article, alone or
 # joined with each other and with places (cookie-notice, left-sidebar).
 NO_ARTICLE_NAMES = {
@@ -70,14 +71,18 @@ class Block(NamedTuple):
     text: str
     # the outermost article or main element around it, counted from 1; 0 outside of any
     article: int
+    # whether a tag or name around it says that it is no article text
+    ruled_out: bool
+    # the innermost element around it that may be none either (a form, or by its name)
+    doubtful: int
 
 
 class _Open(NamedTuple):
     tag: str
     branch: str
-    skipped: bool
+    hidden: bool
     article: int
-    # the innermost element around it that its name rules out, or a form; 0 for none
+    ruled_out: bool
     doubtful: int
 
 
@@ -92,18 +97,18 @@ def _ruling_names(names: list[str]) -> set[str]:
     return found
 
 
-def _left_out(found: list[tuple[Block, int]], above: list[int]) -> list[bool]:
-    """For each doubtful element whether its text is left out. ``found`` has each block with
-    the doubtful element around it, ``above`` the one around each such element.
+def _left_out(blocks: list[Block], above: list[int]) -> list[bool]:
+    """For each doubtful element whether its text is left out; ``above`` has the one around
+    each, 0 being the page.
 
     One that holds the main text stays: most of the page's text with its headline, or
-    nearly all text of a page without one in it."""
+    nearly all text without one."""
     sizes, titled = [0] * len(above), [False] * len(above)
-    for block, doubtful in found:
+    for block in blocks:
         if _tag(block.branch.rpartition("/")[2]) == "h1":
-            titled[doubtful] = True
+            titled[block.doubtful] = True
         else:
-            sizes[doubtful] += len(block.text)
+            sizes[block.doubtful] += len(block.text)
     for i in range(len(above) - 1, 0, -1):
         sizes[above[i]] += sizes[i]
         titled[above[i]] |= titled[i]
@@ -117,14 +122,14 @@ def _tag(style: str) -> str:
     return style.partition(".")[0]
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The page's blocks of text in order, with the branch of elements each hangs on. Parts
-    that their tag or name rules out are left out; broken markup is read as browsers do in
-    the common cases (missing end tags, tags cut off at the end)."""
-    found: list[tuple[Block, int]] = []
+def page_blocks(html: str) -> tuple[list[Block], list[int]]:
+    """The page's blocks of text in order, with the branch of elements each hangs on, and the
+    doubtful element around each doubtful one. Broken markup is read as browsers do in the
+    common cases (missing end tags, tags cut off at the end)."""
+    blocks: list[Block] = []
     above_doubtful = [0]
     articles = 0
-    open_tags = [_Open("", "", False, 0, 0)]
+    open_tags = [_Open("", "", False, 0, False, 0)]
     pieces: list[str] = []
 
     def end_block() -> None:
@@ -132,8 +137,8 @@ def page_blocks(html: str) -> list[Block]:
             text = " ".join("".join(pieces).split())
             pieces.clear()
             inner = open_tags[-1]
-            if text and not inner.skipped:
-                found.append((Block(inner.branch, text, inner.article), inner.doubtful))
+            if text and not inner.hidden:
+                blocks.append(Block(inner.branch, text, inner.article, inner.ruled_out, inner.doubtful))
 
     at = 0
     while True:
@@ -141,8 +146,7 @@ def page_blocks(html: str) -> list[Block]:
         pieces.append(unescape(html[at:tag.start() if tag else len(html)]))
         if tag is None:
             end_block()
-            out = _left_out(found, above_doubtful)
-            return [block for block, doubtful in found if not out[doubtful]]
+            return blocks, above_doubtful
         at = tag.end()
         if tag[2] is None:
             continue
@@ -173,14 +177,14 @@ def page_blocks(html: str) -> list[Block]:
         if not article and (name in ARTICLE or "main" in names and name not in NEVER_NAMED):
             articles += 1
             article = articles
-        skipped = above.skipped or name in NO_ARTICLE or bool(named_out & NEVER_MAIN) or not above.article and name not in NEVER_NAMED and (
-            name == "header" or not HEADERS.isdisjoint(names))
+        header = not article and name not in NEVER_NAMED and (name == "header" or not HEADERS.isdisjoint(names))
+        ruled_out = above.ruled_out or header or name in NO_ARTICLE or not NEVER_MAIN.isdisjoint(named_out)
         doubtful = above.doubtful
-        if not skipped and (named_out or name == "form"):
+        if not ruled_out and (named_out or name == "form"):
             above_doubtful.append(doubtful)
             doubtful = len(above_doubtful) - 1
         style = ".".join([name, *sorted({w for n in names for w in re.split(r"[^a-z]+", n)} - {""})])
-        open_tags.append(_Open(name, f"{above.branch}/{style}", skipped, article, doubtful))
+        open_tags.append(_Open(name, f"{above.branch}/{style}", above.hidden or name in HIDDEN, article, ruled_out, doubtful))
         if name in RAW:
             end = re.compile(rf"</{name}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -206,10 +210,13 @@ def _without(blocks: list[Block], removed: set[str]) -> list[Block]:
 
 
 def main_text(html: str, removed: set[str]) -> str:
-    """The page's text without the removed branches, joined by blank lines: that inside
-    article and main elements if one of them holds more than all text outside (teasers may
-    be articles too), else all."""
-    blocks = _without(page_blocks(html), removed)
+    """The page's text without the removed branches and without what tags and names rule out,
+    joined by blank lines: that inside article and main elements if one of them holds more
+    than all text outside (teasers may be articles too), else all."""
+    blocks, above = page_blocks(html)
+    blocks = [b for b in _without(blocks, removed) if not b.ruled_out]
+    out = _left_out(blocks, above)
+    blocks = [b for b in blocks if not out[b.doubtful]]
     sizes = Counter({0: 0})
     for block in blocks:
         sizes[block.article] += len(block.text)
@@ -227,7 +234,8 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES,
 
     A branch's importance is the larger of two entropies over the host's pages, each as a
     share of its largest possible value: that of its texts, and that of its layout (how
-    many blocks it holds). Pages with equal texts are one page. Branches inside articles
+    many blocks it holds). Pages with equal texts, besides parts that tags or names rule
+    out, are one page. Branches inside articles
     are never removed, so they are not rated."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "html"):
@@ -235,8 +243,9 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES,
             for host, html in zip(batch.column("host").to_pylist(), texts):
                 content: dict[str, list[str]] = {}
                 page = blake2b(digest_size=16)
-                for block in page_blocks((html or b"").decode()):
-                    page.update(block.text.encode() + b"\n")
+                for block in page_blocks((html or b"").decode())[0]:
+                    if not block.ruled_out:
+                        page.update(block.text.encode() + b"\n")
                     if not block.article:
                         content.setdefault(block.branch, []).append(block.text)
                 rows += [(host, branch, page.digest(), "\n".join(found), len(found)) for branch, found in content.items()]
