@@ -19,12 +19,13 @@ def expected(rows, min_chars=20):
     lines = sorted((d, k, line) for d, text in rows if text is not None for k, line in enumerate(text.split("\n")))
     first = {}
     for d, k, line in lines:
-        if len(line) >= min_chars:
+        if len(line) >= min_chars or any(c.isalnum() for c in line):
             first.setdefault(line, (d, k))
     by_length = {}
-    for line in first:
+    long = [line for line in first if len(line) >= min_chars]
+    for line in long:
         by_length.setdefault(len(line), []).append(line)
-    near = {line for line in first for n in (-1, 0, 1) for other in by_length.get(len(line) + n, ())
+    near = {line for line in long for n in (-1, 0, 1) for other in by_length.get(len(line) + n, ())
             if first[other] < first[line] and within_one(line, other)}
     removed = {(d, k) for d, k, line in lines if line in first and (line in near or first[line] != (d, k))}
     return {d: None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (d, k) not in removed)
@@ -60,3 +61,9 @@ def test_odd_rows(documents):
                    6: (1, 1, "")}
     assert deduplicate_lines(documents([])).count() == 0
     assert "Python" not in deduplicate_lines(documents(rows))._jdf.queryExecution().toString()
+
+
+def test_short_lines_are_removed_if_equal(documents):
+    rows = [(1, "Les.\n}\n\n7"), (2, "Les.\n}\n\n7"), (3, "Les!")]
+    got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
+    assert got == {1: "Les.\n}\n\n7", 2: "}\n", 3: "Les!"}

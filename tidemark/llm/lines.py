@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.llm.storage import small_side, stored
 
-# Shorter lines (closing brackets, list marks, blank lines) are left alone.
+# Shorter lines are removed only if an earlier one equals them.
 MIN_CHARS = 20
 PARTS = 4
 
 
-def text_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id``, ``at`` (line number from 0) and ``line`` for lines of ``min_chars`` or more."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .where(F.length("line") >= min_chars))
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``at`` (line number from 0) and ``line`` for each line."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
 def _cut(line: Column, size: Column, part: Column) -> tuple[Column, Column]:
@@ -47,7 +46,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame, min_chars: int) -> DataFram
     """For distinct lines (``id``, ``first`` = where each occurs first) the ``id`` of those
     that an earlier line resembles within one edit."""
     # the lines' first occurrences, each with its part keys
-    lines = text_lines(docs, min_chars).withColumn("id", F.xxhash64("line"))
+    lines = text_lines(docs).where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
     parts = stored(lines.select("id", F.explode(_without_part(F.col("line"), F.length("line"))).alias("k"))
                    .select("id", "k.*"), "line-parts")
     shared = (parts.groupBy("rest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -86,12 +85,15 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without lines that an earlier one equals or resembles within one edit.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Every line of at least
-    ``min_chars`` characters is compared with all others, in whole. Returns ``doc_id``,
+    ``min_chars`` characters is compared with all others, in whole. Shorter ones are only
+    removed if they equal an earlier one and hold a letter or digit; closing brackets, list
+    marks and blank lines stay. Returns ``doc_id``,
     ``n_lines``, ``n_removed`` and ``text`` (the lines left, in order) for every row of
     ``docs``. A null text stays null and has no lines; an empty one has one empty line.
     Rows with equal ids are taken as one document, so their equal lines stay in each.
     """
-    lines = stored(text_lines(docs, min_chars).select("doc_id", "at", F.xxhash64("line").alias("id")), "lines")
+    compared = (F.length("line") >= min_chars) | F.col("line").rlike(r"[\p{L}\p{N}]")
+    lines = stored(text_lines(docs).where(compared).select("doc_id", "at", F.xxhash64("line").alias("id")), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"),
                                               F.count(F.lit(1)).alias("times")), "distinct-lines")
     near = stored(near_lines(docs, distinct, min_chars).withColumn("near", F.lit(True)), "near-lines")
