@@ -1,20 +1,21 @@
 import random
 from functools import lru_cache
 
+import pytest
+
 from tidemark.llm import jobs
 from tidemark.llm.lines import deduplicate_lines
 
 
-def within_one(a, b):
-    if abs(len(a) - len(b)) > 1:
-        return False
-    if len(a) > len(b):
-        a, b = b, a
-    i = next((i for i in range(len(a)) if a[i] != b[i]), len(a))
-    return a[i + (len(a) == len(b)):] == b[i + 1:]
+def within(a, b, edits):
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[i:], b[i:]
+    if not a or not b:
+        return len(a) + len(b) <= edits
+    return edits > 0 and (within(a[1:], b[1:], edits - 1) or within(a[1:], b, edits - 1) or within(a, b[1:], edits - 1))
 
 
-def expected(rows, min_chars=20):
+def expected(rows, min_chars=20, edits=2):
     """Compare every distinct line with all earlier ones."""
     lines = sorted((d, k, line) for d, text in rows if text is not None for k, line in enumerate(text.split("\n")))
     first = {}
@@ -25,8 +26,8 @@ def expected(rows, min_chars=20):
     long = [line for line in first if len(line) >= min_chars]
     for line in long:
         by_length.setdefault(len(line), []).append(line)
-    near = {line for line in long for n in (-1, 0, 1) for other in by_length.get(len(line) + n, ())
-            if first[other] < first[line] and within_one(line, other)}
+    near = {line for line in long for n in range(-edits, edits + 1) for other in by_length.get(len(line) + n, ())
+            if first[other] < first[line] and within(line, other, edits)}
     removed = {(d, k) for d, k, line in lines if line in first and (line in near or first[line] != (d, k))}
     return {d: None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (d, k) not in removed)
             for d, text in rows}
@@ -39,7 +40,8 @@ def test_whole_tables_match_all_comparisons(spark, corpus):
     assert {d for d in want if got[d] != want[d]} == set()
 
 
-def test_edited_lines_match_all_comparisons(documents):
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_edited_lines_match_all_comparisons(documents, edits):
     rng = random.Random(5)
     lines = []
     for _ in range(40):
@@ -49,8 +51,13 @@ def test_edited_lines_match_all_comparisons(documents):
             lines.append(base[:i] + "x" * (edit % 2) + rng.choice("ab") * (edit == 3) + base[i + (edit < 2):])
     rng.shuffle(lines)
     rows = [(i, "\n".join(lines[4 * i:4 * i + 4])) for i in range(50)]
-    got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
-    assert got == expected(rows)
+    got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows), max_edits=edits).collect()}
+    assert got == expected(rows, edits=edits)
+
+
+def test_a_changed_year_is_near(documents):
+    rows = [(1, "Copyright 2019 by the authors"), (2, "Copyright 2020 by the authors")]
+    assert [r["n_removed"] for r in deduplicate_lines(documents(rows)).orderBy("doc_id").collect()] == [0, 1]
 
 
 def test_odd_rows(documents):

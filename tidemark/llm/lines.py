@@ -1,11 +1,10 @@
-"""Line deduplication within one edit, by joining deletion neighbourhoods.
-
-Two lines are alike if one character replaced, inserted or removed makes them equal. Such
-lines agree once the edited character is left out, so each line gives hashed keys of its
-variants with a character deleted, and lines with an equal key are compared. Variants are
-made in two steps to keep them few: first each line with a quarter left out, then, only
-where another line has the same other three quarters, that quarter with each of its
-characters left out.
+"""Line deduplication within a few edits, by parts that stay the same.
+
+An edit replaces, inserts or removes one character. If a line is cut into one part more than
+there are edits, at least one part stays as it is and moves by no more than the edits around
+it. So each line gives hashed keys of its own parts, and of the places where it could hold a
+part of an equally long or shorter line. Lines with an equal key are compared in whole: first
+with the earliest line of the key, then, where that one differs, with all earlier ones.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from tidemark.llm.storage import small_side, stored
 
 # Shorter lines are removed only if an earlier one equals them.
 MIN_CHARS = 20
-PARTS = 4
+# Lines this many edits apart are alike; a changed year often takes two.
+MAX_EDITS = 2
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -24,65 +24,51 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
 
 
-def _cut(line: Column, size: Column, part: Column) -> tuple[Column, Column]:
-    """Where the part starts (characters before it) and the characters after it, for a line
-    seen as ``size`` characters long."""
-    return F.floor(size * part / PARTS).cast("int"), (size - F.floor(size * (part + 1) / PARTS)).cast("int")
-
-
-def _without_part(line: Column, length: Column) -> Column:
-    """Keys of the line with each part left out; once for its own length and once for one
-    less, where it meets lines that lack one of its characters."""
-    def key(shorter: int, part: int) -> Column:
-        size = length - shorter
-        before, after = _cut(line, size, F.lit(part))
-        rest = F.xxhash64(size, F.lit(part), F.substr(line, F.lit(1), before), F.lit("\n"),
-                          F.substr(line, length - after + 1, after))
-        return F.struct(F.lit(shorter).alias("shorter"), F.lit(part).alias("part"), rest.alias("rest"))
-    return F.array(*[key(s, p) for s in (0, 1) for p in range(PARTS)])
+def _part_keys(line: Column, max_edits: int) -> Column:
+    """Keys of the line's parts, and of those that lines up to ``max_edits`` shorter may share
+    with it. Edits before a part number at most as many as the parts before it, else an
+    earlier part is the same in both lines; likewise for those behind it."""
+    parts = max_edits + 1
+    keys = []
+    for shorter in range(parts):
+        size = F.length(line) - shorter
+        for part in range(parts):
+            start, end = (F.floor(size * n / parts).cast("int") for n in (part, part + 1))
+            behind = max_edits - part
+            for moved in range(max(-part, shorter - behind), min(part, shorter + behind) + 1):
+                keys.append(F.xxhash64(size, F.lit(part), F.substr(line, start + (moved + 1), end - start)))
+    return F.array(*keys)
 
 
-def near_lines(docs: DataFrame, distinct: DataFrame, min_chars: int) -> DataFrame:
+def near_lines(docs: DataFrame, distinct: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
     """For distinct lines (``id``, ``first`` = where each occurs first) the ``id`` of those
-    that an earlier line resembles within one edit."""
-    # the lines' first occurrences, each with its part keys
+    that an earlier line resembles within ``max_edits``."""
     lines = text_lines(docs).where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
-    parts = stored(lines.select("id", F.explode(_without_part(F.col("line"), F.length("line"))).alias("k"))
-                   .select("id", "k.*"), "line-parts")
-    shared = (parts.groupBy("rest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low < high").select("rest"))
-    alike = stored(parts.join(small_side(stored(shared, "shared-parts")), "rest").distinct(), "alike-parts")
-    firsts = stored(distinct.join(alike, "id").select("id", "first", "shorter", "part", "rest"), "alike-lines")
-    found = lines.join(small_side(firsts), "id").where(F.struct("doc_id", "at").eqNullSafe(F.col("first")))
-    found = stored(found.select("id", "first", "line", "shorter", "part", "rest").distinct(), "line-candidates")
-    length = F.length("line")
-    before, after = _cut(F.col("line"), length - F.col("shorter"), F.col("part"))
-    part = F.substr("line", before + 1, length - before - after)
-    rows = found.withColumn("text", part)
-    deleted = F.transform(F.sequence(F.lit(1), F.length("text")), lambda i: F.struct(
-        i.alias("i"), F.concat(F.substr("text", F.lit(1), i - 1), F.substr("text", i + 1)).alias("left")))
-    variants = rows.where(F.length("text") > 0).select("id", "first", "shorter", "rest", F.explode(deleted).alias("v"))
-    same_length = variants.where("shorter = 0").select(
-        "id", "first", F.lit("replaced").alias("side"), F.xxhash64("rest", "v.i", "v.left").alias("key"))
-    longer = variants.where("shorter = 1").select(
-        "id", "first", F.lit("longer").alias("side"), F.xxhash64("rest", F.lit(0), "v.left").alias("key"))
-    whole = rows.where("shorter = 0").select(
-        "id", "first", F.lit("shorter").alias("side"), F.xxhash64("rest", F.lit(0), "text").alias("key"))
-    # distinct lines with one key differ in one place, so such a group is small
-    group = Window.partitionBy("key")
-    earliest = {side: F.min(F.when(F.col("side") == side, F.struct("first", "id"))).over(group)
-                for side in ("replaced", "longer", "shorter")}
-    other = (F.when(F.col("side") == "replaced", earliest["replaced"])
-             .when(F.col("side") == "longer", earliest["shorter"]).otherwise(earliest["longer"]))
-    pairs = (same_length.unionAll(longer).unionAll(whole).withColumn("other", other)
-             .where(F.col("other.first") < F.col("first")).select("id", F.col("other.id").alias("other")).distinct())
-    texts = found.select("id", "line").distinct()
-    return (pairs.join(texts, "id").join(texts.toDF("other", "earlier"), "other")
-            .where(F.levenshtein("line", "earlier", 1) >= 0).select("id").distinct())
-
-
-def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` without lines that an earlier one equals or resembles within one edit.
+    parts = stored(lines.select("id", F.explode(_part_keys(F.col("line"), max_edits)).alias("key")), "line-parts")
+    shared = (parts.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+              .where("low < high").select("key"))
+    alike = parts.join(small_side(stored(shared, "shared-parts")), "key").distinct()
+    alike = stored(alike.join(distinct.select("id", "first"), "id"), "alike-lines")
+    firsts = stored(alike.select("id", "first").distinct(), "alike-firsts")
+    texts = stored(lines.join(small_side(firsts), "id").where(F.struct("doc_id", "at").eqNullSafe(F.col("first")))
+                   .select("id", "line").distinct(), "alike-texts")
+
+    def within(pairs: DataFrame) -> DataFrame:
+        """The ``id`` of pairs (``id``, ``other``) that are alike."""
+        return (pairs.distinct().join(texts, "id").join(texts.toDF("other", "earlier"), "other")
+                .where(F.levenshtein("line", "earlier", max_edits) >= 0).select("id").distinct())
+
+    earliest = alike.groupBy("key").agg(F.min(F.struct("first", "id")).alias("earliest"))
+    rows = stored(alike.join(earliest, "key").where(F.col("id") != F.col("earliest.id"))
+                  .select("key", "id", "first", F.col("earliest.id").alias("other")), "later-lines")
+    near = stored(within(rows.select("id", "other")), "near-earliest")
+    rest = rows.join(near, "id", "left_anti").select("key", "id", "first")
+    others = rows.select("key", F.col("id").alias("other"), F.col("first").alias("before"))
+    return near.unionAll(within(rest.join(others, "key").where("before < first").select("id", "other")))
+
+
+def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> DataFrame:
+    """``docs`` without lines that an earlier one equals or resembles within ``max_edits``.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Every line of at least
     ``min_chars`` characters is compared with all others, in whole. Shorter ones are only
@@ -96,7 +82,7 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     lines = stored(text_lines(docs).where(compared).select("doc_id", "at", F.xxhash64("line").alias("id")), "lines")
     distinct = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"),
                                               F.count(F.lit(1)).alias("times")), "distinct-lines")
-    near = stored(near_lines(docs, distinct, min_chars).withColumn("near", F.lit(True)), "near-lines")
+    near = stored(near_lines(docs, distinct, min_chars, max_edits).withColumn("near", F.lit(True)), "near-lines")
     repeats = distinct.join(near, "id", "left").where("times > 1 OR near").select("id", "first", "near")
     removed = (lines.join(small_side(repeats), "id")
                .where(F.col("near").isNotNull() | ~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
