@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import (decontamination, exact, jaccard, lines, mixing, pages, pieces, quality, sharding, token_files)
+from tidemark.llm import (decontamination, exact, jaccard, language, lines, mixing, pages, pieces, quality, sharding, token_files)
 from tidemark.session import new_work_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -87,6 +87,15 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.deduplicate_lines(table(spark, root, "documents"))
 
 
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of them, chosen by a checksum of
+    their ids; ``held_out`` marks the others."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = language.identify(docs, language.train(docs.where(~held_out).select("text", "lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def encoded(docs: DataFrame) -> DataFrame:
     """Write the token ids of ``docs`` to a new folder of token files and read them back."""
     path = new_work_dir(docs.sparkSession, "tokens")

@@ -22,11 +22,12 @@ _MASK = (1 << 64) - 1
 
 
 class WordTable:
-    """Which bytes form words; ``separators`` are the ASCII bytes that do not."""
+    """Which bytes form words; ``separators`` are the ASCII bytes that do not. With
+    ``fold_case``, A-Z count as a-z."""
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, fold_case: bool = True):
         self.separators = separators
-        table = bytearray(range(256)).lower()
+        table = bytearray(range(256)).lower() if fold_case else bytearray(range(256))
         table[0] = 255  # a byte that UTF-8 never uses; 0 marks separators
         for byte in separators:
             table[byte] = 0
@@ -58,6 +59,8 @@ class WordTable:
 
 # Words are runs of characters other than white space.
 SPACED = WordTable(WHITE_SPACE)
+# The same, telling upper from lower case.
+SPACED_CASED = WordTable(WHITE_SPACE, fold_case=False)
 # Words are runs of letters and digits; all other ASCII characters separate them.
 ALPHANUMERIC = WordTable(bytes(b for b in range(128) if not chr(b).isalnum()))
 
