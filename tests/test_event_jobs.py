@@ -1,6 +1,6 @@
 import pytest
 
-from tidemark.plans import access, behavior, caller, calls, logins, messages, shop
+from tidemark.plans import access, arrival, behavior, caller, calls, logins, messages, shop
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     ("order_by", messages.order_by, messages.ORDER_BY_SQL),
     ("serial_dedup", messages.serial_dedup, messages.SERIAL_DEDUP_SQL),
     ("top_n_updates", messages.top_n_updates, messages.TOP_N_UPDATES_SQL),
+    ("top_n_stays", messages.top_n_stays, messages.TOP_N_STAYS_SQL),
+    ("question_entry_report", messages.question_entry_report, messages.QUESTION_ENTRY_REPORT_SQL),
+    ("url_latency_percentiles", access.url_latency_percentiles, access.URL_LATENCY_PERCENTILES_SQL),
+    ("watermark_loss_report", arrival.watermark_loss_report, arrival.WATERMARK_LOSS_REPORT_SQL),
     ("processing_time_window", messages.processing_time_window, messages.PROCESSING_TIME_WINDOW_SQL),
 ]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, patterns, scan
-from tidemark.plans import behavior, logins, messages, sensors, shop, text
+from tidemark.plans import access, arrival, behavior, logins, messages, sensors, shop, text
 from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     ("monotonic_watermark", logins.monotonic_watermark, logins.MONOTONIC_WATERMARK_SQL),
     ("expiring_totals", shop.expiring_totals, shop.EXPIRING_TOTALS_SQL),
     ("top_n_updates", messages.top_n_updates, messages.TOP_N_UPDATES_SQL),
+    ("top_n_stays", messages.top_n_stays, messages.TOP_N_STAYS_SQL),
+    ("url_latency_percentiles", access.url_latency_percentiles, access.URL_LATENCY_PERCENTILES_SQL),
+    ("watermark_loss_report", arrival.watermark_loss_report, arrival.WATERMARK_LOSS_REPORT_SQL),
     ("running_word_count", text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
 ]
 

@@ -112,7 +112,8 @@ def envelope_schema(payload: StructType | None = MESSAGE_PAYLOAD_SCHEMA) -> Stru
 
 def json_envelope(value: Column | str, payload: StructType | None = MESSAGE_PAYLOAD_SCHEMA) -> Column:
     """Bind a JSON envelope by field name; the struct's ``valid`` is false for null,
-    truncated or otherwise malformed JSON (Spark returns a struct of nulls for those)."""
+    truncated or otherwise malformed JSON (Spark returns a struct of nulls for those), also
+    when more text follows the object."""
     value = F.col(value) if isinstance(value, str) else value
     parsed = F.from_json(value, envelope_schema(payload),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
@@ -121,5 +122,7 @@ def json_envelope(value: Column | str, payload: StructType | None = MESSAGE_PAYL
               parsed["serial_number"].alias("serial_number")]
     if payload is not None:
         fields.append(parsed["data"].alias("data"))
-    valid = value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    # Spark reads up to the end of the first object; as a list's item, the text must be one object
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    valid = value.isNotNull() & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull() & alone
     return F.struct(*fields, F.coalesce(valid, F.lit(False)).alias("valid"))

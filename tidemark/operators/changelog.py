@@ -129,5 +129,59 @@ def change_messages(changelog: DataFrame, key: str, image: Sequence[str]) -> Dat
 
 
 def as_text(col: Column) -> Column:
-    """A value's text form; doubles give the shortest decimal that reads back the same."""
-    return col.cast("string")
+    """A value's text form; doubles give the shortest decimal that reads back the same, with
+    all digits written out (0.0005, not 5.0E-4) and at least one after the point."""
+    text = col.cast("string")
+    power = F.substring_index(text, "E", -1).cast("int")
+    digits = F.rtrim(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), F.lit("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    after = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(after == "", "0").otherwise(after))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.rlike("^-?[0-9.]+E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
+
+
+def top_n_stays(rows: DataFrame, keys: Sequence[str], score: str, order: str, time: str, n: int = 2) -> DataFrame:
+    """How long each row stays in its key's continuously updated top ``n`` by ``score``
+    (descending; an equal score ranks below the earlier arrival): its ``time`` as
+    ``entered_at``, and ``left_<order>`` and ``left_at`` of the row that pushed it out, null if
+    it is still there.
+
+    A row that enters a full top pushes out the n-th best before it. So the running n-th best,
+    with its ``order``, names both, and a row's entry and exit meet by that number."""
+    rows, ranges = cut(rows.select(*keys, score, order, time), keys, order)
+    own = F.struct(F.col(score).alias("score"), (-F.col(order)).alias("back"))
+    staged = rows.withColumn("_left1", own)
+    for k in range(1, n + 1):
+        # the k-th best so far is the best of what the (k-1)-th best has left behind
+        if k > 1:
+            better = F.col(f"_best{k - 1}")
+            staged = staged.withColumn(f"_left{k}", F.when(better.isNotNull(), F.least(own, better)))
+        staged = prefix_aggregate(staged, f"_left{k}", "max", order, f"_best{k}", keys, ranges=ranges)
+    last = F.col(f"_best{n}")
+    nothing, never = F.lit(None).cast("bigint"), F.lit(None).cast(rows.schema[time].dataType)
+    entry = F.struct(F.col(order).alias("row"), F.col(score).alias("score"), F.col(time).alias("entered_at"),
+                     nothing.alias("left"), never.alias("left_at"))
+    leave = F.struct((-last["back"]).alias("row"), F.lit(None).cast(rows.schema[score].dataType).alias("score"),
+                     never.alias("entered_at"), F.col(order).alias("left"), F.col(time).alias("left_at"))
+    entries = staged.where(last.isNull() | (own > last))
+    events = entries.select(*keys, F.inline(F.when(last.isNull(), F.array(entry)).otherwise(F.array(entry, leave))))
+    return events.groupBy(*keys, F.col("row").alias(order)).agg(
+        F.max("score").alias(score), F.max("entered_at").alias("entered_at"), F.max("left").alias(f"left_{order}"),
+        F.max("left_at").alias("left_at"))
+
+
+def caught_up(snapshot: DataFrame, events: DataFrame, db: str, table: str, row_schema: StructType | str, key: str) -> DataFrame:
+    """A table as it is after all ``events``, from a ``snapshot`` that was read while changes
+    went on and the change log that overlaps it. Each snapshot row carries the ``seq`` up to
+    which it has seen changes; per ``key`` the newest image counts, wherever it comes from, and
+    a deletion after the snapshot stays one. The order of arrival does not matter."""
+    changes = parse_change_events(events).where((F.col("db") == db) & (F.col("table_name") == table))
+    image = F.from_json(F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")), row_schema)
+    columns = [c for c in snapshot.columns if c != "seq"]
+    typed = changes.select("seq", (F.col("op") != "d").alias("alive"), image.alias("image")).select(
+        "seq", "alive", *[F.col(f"image.{c}").alias(c) for c in columns])
+    both = typed.unionByName(snapshot.withColumn("alive", F.lit(True)))
+    newest = both.groupBy(key).agg(F.max(F.struct("seq", "alive", *[c for c in columns if c != key])).alias("newest"))
+    return newest.where("newest.alive").select(*[F.col(c if c == key else f"newest.{c}").alias(c) for c in columns])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.parsing import (MESSAGE_PAYLOAD_SCHEMA, access_log_line, json_envelope,
                                        sensor_line)
@@ -23,10 +23,11 @@ class Parsed(NamedTuple):
 
 
 def _split(df: DataFrame, parsed_col: str, keep: list[str], fields: list[str],
-           raw_col: str) -> Parsed:
+           raw_col: str, here: Column | None = None) -> Parsed:
     valid = F.col(f"{parsed_col}.valid")
-    rows = df.where(valid).select(*keep, *[F.col(f"{parsed_col}.{f}").alias(f) for f in fields])
-    malformed = df.where(~valid).select(*keep, F.col(raw_col))
+    here = F.lit(True) if here is None else here
+    rows = df.where(valid & here).select(*keep, *[F.col(f"{parsed_col}.{f}").alias(f) for f in fields])
+    malformed = df.where(~valid & here).select(*keep, F.col(raw_col))
     both = df.select(*keep, *[F.col(f"{parsed_col}.{f}").alias(f) for f in fields],
                      F.when(~valid, F.col(raw_col)).alias(raw_col), valid.alias("valid"))
     return Parsed(rows, malformed, both)
@@ -55,9 +56,9 @@ def parse_sensor_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)) -> Parsed:
     """Access log lines to requests ``ip, ts, method, url, elapsed_ms``."""
     # Spark copies a column's expression into a filter on it, and so would parse twice,
-    # unless the expression reads the partition id
-    staged = lines.withColumn("_p", F.when(F.spark_partition_id() >= 0, access_log_line(F.col(line_col))))
-    return _split(staged, "_p", list(keep), ["ip", "ts", "method", "url", "elapsed_ms"], line_col)
+    # unless the filter also reads a partition id that is given to the rows before it
+    staged = lines.withColumn("_p", access_log_line(F.col(line_col))).withColumn("_task", F.spark_partition_id())
+    return _split(staged, "_p", list(keep), ["ip", "ts", "method", "url", "elapsed_ms"], line_col, F.col("_task") >= 0)
 
 
 def parse_json_envelopes(messages: DataFrame, value_col: str = "value",

@@ -37,3 +37,26 @@ def window_top_n(rows: DataFrame, key: str, t_ms: Column | str, size: int | str,
     if n is not None:
         ranked = ranked.where(F.col("rank") <= n)
     return ranked.select(ms_to_timestamp("window_end_ms").alias("window_end"), "rank", key, count_col)
+
+
+def heavy_summary(rows: DataFrame, key: str, span: str, size: int) -> DataFrame:
+    """A summary per ``span`` whose size does not grow with the input: the exact counts of the
+    ``size`` most frequent keys, and the count of all rows with a null key.
+
+    A key left out has at most 1 / (size + 1) of a span's rows. So over any number of spans the
+    sum of a key's kept counts is never above the true count, and below it by at most that
+    share of all their rows."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(span, key).agg(F.count(F.lit(1)).alias("n"))
+    nth = F.row_number().over(Window.partitionBy(span).orderBy(F.desc("n"), key))
+    kept = counts.withColumn("_nth", nth).where(F.col("_nth") <= size).drop("_nth")
+    everything = rows.groupBy(span).agg(F.count(F.lit(1)).alias("n"))
+    return kept.unionByName(everything.withColumn(key, F.lit(None).cast(rows.schema[key].dataType)))
+
+
+def frequent_in(summary: DataFrame, key: str, span: str, wanted: DataFrame, label: str, percent: float) -> DataFrame:
+    """Keys that have about ``percent`` or more of all rows of a set of spans, from their
+    summaries alone. ``wanted`` lists the spans (``span``) of each set (``label``). Returns
+    ``label``, ``key``, the estimate ``n`` and ``total``, the exact number of all rows."""
+    sums = wanted.join(summary, span).groupBy(label, key).agg(F.sum("n").alias("n"))
+    total = F.max(F.when(F.col(key).isNull(), F.col("n"))).over(Window.partitionBy(label)).alias("total")
+    return sums.select(label, key, "n", total).where(F.col(key).isNotNull() & (F.col("n") * 100 >= F.col("total") * percent))

@@ -132,8 +132,9 @@ def early_window_results(rows: DataFrame, keys: Sequence[str], t_ms: Column | st
                          every: int | str, value: str) -> DataFrame:
     """Provisional results of each window as of every ``every`` of event time before it
     closes: per key, window and sub-interval end ``as_of``, the count, minimum and
-    maximum of ``value`` over the window's rows with time before ``as_of``. The last
-    row of a window (``as_of`` = window end) is its final result."""
+    maximum of ``value`` over the window's rows with time before ``as_of``. Results begin
+    with the sub-interval of the window's first row and come for each one from then on, also
+    without new rows. The last one (``as_of`` = window end) is final."""
     every_ms, size_ms = duration_ms(every), duration_ms(size)
     windowed = assign_windows(rows, t_ms, size)
     t = F.col(t_ms) if isinstance(t_ms, str) else t_ms
@@ -148,8 +149,10 @@ def early_window_results(rows: DataFrame, keys: Sequence[str], t_ms: Column | st
     per_step = staged.select(*part, F.explode(steps).alias("_s")).groupBy(*part, F.col("_s._as_of").alias("_as_of")).agg(
         F.sum("_s._one").alias("_n"), F.min("_s._value").alias("_min"), F.max("_s._value").alias("_max"))
     w = Window.partitionBy(*part).orderBy("_as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per_step.select(*part, ms_to_timestamp("_as_of").alias("as_of"),
-                          F.sum("_n").over(w).alias("count"), F.min("_min").over(w).alias("min_" + value),
-                          F.max("_max").over(w).alias("max_" + value),
-                          (F.col("_as_of") == F.col("window_end_ms")).alias("is_final"))
+    upto = F.coalesce(F.lead("_as_of").over(Window.partitionBy(*part).orderBy("_as_of")), F.col("_as_of") + 1) - 1
+    totals = per_step.select(*part, F.sum("_n").over(w).alias("count"), F.min("_min").over(w).alias("min_" + value),
+                             F.max("_max").over(w).alias("max_" + value), F.sequence("_as_of", upto, F.lit(every_ms)).alias("_steps"))
+    out = totals.withColumn("_as_of", F.explode("_steps")).select(
+        *part, ms_to_timestamp("_as_of").alias("as_of"), "count", "min_" + value, "max_" + value,
+        (F.col("_as_of") == F.col("window_end_ms")).alias("is_final"))
     return window_bounds_as_timestamps(out).drop("window_start_ms", "window_end_ms")

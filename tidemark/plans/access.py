@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.parsing import response_status
 from tidemark.functions.time import duration_ms, utc_date
-from tidemark.operators import udx
+from tidemark.operators import aggregates, udx
 from tidemark.operators.etl import parse_access_log, write_parsed
 from tidemark.operators.rankings import window_top_n
 from tidemark.session import new_work_dir
@@ -69,6 +69,12 @@ def url_latency_by_window(spark: SparkSession, root: str) -> DataFrame:
     return out.select("url", "window_start", "window_end", "requests", "avg_elapsed_ms", "max_elapsed_ms")
 
 
+def url_latency_percentiles(spark: SparkSession, root: str, utc_offset: str = "8 hours") -> DataFrame:
+    """The exact median, 95th and 99th percentile of the elapsed time of every URL and local day."""
+    local = requests(spark, root).select("url", utc_date(F.col("t_ms") + F.lit(duration_ms(utc_offset))).alias("day"), "elapsed_ms")
+    return aggregates.exact_percentiles(local, ["url", "day"], "elapsed_ms", {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}, "requests")
+
+
 def url_status_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests per URL and response status, with their share of the URL's requests."""
     rows = parse_access_log(read_table(spark, root, "access_lines"), keep=("seq", "line")).rows
@@ -148,3 +154,10 @@ WITH r AS ({REQUESTS_SQL}), s AS (
   FROM s GROUP BY 1, 2)
 SELECT *, requests / sum(requests) OVER (PARTITION BY url) AS share FROM c
 """
+
+URL_LATENCY_PERCENTILES_SQL = f"""
+WITH r AS ({REQUESTS_SQL})
+SELECT url, CAST(make_timestamp(epoch_ms(ts) * 1000 + CAST(28800000000 AS BIGINT)) AS DATE) AS day, count(*) AS requests,
+       quantile_disc(elapsed_ms, 0.5) AS p50_ms, quantile_disc(elapsed_ms, 0.95) AS p95_ms, quantile_disc(elapsed_ms, 0.99) AS p99_ms
+FROM r GROUP BY 1, 2
+"""

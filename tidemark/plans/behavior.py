@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import epoch_ms
 from tidemark.operators import relational, windows
-from tidemark.operators.rankings import window_top_n
+from tidemark.operators.rankings import frequent_in, heavy_summary, window_top_n
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
 from tidemark.sources.tables import read_table
@@ -21,6 +21,7 @@ VIEW = "pv"
 SIZE = "1 minute"
 SLIDE = "1 hour"
 TOP_N = 3
+SUMMARY_ITEMS = 1000
 DISORDER = "1 second"
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -46,6 +47,31 @@ def hot_categories(spark: SparkSession, root: str) -> DataFrame:
     return _rank(views, "category_id").select("window_end", "rank", "category_id", "views")
 
 
+def hourly_view_summary(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write a summary of each UTC hour's page views to a new folder: ``hour`` (epoch hours),
+    ``item_id``, ``n``. A thousand items an hour keep every estimate within 0.1 percent."""
+    views = page_views(spark, root).select("item_id", F.expr("t_ms div 3600000").alias("hour"))
+    return files.write_table(heavy_summary(views, "item_id", "hour", SUMMARY_ITEMS), path)
+
+
+def most_viewed(summary: DataFrame, spans: DataFrame) -> DataFrame:
+    """Items with about one percent or more of the page views of each span of whole hours, from
+    the hourly summaries: all items above that share and none below 0.8 percent. ``spans`` has
+    ``first_hour`` and ``end_hour`` (exclusive), in epoch hours."""
+    hours = spans.where("end_hour > first_hour").withColumn("hour", F.explode(F.expr("sequence(first_hour, end_hour - 1)")))
+    labelled = hours.select(F.struct("first_hour", "end_hour").alias("span"), "hour")
+    found = frequent_in(summary, "item_id", "hour", labelled, "span", 0.9)
+    return found.select("span.first_hour", "span.end_hour", "item_id", F.col("n").alias("views"), F.col("total").alias("span_views"))
+
+
+def hot_items_any_span(spark: SparkSession, root: str) -> DataFrame:
+    """The most viewed items of every 24 hours that end on a full hour."""
+    summary = hourly_view_summary(spark, root, f"{new_work_dir(spark, 'view_summary')}/hours")
+    ends = summary.select("hour").distinct().select(F.explode(F.expr("sequence(hour + 1, hour + 24)")).alias("end_hour")).distinct()
+    found = most_viewed(summary, ends.withColumn("first_hour", F.col("end_hour") - 24))
+    return found.select(F.timestamp_millis(F.col("end_hour") * 3_600_000).alias("span_end"), "item_id", "views", "span_views")
+
+
 def item_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per item, the users who viewed it, those who later put it in the cart and those who
     then bought it. Each step keeps its first time per user and item."""

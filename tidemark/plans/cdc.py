@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import changelog
 from tidemark.session import new_work_dir
-from tidemark.sinks import topics, wide
+from tidemark.sinks import files, topics, wide
 from tidemark.sources import topics as topic_source
 from tidemark.sources.tables import read_table
 from tidemark.sources.wide import utf8_text, wide_column_scan
@@ -42,6 +42,12 @@ def cdc_row_history(spark: SparkSession, root: str) -> DataFrame:
     return changelog.row_history(events(spark, root), DB, TABLE, ROW_SCHEMA, "id")
 
 
+def caught_up_table(snapshot: DataFrame, change_events: DataFrame, path: str) -> DataFrame:
+    """Write the sensor table as it is after all changes to a new folder, from a snapshot that
+    was read during them (``id, times, temp, seq``) and the overlapping change log."""
+    return files.write_table(changelog.caught_up(snapshot, change_events, DB, TABLE, ROW_SCHEMA, "id"), path)
+
+
 def cdc_database_feed(spark: SparkSession, root: str) -> DataFrame:
     return changelog.database_feed(events(spark, root), DATABASES)
 

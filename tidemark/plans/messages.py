@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.functions.parsing import MAX_EPOCH_SECONDS
+from tidemark.functions.time import utc_date
 from tidemark.operators import changelog, relational, windows
 from tidemark.operators.etl import parse_json_envelopes, write_parsed
 from tidemark.session import new_work_dir
@@ -64,6 +66,29 @@ def top_n_updates(spark: SparkSession, root: str) -> DataFrame:
         .select("seq", "app_id", "send_time", "serial_number")
 
 
+def top_n_stays(spark: SparkSession, root: str) -> DataFrame:
+    """How long each message stays in its app's top two by send time, and what pushed it out."""
+    rows = parse_json_envelopes(read_table(spark, root, "app_messages"), keep=("seq", "arrival"), with_payload=False).rows
+    rows = rows.where(F.col("send_time").isNotNull() & F.col("app_id").isNotNull())
+    return changelog.top_n_stays(rows, ["app_id"], "send_time", "seq", "arrival", TOP_N) \
+        .select("seq", "app_id", "send_time", "entered_at", "left_seq", "left_at")
+
+
+def question_entry_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exam questions entered per school, subject and UTC day: entries, different questions
+    and different users. A re-sent message counts once; days that are no epoch seconds are null."""
+    kept = relational.first_per_key(envelopes(spark, root).select("seq", "serial_number", "data"), "serial_number", "seq")
+    uploaded = F.col("data.upload_time")
+    seconds = F.when(uploaded.rlike(r"^[0-9]+\z"), uploaded.try_cast("bigint"))
+    day = F.when(seconds <= MAX_EPOCH_SECONDS, utc_date(seconds * 1000))
+    entries = kept.where(F.col("data.question_id").isNotNull()).select(
+        F.col("data.user_school_id").alias("school_id"), F.col("data.question_subject_id").alias("subject_id"),
+        day.alias("day"), "data.question_id", "data.user_guid")
+    return entries.groupBy("school_id", "subject_id", "day").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("question_id").alias("questions"),
+        F.count_distinct("user_guid").alias("users"))
+
+
 def processing_time_window(spark: SparkSession, root: str) -> DataFrame:
     """Messages per key in 10-second windows of arrival (ingestion) time."""
     rows = read_table(spark, root, "app_messages").select("msg_key", F.unix_millis("arrival").alias("t_ms"))
@@ -133,3 +158,26 @@ SELECT msg_key, make_timestamp(w * 1000) AS window_start, make_timestamp((w + 10
 FROM (SELECT msg_key, epoch_ms(arrival) - epoch_ms(arrival) % 10000 AS w FROM app_messages)
 GROUP BY msg_key, w
 """
+
+TOP_N_STAYS_SQL = f"""
+WITH e AS (SELECT * FROM ({ENVELOPES_SQL}) JOIN app_messages USING (seq) WHERE send_time IS NOT NULL AND app_id IS NOT NULL),
+above AS (
+  SELECT e.seq, o.seq AS other, row_number() OVER (PARTITION BY e.seq ORDER BY o.seq) AS nth
+  FROM e JOIN e o ON o.app_id = e.app_id AND (o.send_time > e.send_time OR (o.send_time = e.send_time AND o.seq < e.seq)))
+SELECT e.seq, e.app_id, e.send_time, e.arrival AS entered_at, a.other AS left_seq, o.arrival AS left_at
+FROM e LEFT JOIN above a ON a.seq = e.seq AND a.nth = 2 LEFT JOIN e o ON o.seq = a.other
+WHERE a.other IS NULL OR a.other > e.seq
+"""
+
+QUESTION_ENTRY_REPORT_SQL = f"""
+WITH k AS ({SERIAL_DEDUP_SQL}),
+d AS (
+  SELECT j.data.user_school_id AS school_id, j.data.question_subject_id AS subject_id, j.data.upload_time AS uploaded,
+         j.data.question_id AS question_id, j.data.user_guid AS user_guid
+  FROM k JOIN ({JSON_ENVELOPE_ETL_SQL}) j USING (seq) WHERE j.data.question_id IS NOT NULL)
+SELECT school_id, subject_id,
+       CASE WHEN regexp_full_match(uploaded, '[0-9]+') AND TRY_CAST(uploaded AS BIGINT) <= 9999999999
+            THEN CAST(make_timestamp(TRY_CAST(uploaded AS BIGINT) * 1000000) AS DATE) END AS day,
+       count(*) AS entries, count(DISTINCT question_id) AS questions, count(DISTINCT user_guid) AS users
+FROM d GROUP BY 1, 2, 3
+"""

@@ -321,7 +321,7 @@ EARLY_WINDOW_RESULTS_SQL = _with_readings("""
   SELECT id, ts - ts % 60 AS ws, least(ts - ts % 60 + ((ts % 60) // 10 + 1) * 10, ts - ts % 60 + 60) AS step,
          temperature
   FROM readings
-), steps AS (SELECT id, ws, step FROM s UNION SELECT id, ws, ws + 60 FROM s)
+), steps AS (SELECT DISTINCT id, ws, unnest(range(step, ws + 61, 10)) AS step FROM s)
 SELECT p.id, make_timestamp(p.ws * 1000000) AS window_start, make_timestamp((p.ws + 60) * 1000000) AS window_end,
        make_timestamp(p.step * 1000000) AS as_of, count(*) AS count, min(s.temperature) AS min_temperature,
        max(s.temperature) AS max_temperature, p.step = p.ws + 60 AS is_final
