@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.storage import map_texts, stored
+from tidemark.llm.storage import map_texts
 from tidemark.llm.words import SPACED_CASED, hash_words, mix, slices
 
 MIN_REPEATS, MIN_WORDS = 4, 6
@@ -194,10 +194,9 @@ def collapse_runs(docs: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
     goes if any run holds it after that run's first period. A null text counts as empty."""
     runs = find_runs(docs, tile_words).groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).agg(
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
-    # written first, so that Spark knows whether they are few enough to send to every task
-    runs = stored(runs, "periodic-runs")
     texts = docs.select("doc_id", "text")
-    joined = texts.join(runs, texts["doc_id"].eqNullSafe(runs["_doc"]) & (F.xxhash64("text") == runs["_digest"]), "left")
+    # one way for tables of all sizes: each text moves once
+    joined = texts.join(runs.hint("merge"), texts["doc_id"].eqNullSafe(runs["_doc"]) & (F.xxhash64("text") == runs["_digest"]), "left")
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
