@@ -9,6 +9,7 @@ content is the document's token ids, little-endian, 16 or 32 bits each.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import zlib
@@ -32,8 +33,9 @@ from tidemark.llm.words import slices
 IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 NULL_ID = -(1 << 63)
-# With more words than this, a process forgets them all and starts again.
-REMEMBERED_WORDS = 600_000
+# A process remembers the ids of at most so many words, none longer than so many characters;
+# texts are encoded about so many bytes at a time.
+REMEMBERED_WORDS, REMEMBERED_LENGTH, BYTES_AT_ONCE = 300_000, 40, 1 << 20
 FILE_COLUMNS = "part int, file string, n_docs bigint, n_tokens bigint"
 
 
@@ -43,7 +45,9 @@ class TextEncoder:
     Such a tokenizer cuts every text before a single blank or line break that stands between
     two other characters, and only the pieces right after such a cut start with that
     character. So the words between can be encoded apart: words not met before are encoded
-    in one go, and their ids remembered. Texts with wider gaps are encoded as they are."""
+    in one go, and their ids remembered. A mark after a word's last letter is a piece of its
+    own. Texts with wider gaps, and those for other kinds of tokenizers, are encoded as they
+    are."""
     _gap = re.compile(r"[ \n](?:(?<=\s[ \n])|(?=\s))")
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -58,6 +62,11 @@ class TextEncoder:
             self.starts[character][[i for piece, i in vocabulary.items() if piece.startswith(written)]] = True
         self.end = np.array([end_id], self.dtype).tobytes()
         self.known: dict[str, bytes] = {}
+        kind = json.loads(tokenizer_json)
+        cuts = kind.get("pre_tokenizer") or {}
+        self.cuts_at_blanks = (kind.get("normalizer") is None and kind.get("post_processor") is None and cuts.get("type") == "ByteLevel"
+                               and cuts.get("use_regex", True) and not cuts.get("add_prefix_space"))
+        self.marks = dict(zip(".,;:!?", self._whole(list(".,;:!?")), strict=True))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
@@ -73,19 +82,42 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, packed."""
-        even = [not (t[:1].isspace() or t[-1:].isspace() or self._gap.search(t)) for t in texts]
+        even = [self.cuts_at_blanks and not (t[:1].isspace() or t[-1:].isspace() or self._gap.search(t)) for t in texts]
         # words after a blank stand without it, words after a line break with it
         words = [t.replace("\n", " \n").split(" ") if ok else [t] for t, ok in zip(texts, even)]
-        later = [w[1:] for w in words]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = set(chain.from_iterable(later)).difference(self.known)
-        lines = [w for w in new if w[0] == "\n"]
-        blanks = list(new.difference(lines))
+        firsts = self._whole([w[0] for w in words])
+        found = [list(map(self.known.get, w)) for w in words]
+        new: set[str] = set()
+        missing: list[list[int]] = []
+        for own, ids in zip(words, found):
+            ids[0] = b""  # the first word has ids of its own
+            gaps, at = [], 0
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append(at)
+            missing.append(gaps)
+            new.update(map(own.__getitem__, gaps))
+        marked = {w for w in new if w[-1] in self.marks and w[-2:-1].isalpha()}
+        unknown = (new - marked).union(w[:-1] for w in marked).difference(self.known)
+        lines = [w for w in unknown if w[0] == "\n"]
+        blanks = list(unknown.difference(lines))
         self._learn(lines, "".join(lines), "\n")
         self._learn(blanks, " " + " ".join(blanks), " ")
-        return [b"".join([first, *map(self.known.__getitem__, rest), self.end])
-                for first, rest in zip(self._whole([w[0] for w in words]), later)]
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
+        for own, ids, gaps in zip(words, found, missing):
+            for at in gaps:
+                ids[at] = self.known[own[at]]
+        self._forget(new | unknown, words)
+        return [b"".join([first, *ids, self.end]) for first, ids in zip(firsts, found)]
+
+    def _forget(self, new: set[str], words: list[list[str]]) -> None:
+        """Keep the memory of words small: long ones leave at once and, when there are too many,
+        only those stay that the latest texts share with earlier ones."""
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {w: self.known[w] for w in set(chain.from_iterable(words)).difference(new) if w in self.known}
 
 
 class SharedEncoder:
@@ -158,7 +190,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
     shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer_json, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches)
+        parts = slices(batches, max_bytes=BYTES_AT_ONCE)
         first = next(parts, None)
         if first is None:
             return

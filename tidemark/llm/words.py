@@ -149,7 +149,7 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 * PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+           max_bytes: int = 2 * PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """The batches cut into runs of rows with about ``max_bytes`` of text each (one row at
     least), together with those rows' texts."""
     for batch in batches:
