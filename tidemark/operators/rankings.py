@@ -57,6 +57,10 @@ def frequent_in(summary: DataFrame, key: str, span: str, wanted: DataFrame, labe
     """Keys that have about ``percent`` or more of all rows of a set of spans, from their
     summaries alone. ``wanted`` lists the spans (``span``) of each set (``label``). Returns
     ``label``, ``key``, the estimate ``n`` and ``total``, the exact number of all rows."""
-    sums = wanted.join(summary, span).groupBy(label, key).agg(F.sum("n").alias("n"))
+    # a key with that share of several spans together has it in one of them at least
+    everything = summary.where(F.col(key).isNull())
+    share = summary.join(everything.select(span, F.col("n").alias("_all")), span).where(F.col("n") * 100 >= F.col("_all") * percent)
+    often = summary.join(share.where(F.col(key).isNotNull()).select(key).distinct(), key, "left_semi")
+    sums = wanted.join(often.unionByName(everything), span).groupBy(label, key).agg(F.sum("n").alias("n"))
     total = F.max(F.when(F.col(key).isNull(), F.col("n"))).over(Window.partitionBy(label)).alias("total")
     return sums.select(label, key, "n", total).where(F.col(key).isNotNull() & (F.col("n") * 100 >= F.col("total") * percent))
