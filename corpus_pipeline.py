@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.llm import decontamination, jaccard, jobs, mixing, quality
 from tidemark.llm.storage import stored
 
-# Benchmark items with fewer words are common phrases rather than passages.
-MIN_PASSAGE_WORDS = 5
-
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier finds good; it learns from the labels."""
@@ -28,17 +25,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return decontamination.drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"), min_words=MIN_PASSAGE_WORDS)
+    return decontamination.drop_contaminated(docs, jobs.table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of a weighted mix of all sources, each as often as the mix reads it."""
+    """The documents of a weighted mix of all sources, each as often as the mix reads it and
+    in its order."""
     return mixing.mixed_documents(docs, mixing.weights_by_order(docs, jobs.SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents; returns each document's place in them."""
-    return jobs.encoded(docs)
+    """Token files of all documents, in the order of the mix; returns each document's place
+    in them."""
+    return jobs.encoded(docs, as_written=True)
 
 
 STAGES = [

@@ -55,3 +55,24 @@ def test_odd_rows(spark, documents):
     mixed = mixed_documents(documents(rows), weights)
     assert mixed.columns == documents(rows).columns
     assert {r["doc_id"] for r in mixed.collect()} <= {3, None, 5}
+
+
+def test_the_schedule_sets_the_order(spark, documents):
+    """Against a plain loop: slot k goes to the source whose share holds frac(k * golden ratio)."""
+    rows = [(i, "w " * 512, "ab"[i % 2]) for i in range(200)]
+    weights = {"a": 3, "b": 1}
+    order = [r["source"] for r in mixed_documents(documents(rows), weights).collect()]
+    golden = (5 ** 0.5 - 1) / 2
+    blocks = {"a": 75, "b": 25}  # of 1024 words, two documents each
+    want = ["a" if k * golden % 1 < 0.75 else "b" for k in range(sum(blocks.values()))]
+    assert order[:180] == [s for s in want for _ in range(2)][:180]
+    first = {r["doc_id"]: r["first_slot"] for r in taken_words(documents(rows), weights).collect()}
+    assert {want[slot] for i, slot in first.items() if slot is not None and slot < 90 and i % 2} == {"b"}
+    assert len({slot for slot in first.values() if slot is not None}) > 50
+
+
+def test_clashing_column_names(spark, documents):
+    rows = documents([(1, "a b c"), (2, "d e")]).selectExpr("*", "1 AS slot", "2 AS id", "3 AS doc", "4 AS _copy", "5 AS row")
+    mixed = mixed_documents(rows, {"s": 1})
+    assert mixed.columns == rows.columns
+    assert sorted(r["doc_id"] for r in mixed.collect()) == [1, 2]

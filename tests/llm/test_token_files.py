@@ -7,6 +7,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from tidemark.llm import jobs
+from tidemark.llm.storage import stored
 from tidemark.llm.token_files import TextEncoder, TokenFile, read_tokens, write_file, write_tokens
 
 
@@ -68,3 +69,13 @@ def test_readers_fetch_only_the_documents_they_want():
     damaged[-9 - 12 * 50 + 8] ^= 1
     with pytest.raises(ValueError):
         TokenFile(io.BytesIO(damaged), 2).read(0)
+
+
+def test_written_order_is_kept(spark, documents):
+    rows = [(i * 7919 % 1000, f"text {i}") for i in range(1000)]
+    docs = stored(documents(rows).coalesce(1), "shuffled-texts")
+    got = [r["doc_id"] for r in jobs.encoded(docs, as_written=True).orderBy("start").collect()]
+    assert got == [i for i, _ in rows]
+    assert [r["doc_id"] for r in jobs.encoded(docs).orderBy("start").collect()] == list(range(1000))
+    # not read from files, so there is no such order
+    assert jobs.encoded(documents(rows), as_written=True).count() == 1000

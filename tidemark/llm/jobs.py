@@ -45,7 +45,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a weighted mix of all sources takes from each document."""
+    """Words that a weighted mix of all sources takes from each document, and where in the mix
+    it comes first."""
     docs = table(spark, root, "documents")
     return mixing.taken_words(docs, mixing.weights_by_order(docs, SOURCE_WEIGHTS))
 
@@ -96,10 +97,11 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def encoded(docs: DataFrame) -> DataFrame:
-    """Write the token ids of ``docs`` to a new folder of token files and read them back."""
+def encoded(docs: DataFrame, as_written: bool = False) -> DataFrame:
+    """Write the token ids of ``docs`` to a new folder of token files, by ``doc_id`` or in the
+    order in which the files of ``docs`` hold them, and read them back."""
     path = new_work_dir(docs.sparkSession, "tokens")
-    return token_files.read_tokens(token_files.write_tokens(docs, tokenizer_json(), END_OF_TEXT, path), path)
+    return token_files.read_tokens(token_files.write_tokens(docs, tokenizer_json(), END_OF_TEXT, path, as_written), path)
 
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -118,23 +118,24 @@ def mix_sources(docs: DataFrame, weight_of: Mapping[str | None, float], repeats:
 
 
 def taken_words(docs: DataFrame, weight_of: Mapping[str | None, float]) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words that the mix
-    takes, repeats counted) for every row of ``docs``."""
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words that the mix takes,
+    repeats counted) and ``first_slot`` (the first slot that holds words of it; null if none
+    does) for every row of ``docs``."""
     rows, mix = mix_sources(docs, weight_of)
-    return (rows.join(mix.groupBy("row").agg(F.sum("words").alias("taken")), "row", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return (rows.join(taken, "row", "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))
 
 
 def mixed_documents(docs: DataFrame, weight_of: Mapping[str | None, float]) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``: each as often as the mix
-    reads it, whole even where the mix ends inside it, and absent if not read at all.
-    Texts without words take no part."""
+    """The documents of the mix in its order, with the columns of ``docs``: each as often as
+    the mix reads it, at the slots where the readings begin, whole even where the mix ends
+    inside it, and absent if not read at all. Texts without words take no part."""
     rows, mix = mix_sources(docs, weight_of)
-    times = (mix.join(rows, "row").groupBy("doc_id", "row").agg(F.countDistinct("reading").cast("int").alias("n"))
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("n").alias("_times")))
-    joined = docs.join(small_side(times), docs["doc_id"].eqNullSafe(times["_id"]))
-    return joined.select(*[docs[c] for c in docs.columns],
-                         F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy")).drop("_copy")
+    readings = (mix.join(rows, "row").groupBy(F.col("doc_id").alias("id"), "reading").agg(F.min("slot").alias("slot")))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    return (whole.join(small_side(stored(readings, "mix-readings")), F.col("doc.doc_id").eqNullSafe(F.col("id")))
+            .orderBy("slot", "id").select("doc.*"))
 
 
 def weights_by_order(docs: DataFrame, cycle: Sequence[float]) -> dict[str | None, float]:

@@ -74,12 +74,17 @@ def _all_features(texts: list[bytes | None], at_once: int = 256) -> tuple[np.nda
     return np.concatenate([found.astype(np.int32) for found, _ in parts]), np.cumsum(counts)
 
 
-def fit(texts: list[bytes | None], grades: np.ndarray, n_grades: int, rounds: int = 300,
-        rate: float = 0.1, penalty: float = 3e-5) -> OrdinalModel:
+def fit(texts: list[bytes | None], grades: np.ndarray, n_grades: int, **options: float) -> OrdinalModel:
+    """A model fitted on texts at hand; see ``fit_features``."""
+    return fit_features(*_all_features(texts), grades, n_grades, **options)
+
+
+def fit_features(found: np.ndarray, ends: np.ndarray, grades: np.ndarray, n_grades: int, rounds: int = 300,
+                 rate: float = 0.1, penalty: float = 3e-5) -> OrdinalModel:
     """Maximum-likelihood weights and thresholds by full-batch Adam with an L1 penalty,
     which keeps words that say nothing about quality at zero."""
-    found, ends = _all_features(texts)
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))
+    n_texts = len(ends)
+    rows = np.repeat(np.arange(n_texts, dtype=np.int32), np.diff(ends, prepend=0))
     frequent = np.bincount(found, minlength=1 << FEATURE_BITS) >= MIN_TEXTS
     used = frequent[found]
     kept, found, rows = np.flatnonzero(frequent), found[used], rows[used]
@@ -97,15 +102,15 @@ def fit(texts: list[bytes | None], grades: np.ndarray, n_grades: int, rounds: in
     for step in range(1, rounds + 1):
         gaps = np.exp(params[len(kept) + 1:])
         thresholds = params[len(kept)] + np.concatenate(([0.0], np.cumsum(gaps)))
-        score = np.bincount(rows, params[:len(kept)][found], minlength=len(texts))
+        score = np.bincount(rows, params[:len(kept)][found], minlength=n_texts)
         tail = _sigmoid(score[:, None] - thresholds)
         # likelihood of the observed grade: the difference of two neighbouring tails
-        padded = np.column_stack((np.ones(len(texts)), tail, np.zeros(len(texts))))
-        at = np.arange(len(texts))
+        padded = np.column_stack((np.ones(n_texts), tail, np.zeros(n_texts)))
+        at = np.arange(n_texts)
         chance = np.maximum(padded[at, grades] - padded[at, grades + 1], 1e-9)
         slope = padded * (1 - padded)
-        by_score = -(slope[at, grades] - slope[at, grades + 1]) / chance / len(texts)
-        by_threshold = np.zeros((len(texts), n_grades + 1))
+        by_score = -(slope[at, grades] - slope[at, grades + 1]) / chance / n_texts
+        by_threshold = np.zeros((n_texts, n_grades + 1))
         by_threshold[at, grades] += slope[at, grades] / chance
         by_threshold[at, grades + 1] -= slope[at, grades + 1] / chance
         by_threshold = by_threshold[:, 1:-1].mean(axis=0)
@@ -121,34 +126,46 @@ def fit(texts: list[bytes | None], grades: np.ndarray, n_grades: int, rounds: in
 
 
 def rated_sample(docs: DataFrame, ratings: DataFrame, max_texts: int = SAMPLE_TEXTS,
-                 max_bytes: int = SAMPLE_BYTES) -> tuple[list[bytes], np.ndarray]:
-    """At most ``max_texts`` rated texts, whole, with their grades: those whose ids hash
-    lowest, as many as fit in ``max_bytes``, none longer than a 64th of that. ``ratings``
-    has ``doc_id`` and ``grade``; of several grades of a document the lowest counts."""
+                 max_bytes: int = SAMPLE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of at most ``max_texts`` rated texts, where each text's end, and the
+    grades. The texts are those whose ids hash lowest, as many as fit in ``max_bytes``, none
+    longer than a 64th of that. Tasks read them, in whole, and return only their features.
+    ``ratings`` has ``doc_id`` and ``grade``; of several grades of a document the lowest
+    counts."""
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches):
+            found, ends = features(texts)
+            packed = [own.tobytes() for own in np.split(found.astype("<i4"), ends[:-1])]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("place", "grade", "size")), pa.array(packed, pa.binary())],
+                                             names=["place", "grade", "size", "features"])
     chosen = (ratings.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
               .groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
-    rows = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-                  .where(F.length("text") <= max_bytes // 64), "rated-texts")
-    texts: list[bytes] = []
+    rated = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= max_bytes // 64)
+             .select(F.struct(F.xxhash64("doc_id").alias("at"), F.xxhash64("doc_id", "text").alias("tie")).alias("place"),
+                     "grade", F.octet_length("text").alias("size"), "text"))
+    rows = stored(map_texts(rated, described, "place struct<at: bigint, tie: bigint>, grade int, size int, features binary"),
+                  "rated-texts")
+    found: list[np.ndarray] = []
     grades: list[int] = []
     size = 0
-    for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").toLocalIterator():
-        size += len(row["text"])
+    for row in rows.orderBy("place").toLocalIterator():
+        size += row["size"]
         if size > max_bytes:
             break
-        texts.append(bytes(row["text"]))
+        found.append(np.frombuffer(row["features"], "<i4"))
         grades.append(row["grade"])
-    return texts, np.array(grades, np.int64)
+    return (np.concatenate([np.empty(0, np.int32), *found]), np.cumsum([len(own) for own in found], dtype=np.int64),
+            np.array(grades, np.int64))
 
 
 def train(docs: DataFrame, ratings: DataFrame, n_grades: int, **bounds: int) -> OrdinalModel:
     """A model fitted on ``rated_sample``. Without any rated text it gives every text the
     same chance of each grade, so nothing is told apart."""
-    texts, grades = rated_sample(docs, ratings, **bounds)
-    if not texts:
+    found, ends, grades = rated_sample(docs, ratings, **bounds)
+    if not len(grades):
         return OrdinalModel(np.zeros(1 << FEATURE_BITS), np.zeros(n_grades - 1))
-    return fit(texts, grades, n_grades)
+    return fit_features(found, ends, grades, n_grades)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, select_from: int) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow.fs
 import xxhash
 import zstandard
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -179,9 +180,19 @@ class TokenFile:
         return np.frombuffer(packed, "<u2" if self.width == 2 else "<u4")
 
 
-def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> DataFrame:
+def _by_place(docs: DataFrame) -> DataFrame | None:
+    """``docs`` in the order in which its files hold them; none if it was not read from files."""
+    try:
+        placed = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        return None
+    return placed.repartitionByRange("file", "row").sortWithinPartitions("file", "row").select("doc_id", "text")
+
+
+def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, as_written: bool = False) -> DataFrame:
     """Encode all whole texts and write them in ascending ``doc_id`` order (nulls first) to
-    files in the folder ``path`` (a URI that the executors reach).
+    files in the folder ``path`` (a URI that the executors reach). With ``as_written``,
+    documents read from files keep the order they have there, such as that of a mix.
 
     Returns the list of files in order: ``part``, ``file``, ``n_docs``, ``n_tokens``. Each
     task writes a file with a name of its own, and only files of finished tasks are listed,
@@ -207,7 +218,9 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
         yield pa.RecordBatch.from_pydict(
             {"part": pa.array([task.partitionId()], pa.int32()), "file": [name], "n_docs": [n_docs],
              "n_tokens": [size // encoder.dtype.itemsize]})
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _by_place(docs) if as_written else None
+    if ordered is None:
+        ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return stored(map_texts(ordered, write, FILE_COLUMNS), "token-files")
 
 
