@@ -74,3 +74,10 @@ def test_short_lines_are_removed_if_equal(documents):
     rows = [(1, "Les.\n}\n\n7"), (2, "Les.\n}\n\n7"), (3, "Les!")]
     got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
     assert got == {1: "Les.\n}\n\n7", 2: "}\n", 3: "Les!"}
+
+
+def test_time_grows_with_the_lines_of_a_document(documents):
+    """40,000 equal lines between others; looking each up in a list of removed ones took minutes."""
+    rows = [(1, "\n".join(["first"] + ["again and again"] * 40_000 + ["", "last"]))]
+    got = deduplicate_lines(documents(rows)).first()
+    assert (got["n_lines"], got["n_removed"], got["text"]) == (40_003, 39_999, "first\nagain and again\n\nlast")

@@ -64,8 +64,7 @@ def test_copies_and_fixed_headings_stay(spark):
     assert {got[i] for i in range(40)} == {"One page\n\nMany times"}
     for i in range(200):
         n = max(0, i - 180)
-        assert got[100 + i] == f"Soup {n}\n\nIngredients\n\nLeek {n}\n\nServe hot"
-        assert got[300 + i] == f"Soup {n}\n\nIngredients\n\nLeek {n}"
+        assert got[100 + i] == got[300 + i] == f"Soup {n}\n\nIngredients\n\nLeek {n}\n\nServe hot"
 
 
 def test_menus_and_notices_are_rated_too(spark):
@@ -84,3 +83,12 @@ def test_whole_table(spark, corpus):
         assert r["n_chars"] == len(r["text"])
         assert bool(r["text"]) == ("<article><h1>" in (html[r["page_id"]] or ""))
         assert "©" not in r["text"] and "track(" not in r["text"]
+
+
+def test_the_style_tree_finds_the_main_part():
+    """Neither tags nor names tell the story from the rest here; only the ratings do."""
+    page = ("<body><div class='x'><p>Our shop is open all day</div><div class='y'><h1>A walk</h1><p>We left at nine.<p class='end'>"
+            "Thank you for reading</div><div class='z'><p>Call us</div>")
+    low = {"/body/div.x/p", "/body/div.y/p.end", "/body/div.z/p"}
+    assert main_text(page, low) == "A walk\n\nWe left at nine.\n\nThank you for reading"
+    assert "shop" in main_text(page, set()) and "Call us" in main_text(page, set())

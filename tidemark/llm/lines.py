@@ -88,7 +88,11 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_edits: in
                .where(F.col("near").isNotNull() | ~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_removed")))
     joined = docs.select("doc_id", "text").join(removed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    rest = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
+    # the runs of lines between removed ones; the array of one binds the lines, so they are split once
+    cuts = F.array_sort(F.concat(F.array(F.lit(-1)), "_removed"))
+    rest = F.flatten(F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), cuts.alias("cuts"))), lambda own: F.flatten(
+        F.transform(own["cuts"], lambda cut, i: F.slice(own["lines"], cut + 2, F.coalesce(
+            F.get(own["cuts"], i + 1), F.size(own["lines"])) - cut - 1)))))
     return joined.select(
         "doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),

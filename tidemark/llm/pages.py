@@ -3,9 +3,10 @@
 Pages of one host share templates. Their element trees are merged into one tree per host,
 and each branch is rated by how much its content and its layout vary from page to page (as
 entropy). Menus, notices and slogans repeat and rate low; articles differ and rate high.
-Low branches are removed from each page. Of the rest, elements whose tag, role or name says
-that they are no article text are left out. Copies of a page count once, article elements
-stay whole, and elsewhere a heading stays with the text below it.
+The part of a page that holds nearly all its high branches is its main part and stays whole,
+as article elements do; elsewhere low branches are removed, but a heading stays with the text
+below it. Of the rest, elements whose tag, role or name says that they are no article text
+are left out. Copies of a page count once.
 """
 
 from __future__ import annotations
@@ -191,14 +192,39 @@ def page_blocks(html: str) -> tuple[list[Block], list[int]]:
             pieces.clear()
 
 
+def _main_part(blocks: list[Block], removed: set[str]) -> str:
+    """The branch of the innermost part with nearly all text of the branches that are not
+    removed; an empty string if only the whole page has that much."""
+    rest = [(b.branch.split("/"), len(b.text)) for b in blocks if not (b.article or b.ruled_out or b.branch in removed)]
+    enough = MAIN_SHARE * sum(size for _, size in rest)
+    depth = inner = 0
+    path: list[str] = []
+    while rest:
+        path, depth = rest[0][0], depth + 1
+        sizes: Counter[str] = Counter()
+        for steps, size in rest:
+            if len(steps) > depth:
+                sizes[steps[depth]] += size
+        step = max(sizes, key=sizes.__getitem__, default="")
+        if not step or sizes[step] < enough:
+            break
+        rest = [r for r in rest if len(r[0]) > depth and r[0][depth] == step]
+        if _tag(step) in PARTS:
+            inner = depth
+    return "/".join(path[:inner + 1]) if inner else ""
+
+
 def _without(blocks: list[Block], removed: set[str]) -> list[Block]:
-    """The blocks that stay: those in articles, those outside the removed branches, and
-    headings of such text in the same part of the page."""
+    """The blocks that stay: those in articles and in the page's main part, those outside the
+    removed branches, and headings of such text in the same part of the page."""
+    if removed.isdisjoint(b.branch for b in blocks):
+        return blocks
+    main = _main_part(blocks, removed)
     kept: list[Block] = []
     below = ""
     for block in reversed(blocks):
         above, _, style = block.branch.rpartition("/")
-        stays = block.article > 0 or block.branch not in removed
+        stays = block.article > 0 or block.branch not in removed or main != "" and f"{block.branch}/".startswith(f"{main}/")
         if _tag(style) in HEADINGS:
             stays = stays or below.startswith(above + "/") and not any(
                 _tag(s) in PARTS for s in below[len(above) + 1:].split("/"))
