@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.time import epoch_ms
 from tidemark.operators import relational, windows
+from tidemark.operators.companions import top_companions
 from tidemark.operators.rankings import frequent_in, heavy_summary, window_top_n
 from tidemark.session import new_work_dir
 from tidemark.sinks import files
@@ -23,6 +24,7 @@ SLIDE = "1 hour"
 TOP_N = 3
 SUMMARY_ITEMS = 1000
 DISORDER = "1 second"
+COMPANIONS = 10
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts"]
 
 
@@ -88,6 +90,13 @@ def item_funnel(spark: SparkSession, root: str) -> DataFrame:
                                           F.count("bought").alias("buyers"))
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every bought item, the ten others that most of its buyers bought too, to recommend."""
+    bought = read_table(spark, root, "user_behavior").where(F.col("behavior") == "buy").select("user_id", "item_id")
+    return top_companions(bought, "user_id", "item_id", COMPANIONS).select(
+        F.col("item").alias("item_id"), "rank", F.col("companion").alias("companion_id"), "users", "buyers")
+
+
 def dedup_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per group of repeated behaviour records: the first arrival."""
     return relational.dedup_rows(read_table(spark, root, "user_behavior"), EVENT_COLUMNS, "seq")
@@ -153,3 +162,12 @@ SELECT item_id, count(*) AS viewers, count(carted) AS carters,
        count(*) FILTER (list_max(b) >= carted) AS buyers
 FROM q GROUP BY item_id
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+p AS (SELECT x.item_id, y.item_id AS companion_id, count(*) AS users
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY users DESC, companion_id) AS rank FROM p)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, companion_id, users, n AS buyers
+FROM r JOIN (SELECT item_id, count(*) AS n FROM b GROUP BY 1) USING (item_id) WHERE rank <= 10
+"""
