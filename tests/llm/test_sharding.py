@@ -28,3 +28,18 @@ def test_placement_matches_the_table(spark, documents, tmp_path):
     write_shards(docs, ["a", "b", "c"], str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
     assert place(documents([]), ["a"]).count() == 0
+
+
+def test_written_rows_lie_in_their_shard(spark, documents, tmp_path):
+    """Every row is in the folder that the table names, also beside columns of clashing names."""
+    names = ["a", "b", "c"]
+    docs = documents([(i, f"t{i}") for i in range(60)] + [(7, "again"), (None, "n")])
+    docs = docs.selectExpr("*", "'own' AS shard", "1 AS slot", "2 AS _key")
+    write_shards(docs, names, str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.columns == [*docs.columns, "shard_"]
+    shard_of = {r["doc_id"]: r["shard"] for r in place(docs, names).select("doc_id", "shard").collect()}
+    rows = written.collect()
+    assert {r["shard_"] for r in rows} == set(names)
+    assert all(r["shard_"] == shard_of[r["doc_id"]] and r["shard"] == "own" for r in rows)
+    assert sorted(r["text"] for r in rows) == sorted(r["text"] for r in docs.collect())

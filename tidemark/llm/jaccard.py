@@ -196,7 +196,22 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMI
 
 def one_of_each(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest
-    ``doc_id``. All columns stay as they are."""
+    ``doc_id``. All columns stay as they are. Of rows with equal ids and texts one stays, also
+    where the id is null; rows without an id are compared with no others. Documents without
+    words are near nothing and stay."""
     extra = near_duplicates(docs, n, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("_id"))
     extra = small_side(stored(extra, "near-duplicates"))
-    return docs.join(extra, docs["doc_id"] == extra["_id"], "left_anti")
+    return _once(docs.join(extra, docs["doc_id"] == extra["_id"], "left_anti"), docs)
+
+
+def _once(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` (some of ``docs``) with one of those that share ``doc_id`` and ``text``. Only
+    texts whose id occurs more than once are shuffled."""
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return rows
+    repeated = small_side(repeated)
+    same = rows["doc_id"].eqNullSafe(repeated["_id"])
+    return rows.join(repeated, same, "left_anti").unionAll(
+        rows.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
