@@ -65,7 +65,7 @@ def test_odd_rows(spark, documents):
     assert found == {9: 9, 8: 8, 7: 7, 6: 5, 5: 5, 4: 4, 3: 3, 2: 2, 1: 1}
     assert near_duplicates(documents([])).count() == 0
     kept = one_of_each(documents(rows)).collect()
-    assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == [1, 2, 2, 3, 4, 5, 7, 8, 9]
+    assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == [1, 2, 3, 4, 5, 7, 8, 9]
 
 
 def test_components_of_chains_and_stars(spark):
