@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tidemark.sources.files import table_stream
-from tidemark.streaming import jobs, running
+from tidemark.streaming import jobs, keyed, running
 from tidemark.streaming.runner import (group_replacement_sink, read_group_replacements, read_upserts, upsert_sink)
 
 LINES = "seq BIGINT, line STRING"
@@ -60,6 +60,22 @@ def test_extremes_go_on_after_a_restart(readings):
         (4, "pump", 80, 2, 90, 6.0, 7.5), (5, "pump", 300, 2, 90, 6.0, 9.0), (6, "pump", 301, 6, 301, -2.0, 9.0)]
 
 
+def test_many_sensors_share_few_calls(spark, readings, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    count = running._count_windows(2)
+
+    def counted(new, state):
+        calls.add(1)
+        return count(new, state)
+    monkeypatch.setattr(keyed, "GROUPS", 4)
+    monkeypatch.setattr(running, "_count_windows", lambda size: counted)
+    for start in (0, 2000):
+        readings.add(*[(start + s, f"s{s},1,{s}.0") for s in range(2000)])
+        running.count_window_stream(readings.stream(), readings.out, readings.checkpoint)
+    assert readings.result(["first_seq"]) == [(f"s{s}", 0, s, 2000 + s, float(s)) for s in range(2000)]
+    assert calls.value <= 8
+
+
 def test_count_windows_wait_for_their_last_reading(readings):
     readings.add((1, "pump,10,5.0"), (2, "pump,9,4.0"), (3, "fan,10,1.0"))
     running.count_window_stream(readings.stream(), readings.out, readings.checkpoint, size=3)
