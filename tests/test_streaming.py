@@ -60,6 +60,20 @@ def test_extremes_go_on_after_a_restart(readings):
         (4, "pump", 80, 2, 90, 6.0, 7.5), (5, "pump", 300, 2, 90, 6.0, 9.0), (6, "pump", 301, 6, 301, -2.0, 9.0)]
 
 
+def test_jumps_are_found_in_a_sensor_read_in_pieces(spark, readings):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    saved = spark.conf.get(name)
+    spark.conf.set(name, "2")  # each task hands its rows over in pieces of this many
+    try:
+        readings.add(*[(s, f"pump,{s},{s % 3 * 8}.0") for s in range(1, 8)], (8, "fan,1,90.0"))
+        jobs.value_jump_stream(readings.stream(), readings.out, readings.checkpoint)
+        readings.add((9, "pump,9,-3.0"), (10, "fan,2,95.0"), (11, "fan,3,70.0"))
+        jobs.value_jump_stream(readings.stream(), readings.out, readings.checkpoint)
+    finally:
+        spark.conf.set(name, saved)
+    assert readings.result(["seq"]) == [(3, "pump", 16.0, 0.0), (6, "pump", 16.0, 0.0), (9, "pump", 8.0, -3.0), (11, "fan", 95.0, 70.0)]
+
+
 def test_many_sensors_share_few_calls(spark, readings, monkeypatch):
     calls = spark.sparkContext.accumulator(0)
     count = running._count_windows(2)

@@ -15,7 +15,7 @@ there needs no state and no gathering of a window's keys into one streaming grou
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ from tidemark.operators.etl import parse_access_log, parse_json_envelopes, parse
 from tidemark.plans.cdc import DB, ROW_SCHEMA, TABLE, mirror_mutations
 from tidemark.sinks import jdbc, wide
 from tidemark.sources.topics import as_strings
+from tidemark.streaming.keyed import scan_by_key
 from tidemark.streaming.runner import (SNAPSHOT_EVERY, group_replacement_sink, read_upserts, run, upsert_sink,
                                        write_batch)
 
@@ -231,24 +232,16 @@ JUMP_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
 RETRACT_SCHEMA = "seq BIGINT, is_add BOOLEAN, id STRING, sum_temperature DOUBLE"
 
 
-def in_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """A key's new rows in arrival order. They are those of one micro-batch, which the
-    source's limits (such as ``maxFilesPerTrigger``) keep small."""
-    return pd.concat(list(batches)).sort_values("seq", kind="stable")
-
-
 def _value_jumps(threshold: float):
 
-    def step(key, batches, state):
-        rows = in_order(batches)
-        last = state.get[0] if state.exists else None
-        previous = rows["temperature"].shift(1)
-        if last is not None:
-            previous.iloc[0] = last
-        alerts = rows[(rows["temperature"] - previous).abs() > threshold]
-        state.update((float(rows["temperature"].iloc[-1]),))
-        yield pd.DataFrame({"seq": alerts["seq"], "id": key[0], "previous": previous[alerts.index],
-                            "current": alerts["temperature"]})
+    def step(new, state):
+        current = new.column("temperature")
+        previous = np.roll(current, 1)
+        previous[new.first] = np.where(new.known, state["last"][new.key], np.nan)[new.first]
+        state["last"][new.key[new.last]] = current[new.last]
+        jumps = np.abs(current - previous) > threshold
+        return pd.DataFrame({"seq": new.column("seq")[jumps], "id": new.column("key")[jumps], "previous": previous[jumps],
+                             "current": current[jumps]})
 
     return step
 
@@ -258,39 +251,30 @@ def value_jump_stream(lines: DataFrame, out: str, checkpoint: str, threshold: fl
     """Alert when a sensor's reading differs from its previous one (arrival order) by
     more than ``threshold``; each sensor's last temperature is kept in keyed state."""
     readings = parse_sensor_lines(lines).rows.select("seq", "id", "temperature")
-    alerts = readings.groupBy("id").applyInPandasWithState(
-        _value_jumps(threshold), JUMP_SCHEMA, "last DOUBLE", "append", GroupStateTimeout.NoTimeout)
+    alerts = scan_by_key(readings, "id", _value_jumps(threshold), JUMP_SCHEMA, {"last": float})
     return run(alerts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
-def _retractions(key, batches, state):
-    rows = in_order(batches)
-    temps = rows["temperature"].to_numpy(dtype="float64")
-    if state.exists:
-        base = state.get[0]
+def _retractions(new, state):
+    seq, names, sums = new.column("seq"), new.column("key"), new.column("temperature").astype("float64")
+    previous = np.zeros(len(sums))
+    for start, end in new.spans():
         # sums accumulate left to right from the stored sum, as one long sequence would
-        sums = np.cumsum(np.concatenate([[base], temps]))[1:]
-        previous = np.concatenate([[base], sums[:-1]])
-        has_prev = np.ones(len(rows), dtype=bool)
-    else:
-        sums = np.cumsum(temps)
-        previous = np.concatenate([[np.nan], sums[:-1]])
-        has_prev = np.arange(len(rows)) > 0
-    adds = pd.DataFrame({"seq": rows["seq"].to_numpy(), "is_add": True, "id": key[0], "sum_temperature": sums})
-    retracts = pd.DataFrame({"seq": rows["seq"].to_numpy()[has_prev], "is_add": False, "id": key[0],
-                             "sum_temperature": previous[has_prev]})
-    state.update((float(sums[-1]),))
-    if len(retracts):
-        yield retracts
-    yield adds
+        base = [state["total"][new.key[start]]] if new.known[start] else []
+        running = np.cumsum(np.concatenate([base, sums[start:end]]))
+        sums[start:end] = running[len(base):]
+        previous[end - len(running) + 1:end] = running[:-1]
+    state["total"][new.key[new.last]] = sums[new.last]
+    had = new.known | ~new.first
+    return pd.DataFrame({"seq": np.concatenate([seq[had], seq]), "is_add": np.repeat([False, True], [had.sum(), len(seq)]),
+                         "id": np.concatenate([names[had], names]), "sum_temperature": np.concatenate([previous[had], sums])})
 
 
 def retract_changelog_stream(lines: DataFrame, out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """The per-sensor running sum as a change stream (retract the old sum, add the new
     one); each sensor's sum so far is kept in keyed state."""
     readings = parse_sensor_lines(lines).rows.select("seq", "id", "temperature")
-    changes = readings.groupBy("id").applyInPandasWithState(
-        _retractions, RETRACT_SCHEMA, "total DOUBLE", "append", GroupStateTimeout.NoTimeout)
+    changes = scan_by_key(readings, "id", _retractions, RETRACT_SCHEMA, {"total": float})
     return run(changes.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
@@ -299,20 +283,18 @@ TOP_ENTRY_SCHEMA = "seq BIGINT, app_id STRING, send_time BIGINT, serial_number S
 
 def _top_entries(n: int):
 
-    def step(key, batches, state):
-        rows = in_order(batches)
-        best = sorted(state.get[0], reverse=True) if state.exists else []
-        keep = []
-        for send_time in rows["send_time"]:
-            # enters when fewer than n earlier messages have a send time at least as large
-            enters = sum(1 for b in best if b >= send_time) < n
-            keep.append(enters)
-            if enters:
-                best = sorted(best + [int(send_time)], reverse=True)[:n]
-        state.update((best,))
-        out = rows[keep]
-        yield pd.DataFrame({"seq": out["seq"], "app_id": key[0], "send_time": out["send_time"],
-                            "serial_number": out["serial_number"]})
+    def step(new, state):
+        keep = np.zeros(len(new.key), dtype=bool)
+        times = new.column("send_time").tolist()
+        for start, end in new.spans():
+            best = list(state["best"][new.key[start]]) if new.known[start] else []
+            for i in range(start, end):
+                # enters when fewer than n earlier messages have a send time at least as large
+                if sum(1 for b in best if b >= times[i]) < n:
+                    keep[i] = True
+                    best = sorted([*best, times[i]], reverse=True)[:n]
+            state["best"][new.key[start]] = best
+        return new.rows.loc[keep, ["seq", "key", "send_time", "serial_number"]].rename(columns={"key": "app_id"})
 
     return step
 
@@ -323,8 +305,7 @@ def top_n_updates_stream(messages: DataFrame, out: str, checkpoint: str, n: int
     top ``n`` send times (n numbers) are its keyed state."""
     rows = (parse_json_envelopes(messages.select("seq", "value"), with_payload=False).rows
             .where(F.col("send_time").isNotNull() & F.col("app_id").isNotNull()))
-    entries = rows.groupBy("app_id").applyInPandasWithState(
-        _top_entries(n), TOP_ENTRY_SCHEMA, "best ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout)
+    entries = scan_by_key(rows, "app_id", _top_entries(n), TOP_ENTRY_SCHEMA, {"best": list})
     return run(entries.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, every)
 
 
