@@ -78,3 +78,10 @@ def test_a_chain_of_scans_writes_its_input_once(spark, monkeypatch):
     totals = patterns.expiring_totals(rows, ["k"], "v", "seq", "seq", ttl=10)
     assert totals.agg(F.max("total")).first()[0] == 1000
     assert written[0] == 1000 and len(written) > 3 and max(written[1:]) < 10
+
+
+def test_a_task_scans_about_a_million_rows(spark):
+    rows, ranges = scan.cut(spark.range(2_500_000), [], "id")
+    assert ranges == 3
+    sizes = [r["count"] for r in rows.groupBy(scan.RANGE).count().collect()]
+    assert sum(sizes) == 2_500_000 and max(sizes) < 1_500_000
