@@ -3,7 +3,7 @@ from functools import lru_cache
 
 import pytest
 
-from tidemark.llm import jobs
+from tidemark.llm import jobs, lines as line_search
 from tidemark.llm.lines import deduplicate_lines
 
 
@@ -55,6 +55,28 @@ def test_edited_lines_match_all_comparisons(documents, edits):
     assert got == expected(rows, edits=edits)
 
 
+def test_lines_that_share_most_words_match_all_comparisons(documents, monkeypatch):
+    """Many lines share a part, but few are near each other, so their other parts are cut further."""
+    monkeypatch.setattr(line_search, "FEW_LINES", 2)
+    rng = random.Random(7)
+    base = [["".join(rng.choices("abcdé", k=6)) for _ in range(6)] for _ in range(2)]
+    lines = []
+    for n in range(160):
+        words = list(base[n % 2])
+        for _ in range(rng.randint(1, 2)):
+            words[rng.randrange(6)] = "".join(rng.choices("ab", k=rng.randint(4, 6)))
+        lines.append(" ".join(words))
+    rows = [(i, "\n".join(lines[4 * i:4 * i + 4])) for i in range(40)]
+    got = {r["doc_id"]: r["text"] for r in deduplicate_lines(documents(rows)).collect()}
+    assert got == expected(rows)
+
+
+def test_without_edits_only_equal_lines_are_removed(documents):
+    line = "A line of more than twenty characters"
+    rows = [(1, line), (2, f"{line}!\n{line}")]
+    assert [r["n_removed"] for r in deduplicate_lines(documents(rows), max_edits=0).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_a_changed_year_is_near(documents):
     rows = [(1, "Copyright 2019 by the authors"), (2, "Copyright 2020 by the authors")]
     assert [r["n_removed"] for r in deduplicate_lines(documents(rows)).orderBy("doc_id").collect()] == [0, 1]
