@@ -34,6 +34,24 @@ def test_texts_cut_at_blanks_encode_alike():
         assert np.frombuffer(got, np.uint16).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
 
 
+def test_marks_and_gaps_encode_alike():
+    parts = ["a", "the", "é", "中", "1", " ", " ", " ", " ", "\n", "\t", "\x1c", "\u3000", ".", ",!", "***", "'s", "'", "<|endoftext|>", "\u0301"]
+    random = np.random.default_rng(7)
+    texts = ["".join(random.choice(parts, random.integers(12))) for _ in range(3000)]
+    encoder, whole = TextEncoder(jobs.tokenizer_json(), 2), Tokenizer.from_str(jobs.tokenizer_json())
+    for got, text in zip(encoder.encode(texts), texts, strict=True):
+        assert np.frombuffer(got, np.uint16).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow(monkeypatch):
+    encoder = TextEncoder(jobs.tokenizer_json(), 2)
+    encoded, whole = [], encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: encoded.extend(texts) or whole(texts))
+    for marks in ("", ",", "...", "***", "!?"):
+        encoder.encode([f"a lighthouse{marks} stood", f"the lighthouse{marks}"])
+    assert "".join(encoded).count("lighthouse") == 1
+
+
 def test_odd_rows(spark, documents, tmp_path):
     rows = [(3, None), (-1, ""), (2, "b"), (2, "a"), (2, "a"), (None, "n"), (9, "word " * 200_000)]
     path = f"file://{tmp_path}/tokens"

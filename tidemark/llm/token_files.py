@@ -10,7 +10,6 @@ content is the document's token ids, little-endian, 16 or 32 bits each.
 from __future__ import annotations
 
 import json
-import re
 import struct
 import zlib
 from array import array
@@ -20,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import xxhash
 import zstandard
@@ -35,8 +35,8 @@ IDS_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
 NULL_ID = -(1 << 63)
 # A process remembers the ids of at most so many words, none longer than so many characters;
-# texts are encoded about so many bytes at a time.
-REMEMBERED_WORDS, REMEMBERED_LENGTH, BYTES_AT_ONCE = 300_000, 40, 1 << 20
+# texts are encoded about so many bytes at a time, and new words so many in one text.
+REMEMBERED_WORDS, REMEMBERED_LENGTH, BYTES_AT_ONCE, WORDS_AT_ONCE = 500_000, 40, 4 << 20, 1000
 FILE_COLUMNS = "part int, file string, n_docs bigint, n_tokens bigint"
 
 
@@ -45,11 +45,13 @@ class TextEncoder:
 
     Such a tokenizer cuts every text before a single blank or line break that stands between
     two other characters, and only the pieces right after such a cut start with that
-    character. So the words between can be encoded apart: words not met before are encoded
-    in one go, and their ids remembered. A mark after a word's last letter is a piece of its
-    own. Texts with wider gaps, and those for other kinds of tokenizers, are encoded as they
-    are."""
-    _gap = re.compile(r"[ \n](?:(?<=\s[ \n])|(?=\s))")
+    character. It also cuts between a word's last letter and the marks after it. So these parts
+    can be encoded apart: Arrow finds the different ones of many texts, those not met before
+    are encoded in one go, and their ids remembered. Texts with wider gaps, and those for
+    other kinds of tokenizers, are encoded as they are."""
+    _space = r"[\p{Z}\t-\r\x1c-\x1f\x{85}]"
+    _gap = rf"\A{_space}|{_space}\z|[ \n]{_space}|{_space}[ \n]"
+    _marks = r"(\pL)([.,;:!?*#$%&]+)([ \n]|\z)"
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -67,58 +69,58 @@ class TextEncoder:
         cuts = kind.get("pre_tokenizer") or {}
         self.cuts_at_blanks = (kind.get("normalizer") is None and kind.get("post_processor") is None and cuts.get("type") == "ByteLevel"
                                and cuts.get("use_regex", True) and not cuts.get("add_prefix_space"))
-        self.marks = dict(zip(".,;:!?", self._whole(list(".,;:!?")), strict=True))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str], text: str, first: str) -> None:
-        """Take the ids of ``words`` from those of ``text``, in which each starts with ``first``."""
-        if words:
-            ids = np.frombuffer(self._whole([text])[0], self.dtype)
-            bounds = [*(np.flatnonzero(self.starts[first][ids]) * self.dtype.itemsize).tolist(), ids.nbytes]
-            packed = ids.tobytes()
-            self.known.update(zip(words, map(packed.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
+    def _learn(self, parts: list[str], first: str) -> None:
+        """Encode parts that start with ``first``, many in one text, and remember their ids."""
+        if parts:
+            blank = first if first == " " else ""
+            texts = [blank + blank.join(parts[i:i + WORDS_AT_ONCE]) for i in range(0, len(parts), WORDS_AT_ONCE)]
+            packed = b"".join(self._whole(texts))
+            bounds = (np.flatnonzero(self.starts[first][np.frombuffer(packed, self.dtype)]) * self.dtype.itemsize).tolist()
+            self.known.update(zip(parts, map(packed.__getitem__, map(slice, bounds, [*bounds[1:], len(packed)])), strict=True))
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of different parts: words after a blank stand without it, those after a line
+        break with it, and marks with a tab before them."""
+        found = list(map(self.known.get, parts))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        new = [parts[at] for at in missing]
+        if len(self.known) + len(new) > REMEMBERED_WORDS:  # only those of the latest texts stay
+            self.known = {part: ids for part, ids in zip(parts, found) if ids is not None}
+        self._learn([p for p in new if p[0] not in "\n\t"], " ")
+        self._learn([p for p in new if p[0] == "\n"], "\n")
+        marks = [p for p in new if p[0] == "\t"]
+        self.known.update(zip(marks, self._whole([m[1:] for m in marks])))
+        for at, part in zip(missing, new):
+            found[at] = self.known[part]
+            if len(part) > REMEMBERED_LENGTH:
+                del self.known[part]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, packed."""
-        even = [self.cuts_at_blanks and not (t[:1].isspace() or t[-1:].isspace() or self._gap.search(t)) for t in texts]
-        # words after a blank stand without it, words after a line break with it
-        words = [t.replace("\n", " \n").split(" ") if ok else [t] for t, ok in zip(texts, even)]
-        firsts = self._whole([w[0] for w in words])
-        found = [list(map(self.known.get, w)) for w in words]
-        new: set[str] = set()
-        missing: list[list[int]] = []
-        for own, ids in zip(words, found):
-            ids[0] = b""  # the first word has ids of its own
-            gaps, at = [], 0
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                gaps.append(at)
-            missing.append(gaps)
-            new.update(map(own.__getitem__, gaps))
-        marked = {w for w in new if w[-1] in self.marks and w[-2:-1].isalpha()}
-        unknown = (new - marked).union(w[:-1] for w in marked).difference(self.known)
-        lines = [w for w in unknown if w[0] == "\n"]
-        blanks = list(unknown.difference(lines))
-        self._learn(lines, "".join(lines), "\n")
-        self._learn(blanks, " " + " ".join(blanks), " ")
-        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
-        for own, ids, gaps in zip(words, found, missing):
-            for at in gaps:
-                ids[at] = self.known[own[at]]
-        self._forget(new | unknown, words)
-        return [b"".join([first, *ids, self.end]) for first, ids in zip(firsts, found)]
-
-    def _forget(self, new: set[str], words: list[list[str]]) -> None:
-        """Keep the memory of words small: long ones leave at once and, when there are too many,
-        only those stay that the latest texts share with earlier ones."""
-        for word in new:
-            if len(word) > REMEMBERED_LENGTH:
-                del self.known[word]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in set(chain.from_iterable(words)).difference(new) if w in self.known}
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, self._gap) if self.cuts_at_blanks else pa.repeat(True, len(texts))
+        marked = pc.replace_substring_regex(pc.if_else(whole, "", column), self._marks, "\\1 \t\\2\\3")
+        parts = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        firsts = self._whole(pc.if_else(whole, column, pc.list_element(parts, 0)).to_pylist())
+        rest = pc.list_slice(parts, 1)  # a text's first word has no blank before it
+        coded = rest.flatten().dictionary_encode()
+        known = self._part_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # lay the parts' ids in the order of the texts
+        packed = np.frombuffer(b"".join(known), self.dtype)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
+        order = coded.indices.to_numpy()
+        upto = np.concatenate(([0], np.cumsum(sizes[order])))
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - upto[:-1], sizes[order])
+        places += np.arange(len(places))
+        ids = packed[places].tobytes()
+        bounds = (upto[rest.offsets.to_numpy()] * self.dtype.itemsize).tolist()
+        return [b"".join((first, ids[start:end], self.end)) for first, start, end in zip(firsts, bounds, bounds[1:])]
 
 
 class SharedEncoder:
